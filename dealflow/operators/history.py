@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealflow.functions.time import utc_text, whole_hours
@@ -20,7 +20,7 @@ from dealflow.model import (
     TRANSITION_COLUMNS,
     StageModel,
 )
-from dealflow.operators.sequence import with_neighbors
+from dealflow.operators.sequence import chunk_bounds, with_neighbors
 
 # Attributes whose change starts a new version, in staged column names.
 TRACKED: tuple[str, ...] = ("new_stage", "deal_value", "deal_name", "deal_owner", "deal_vertical")
@@ -32,11 +32,12 @@ def _differs(a: Column, b: Column) -> Column:
 
 
 def detect_changes(staged: DataFrame, tracked: Sequence[str] = TRACKED,
-                   key: str = "deal_id", order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+                   key: str = "deal_id", order: Sequence[str] = EVENT_ORDER,
+                   bounds: Sequence[Row] | None = None) -> DataFrame:
     """Mark `_new_version` on events that start a version: no previous event, a null
     previous stage, or a change of any tracked attribute from the previous event."""
     stage = tracked[0]
-    seq = with_neighbors(staged, key, order, prev=list(tracked))
+    seq = with_neighbors(staged, key, order, prev=list(tracked), bounds=bounds)
     starts = F.col(f"prev_{stage}").isNull()
     for c in tracked:
         starts = starts | _differs(F.col(c), F.col(f"prev_{c}"))
@@ -57,8 +58,12 @@ def deal_history(staged: DataFrame, tracked: Sequence[str] = TRACKED,
     one. Versions that start at the same instant as the next one have zero length and
     are kept.
     """
-    versions = detect_changes(staged, tracked, key, order).where("_new_version")
-    seq = with_neighbors(versions, key, order, following=["event_timestamp"], position="_version")
+    # Versions are a subset of the events in the same order, so one set of chunk
+    # boundaries serves both passes.
+    bounds = chunk_bounds(staged, [key, *order])
+    versions = detect_changes(staged, tracked, key, order, bounds).where("_new_version")
+    seq = with_neighbors(versions, key, order, following=["event_timestamp"], position="_version",
+                         bounds=bounds)
     return seq.select(
         surrogate_key(F.col(key), F.col("event_timestamp"), F.col("_version")).alias(
             "deal_surrogate_key"

@@ -8,14 +8,21 @@ number of stages squared, not by the data).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.model import DEFAULT_MODEL, MONEY_SUM, StageModel
 from dealflow.operators.marts import weight_deals
 
+# The solvers run in Python workers, which need not have this package installed: ship
+# this module's functions by value. They take only plain lists of stage names.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def move_counts(transitions: DataFrame, model: StageModel = DEFAULT_MODEL) -> DataFrame:
     """Moves and total recorded hours per (from, to) pair between known stages.
@@ -75,10 +82,13 @@ def _least_absorption(p: np.ndarray, open_idx: list[int], target: np.ndarray) ->
     return x
 
 
-def _win_solver(model: StageModel):
-    stages = list(model.all_stages)
-    won = [stages.index(s) for s in model.won]
-    open_idx = [i for i, s in enumerate(stages) if s not in model.won and s not in model.lost]
+def _open_indexes(stages: list[str], won: list[str], lost: list[str]) -> list[int]:
+    return [i for i, s in enumerate(stages) if s not in won and s not in lost]
+
+
+def _win_solver(stages: list[str], won_stages: list[str], lost_stages: list[str]):
+    won = [stages.index(s) for s in won_stages]
+    open_idx = _open_indexes(stages, won_stages, lost_stages)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         counts, _, _ = _matrix(pdf, stages)
@@ -101,14 +111,14 @@ def stage_win_probabilities(transitions: DataFrame, model: StageModel = DEFAULT_
     w(s) = sum_b p(s, b) w(b); a stage without leaving moves has 0.
     """
     counts = move_counts(transitions, model)
+    solve = _win_solver(list(model.all_stages), list(model.won), list(model.lost))
     return counts.groupBy(F.lit(1).alias("_all")).applyInPandas(
-        lambda pdf: _win_solver(model)(pdf), "stage string, win_probability double"
+        solve, "stage string, win_probability double"
     )
 
 
-def _hours_solver(model: StageModel):
-    stages = list(model.all_stages)
-    open_idx = [i for i, s in enumerate(stages) if s not in model.won and s not in model.lost]
+def _hours_solver(stages: list[str], won_stages: list[str], lost_stages: list[str]):
+    open_idx = _open_indexes(stages, won_stages, lost_stages)
     open_names = [stages[i] for i in open_idx]
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -150,8 +160,9 @@ def expected_hours_to_close(transitions: DataFrame, model: StageModel = DEFAULT_
     chain from s is not absorbed with certainty (no finite solution).
     """
     counts = move_counts(transitions, model)
+    solve = _hours_solver(list(model.all_stages), list(model.won), list(model.lost))
     return counts.groupBy(F.lit(1).alias("_all")).applyInPandas(
-        lambda pdf: _hours_solver(model)(pdf), "stage string, expected_hours double"
+        solve, "stage string, expected_hours double"
     )
 
 

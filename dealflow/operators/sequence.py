@@ -2,23 +2,33 @@
 
 A plain `Window.partitionBy(key)` sends every row of a key to one task, so a single hot
 key (a monitor that resends one deal, say) becomes one straggler task as big as that
-key. `with_neighbors` instead range-partitions on (key, order...), which samples the
-data and splits a large key into several contiguous chunks. A window inside each
-(key, chunk) computes the neighbours; the rows at chunk edges take theirs from a small
-per-chunk summary (one row per key and chunk, combined on the map side) through a
-lag/lead over chunks. Both branches read the same range exchange, which Spark reuses,
-so they agree on the chunk of every row.
+key. `with_neighbors` cuts the (key, order...) sequence into contiguous chunks instead:
+
+1. `chunk_bounds` draws a bottom-k sample by hash of the sort tuple (each task keeps
+   only its k smallest hashes, so the sample is bounded and does not depend on row
+   order) and picks chunk boundaries at its quantiles. A key holding a third of the rows
+   receives about a third of the boundaries and is split over that many chunks.
+2. Each row's chunk is a binary search over the boundaries, written as nested
+   comparisons with literals, so it is a pure function of the row: every branch of the
+   plan and every recomputation after a lost executor assigns the same chunk.
+3. A window inside each (key, chunk) computes the neighbours; rows at chunk edges take
+   theirs from a per-chunk summary (one row per key and chunk, combined on the map side)
+   through a lag/lead over the chunks of the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _KN, _KV, _CHUNK, _POS, _TAIL = "_seq_knull", "_seq_key", "_seq_chunk", "_seq_pos", "_seq_tail"
 
+# Sampled rows per chunk when choosing boundaries.
+SAMPLE_PER_CHUNK = 16
+
 
 def _chunk_count(df: DataFrame, chunks: int | None) -> int:
     if chunks:
@@ -26,6 +36,66 @@ def _chunk_count(df: DataFrame, chunks: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _sort_tuple(cols: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in cols])
+
+
+def chunk_bounds(df: DataFrame, cols: Sequence[str], chunks: int | None = None) -> list[Row]:
+    """Boundaries that cut the sort order of `cols` into about `chunks` equal parts.
+
+    The sample holds at most `chunks * SAMPLE_PER_CHUNK` rows of the sort columns only.
+    """
+    n = _chunk_count(df, chunks)
+    k = n * SAMPLE_PER_CHUNK
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # Timestamps travel as epoch microseconds, so no time zone touches the boundaries.
+    plain = [
+        F.unix_micros(c).alias(c) if isinstance(types[c], T.TimestampType) else F.col(c)
+        for c in cols
+    ]
+    sample = (
+        df.select(*plain, F.xxhash64(*[F.col(c) for c in cols]).alias("_seq_h"))
+        .orderBy("_seq_h")
+        .limit(k)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+        .drop("_seq_h")
+        .collect()
+    )
+    if len(sample) < 2 * n:
+        step = max(len(sample) // 2, 1)
+    else:
+        step = len(sample) // n
+    bounds: list[Row] = []
+    for i in range(step, len(sample), step):
+        if not bounds or tuple(sample[i]) != tuple(bounds[-1]):
+            bounds.append(sample[i])
+    return bounds
+
+
+def _literal(value: object, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(F.lit(value).cast("long"))
+    return F.lit(value).cast(dtype)
+
+
+def chunk_of(df: DataFrame, cols: Sequence[str], bounds: Sequence[Row]) -> Column:
+    """The chunk index of each row: the number of boundaries at or below its sort tuple."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    row = _sort_tuple(cols)
+    lits = [
+        F.struct(*[_literal(b[i], types[c]).alias(c) for i, c in enumerate(cols)]) for b in bounds
+    ]
+
+    def search(lo: int, hi: int) -> Column:
+        # chunk in [lo, hi]; chunk j starts at bounds[j - 1]
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(row < lits[mid - 1], search(lo, mid - 1)).otherwise(search(mid, hi))
+
+    return search(0, len(bounds))
+
+
 def with_neighbors(
     df: DataFrame,
     key: str,
@@ -35,6 +105,7 @@ def with_neighbors(
     position: str | None = None,
     prior_max: Sequence[str] = (),
     chunks: int | None = None,
+    bounds: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Add neighbour columns within each key, in `order` (ascending, nulls first).
 
@@ -44,14 +115,15 @@ def with_neighbors(
     - `prior_max_<c>` for c in `prior_max`: the largest c among earlier rows of the key.
 
     A null key forms one group. Rows that tie on the whole order are ordered arbitrarily,
-    so callers pass an order that is unique within a key.
+    so callers pass an order that is unique within a key. `bounds` may be reused from
+    `chunk_bounds` of a superset of the rows with the same key and order.
     """
-    n = _chunk_count(df, chunks)
+    sort_cols = [key, *order]
+    if bounds is None:
+        bounds = chunk_bounds(df, sort_cols, chunks)
     base_cols = df.columns
-    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .withColumn(_CHUNK, F.spark_partition_id())
+    chunked = (
+        df.withColumn(_CHUNK, chunk_of(df, sort_cols, bounds))
         .withColumn(_KN, F.col(key).isNull())
         .withColumn(_KV, F.coalesce(F.col(key).cast("string"), F.lit("")))
     )
@@ -65,19 +137,19 @@ def with_neighbors(
     local_cols += [F.lead(c).over(w).alias(f"_seq_lead_{c}") for c in following]
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     local_cols += [F.max(c).over(before).alias(f"_seq_pmax_{c}") for c in prior_max]
-    local = ranged.select("*", *local_cols)
+    local = chunked.select("*", *local_cols)
 
     # One summary row per (key, chunk), aggregated on the map side: the chunk's row
     # count, its last row's `prev` columns, its first row's `following` columns and
     # the chunk maxima of `prior_max`.
-    ordering = F.struct(*[F.col(c) for c in order])
+    ordering = _sort_tuple(order)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_seq_n")]
     if prev:
         aggs.append(F.max_by(F.struct(*prev), ordering).alias("_seq_last"))
     if following:
         aggs.append(F.min_by(F.struct(*following), ordering).alias("_seq_first"))
     aggs += [F.max(c).alias(f"_seq_cmax_{c}") for c in prior_max]
-    summary = ranged.groupBy(*group).agg(*aggs)
+    summary = chunked.groupBy(*group).agg(*aggs)
 
     ws = Window.partitionBy(_KN, _KV).orderBy(_CHUNK)
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -122,7 +194,7 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], columns: Seque
     An aggregate (`max_by`) with partial aggregation, so a hot key is combined on the
     map side before the shuffle.
     """
-    ordering = F.struct(*[F.col(c) for c in order])
+    ordering = _sort_tuple(order)
     picked = F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_picked")
     return df.groupBy(key).agg(picked).select(
         key, *[F.col("_picked").getField(c).alias(f"{prefix}{c}") for c in columns]
