@@ -248,3 +248,126 @@ def stage_path_counts(transitions: DataFrame, separator: str = ">", unknown: str
         F.array_join(F.transform("_steps", lambda s: name(s["to"])), separator),
     )
     return per_deal.groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("deals"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements over `deal_log` and `stage_moves`, used by the tests; run with
+# the session time zone set to UTC.
+
+_ORDER = "event_timestamp ASC NULLS FIRST, _kafka_partition, _kafka_offset"
+_LAST_FIRST = "event_timestamp DESC NULLS LAST, _kafka_partition DESC, _kafka_offset DESC"
+
+
+def _hours_between_sql(a: str, b: str) -> str:
+    d = f"(epoch_us({b}) - epoch_us({a}))"
+    return f"CAST(CASE WHEN {d} >= 0 THEN {d} // 3600000000 ELSE -((-{d}) // 3600000000) END AS BIGINT)"
+
+
+VALUE_CHANGE_LOG_SQL = f"""
+WITH s AS (SELECT *, lag(deal_value_rm) OVER (PARTITION BY deal_id ORDER BY {_ORDER}) AS old_value FROM deal_log)
+SELECT deal_id, event_id, event_timestamp, old_value, deal_value_rm AS new_value,
+  CAST(deal_value_rm - old_value AS DECIMAL(11,2)) AS change, _kafka_partition, _kafka_offset
+FROM s WHERE old_value IS NOT NULL AND deal_value_rm IS NOT NULL AND old_value <> deal_value_rm
+"""
+
+OWNER_HANDOFFS_SQL = f"""
+WITH s AS (SELECT *, lag(owner) OVER (PARTITION BY deal_id ORDER BY {_ORDER}) AS from_owner FROM deal_log)
+SELECT deal_id, from_owner, owner AS to_owner, event_timestamp AS handed_at, new_stage AS stage,
+  _kafka_partition, _kafka_offset
+FROM s WHERE from_owner IS NOT NULL AND owner IS NOT NULL AND from_owner <> owner
+"""
+
+DUPLICATE_CONTENT_EVENTS_SQL = """
+SELECT deal_id, event_type, owner, deal_name, deal_value_rm, old_stage, new_stage, event_timestamp,
+  CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT event_id) AS BIGINT) AS event_ids
+FROM deal_log WHERE deal_id IS NOT NULL
+GROUP BY deal_id, event_type, owner, deal_name, deal_value_rm, old_stage, new_stage, event_timestamp
+HAVING count(*) >= 2
+"""
+
+DEAL_ACTIVITY_SUMMARY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY {_LAST_FIRST}) AS rn
+           FROM deal_log WHERE deal_id IS NOT NULL)
+SELECT deal_id, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(*) FILTER (WHERE event_type = 'stage_changed') AS BIGINT) AS stage_changes,
+  min(event_timestamp) AS first_event_at, max(event_timestamp) AS last_event_at,
+  max(CASE WHEN rn = 1 THEN new_stage END) AS last_stage, max(CASE WHEN rn = 1 THEN owner END) AS last_owner
+FROM r GROUP BY deal_id
+"""
+
+OPEN_DEAL_AGING_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY {_LAST_FIRST}) AS rn FROM deal_log
+           WHERE deal_id IS NOT NULL AND event_timestamp IS NOT NULL
+             AND event_type IN ('deal_created', 'stage_changed', 'deal_lost'))
+SELECT deal_id, new_stage AS stage, event_timestamp AS entered_at,
+  {_hours_between_sql('event_timestamp', "TIMESTAMPTZ '2026-10-15 00:00:00+00'")} AS age_hours
+FROM r WHERE rn = 1 AND new_stage IN ('Enquiry', 'Quoted')
+"""
+
+STALLED_DEALS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY {_LAST_FIRST}) AS rn FROM deal_log
+           WHERE deal_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT deal_id, new_stage AS stage, owner, event_timestamp AS last_event_at,
+  {_hours_between_sql('event_timestamp', "TIMESTAMPTZ '2026-10-15 00:00:00+00'")} AS idle_hours
+FROM r WHERE rn = 1 AND new_stage IN ('Enquiry', 'Quoted')
+  AND epoch_us(TIMESTAMPTZ '2026-10-15 00:00:00+00') - epoch_us(event_timestamp) > 14 * 24 * 3600000000
+"""
+
+DEAL_CYCLE_TIME_SQL = f"""
+WITH c AS (SELECT deal_id, min(event_timestamp) AS created_at FROM deal_log
+           WHERE deal_id IS NOT NULL AND event_type = 'deal_created' AND event_timestamp IS NOT NULL
+           GROUP BY deal_id),
+x AS (SELECT l.deal_id, c.created_at, l.event_timestamp AS closed_at, l.new_stage,
+        row_number() OVER (PARTITION BY l.deal_id ORDER BY l.event_timestamp, l.new_stage = 'Lost') AS rn
+      FROM deal_log l JOIN c ON l.deal_id = c.deal_id
+      WHERE l.new_stage IN ('Won', 'Lost') AND l.event_timestamp >= c.created_at)
+SELECT deal_id, new_stage AS outcome, created_at, closed_at,
+  {_hours_between_sql('created_at', 'closed_at')} AS cycle_hours
+FROM x WHERE rn = 1
+"""
+
+MONTHLY_COHORT_CONVERSION_SQL = """
+WITH d AS (
+  SELECT deal_id, min(CASE WHEN event_type = 'deal_created' THEN event_timestamp END) AS created_at,
+    bool_or(new_stage = 'Quoted') AS quoted, bool_or(new_stage IN ('Won', 'Invoiced')) AS won,
+    bool_or(new_stage = 'Lost') AS lost
+  FROM deal_log WHERE deal_id IS NOT NULL GROUP BY deal_id
+), c AS (
+  SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS cohort_month, count(*) AS deals,
+    count(*) FILTER (WHERE quoted) AS quoted, count(*) FILTER (WHERE won) AS won,
+    count(*) FILTER (WHERE lost) AS lost
+  FROM d WHERE created_at IS NOT NULL GROUP BY 1
+)
+SELECT cohort_month, CAST(deals AS BIGINT) AS deals, CAST(quoted AS BIGINT) AS quoted, CAST(won AS BIGINT) AS won,
+  CAST(lost AS BIGINT) AS lost,
+  CAST(CAST((20000 * won + deals) // (2 * deals) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS win_rate
+FROM c
+"""
+
+STAGE_TRANSITION_MATRIX_SQL = """
+SELECT from_stage, to_stage, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT deal_id) AS BIGINT) AS deals,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_stage) AS share
+FROM stage_moves GROUP BY from_stage, to_stage
+"""
+
+STAGE_PATH_COUNTS_SQL = """
+WITH o AS (
+  SELECT deal_id, from_stage, to_stage,
+    row_number() OVER (PARTITION BY deal_id ORDER BY transitioned_at NULLS FIRST, to_stage NULLS FIRST,
+                       from_stage NULLS FIRST) AS rn
+  FROM stage_moves WHERE deal_id IS NOT NULL
+), p AS (
+  SELECT deal_id,
+    max(CASE WHEN rn = 1 THEN COALESCE(from_stage, '?') END) || '>' ||
+      string_agg(COALESCE(to_stage, '?'), '>' ORDER BY rn) AS path
+  FROM o GROUP BY deal_id
+)
+SELECT path, CAST(count(*) AS BIGINT) AS deals FROM p GROUP BY path
+"""
+
+WEEKLY_STAGE_ENTRIES_SQL = """
+SELECT CAST(date_trunc('week', CAST(transitioned_at AS DATE)) AS DATE) AS week_start, to_stage,
+  CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT deal_id) AS BIGINT) AS deals,
+  CAST(sum(deal_value) AS DECIMAL(20,2)) AS value
+FROM stage_moves WHERE transitioned_at IS NOT NULL GROUP BY 1, 2
+"""

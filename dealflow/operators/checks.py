@@ -307,3 +307,80 @@ def assert_clean_gate(report: DataFrame) -> None:
     failed = [(r["check"], r["offenders"]) for r in report.where("failed").collect()]
     if failed:
         raise CheckFailed("clean log gate failed: " + "; ".join(f"{c} ({n})" for c, n in failed))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of the checks over `deal_versions` and `stage_moves`, used by
+# the tests.
+
+HISTORY_COLUMN_TESTS_SQL = """
+SELECT * FROM (VALUES
+  ('not_null:deal_surrogate_key', (SELECT count(*) FROM deal_versions WHERE deal_surrogate_key IS NULL)),
+  ('not_null:deal_id', (SELECT count(*) FROM deal_versions WHERE deal_id IS NULL)),
+  ('not_null:is_current', (SELECT count(*) FROM deal_versions WHERE is_current IS NULL)),
+  ('not_null:deal_stage', (SELECT count(*) FROM deal_versions WHERE deal_stage IS NULL)),
+  ('not_null:deal_value', (SELECT count(*) FROM deal_versions WHERE deal_value IS NULL)),
+  ('unique:deal_surrogate_key', (SELECT count(*) FROM (SELECT deal_surrogate_key FROM deal_versions
+      WHERE deal_surrogate_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))),
+  ('accepted_values:deal_stage', (SELECT count(*) FROM deal_versions WHERE deal_stage IS NOT NULL
+      AND deal_stage NOT IN ('Enquiry', 'Quoted', 'Won', 'Invoiced', 'Lost'))),
+  ('above_zero:deal_value', (SELECT count(*) FROM deal_versions WHERE deal_value <= 0))
+) AS t(test, failures)
+"""
+
+TRANSITION_COLUMN_TESTS_SQL = """
+SELECT * FROM (VALUES
+  ('not_null:deal_id', (SELECT count(*) FROM stage_moves WHERE deal_id IS NULL)),
+  ('relationship:deal_id', (SELECT count(*) FROM stage_moves m WHERE deal_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM deal_versions v WHERE v.deal_id = m.deal_id))),
+  ('not_null:from_stage', (SELECT count(*) FROM stage_moves WHERE from_stage IS NULL)),
+  ('accepted_values:from_stage', (SELECT count(*) FROM stage_moves WHERE from_stage IS NOT NULL
+      AND from_stage NOT IN ('Enquiry', 'Quoted', 'Won'))),
+  ('not_null:to_stage', (SELECT count(*) FROM stage_moves WHERE to_stage IS NULL)),
+  ('accepted_values:to_stage', (SELECT count(*) FROM stage_moves WHERE to_stage IS NOT NULL
+      AND to_stage NOT IN ('Enquiry', 'Quoted', 'Won', 'Invoiced', 'Lost'))),
+  ('not_null:hours_in_stage', (SELECT count(*) FROM stage_moves WHERE hours_in_stage IS NULL))
+) AS t(test, failures)
+"""
+
+CHECK_ONE_CURRENT_SQL = """
+SELECT deal_id, CAST(count(*) FILTER (WHERE is_current) AS BIGINT) AS current_rows
+FROM deal_versions GROUP BY deal_id HAVING count(*) FILTER (WHERE is_current) <> 1
+"""
+
+LOST_WITHOUT_TRANSITION_SQL = """
+SELECT v.deal_id FROM deal_versions v
+WHERE v.is_current AND v.deal_stage = 'Lost'
+  AND NOT EXISTS (SELECT 1 FROM stage_moves m WHERE m.to_stage = 'Lost' AND m.deal_id = v.deal_id)
+"""
+
+CURRENT_FLAG_CHECK_SQL = """
+SELECT deal_surrogate_key, deal_id, valid_from, valid_to, is_current FROM deal_versions
+WHERE (is_current AND valid_to IS NOT NULL) OR (NOT is_current AND valid_to IS NULL)
+"""
+
+HISTORY_TILING_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deal_versions WHERE deal_id IS NOT NULL AND valid_from IS NOT NULL),
+n AS (SELECT deal_id, valid_from, valid_to,
+        lead(valid_from) OVER (PARTITION BY deal_id ORDER BY valid_from, valid_to NULLS LAST,
+                               deal_surrogate_key NULLS FIRST) AS next_valid_from
+      FROM d)
+SELECT deal_id, valid_from, valid_to, next_valid_from FROM n
+WHERE next_valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to <> next_valid_from)
+"""
+
+ILLEGAL_MOVES_SQL = """
+SELECT deal_id, from_stage, to_stage, transitioned_at FROM stage_moves
+WHERE from_stage IS NULL OR to_stage IS NULL OR (from_stage, to_stage) NOT IN (
+  ('Enquiry', 'Quoted'), ('Quoted', 'Won'), ('Won', 'Invoiced'), ('Quoted', 'Enquiry'),
+  ('Won', 'Quoted'), ('Enquiry', 'Lost'), ('Quoted', 'Lost'))
+"""
+
+UNKNOWN_MART_STAGES_SQL = """
+SELECT DISTINCT 'stage_velocity' AS mart, from_stage AS stage FROM stage_moves
+WHERE from_stage IS NOT NULL AND from_stage NOT IN ('Enquiry', 'Quoted', 'Won', 'Invoiced')
+UNION ALL
+SELECT DISTINCT 'revenue_forecast', deal_stage FROM deal_versions
+WHERE is_current AND deal_stage IS NOT NULL AND deal_stage <> 'Lost'
+  AND deal_stage NOT IN ('Enquiry', 'Quoted', 'Won', 'Invoiced')
+"""

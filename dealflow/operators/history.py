@@ -127,3 +127,67 @@ def deal_state_as_of(history: DataFrame, at: Column) -> DataFrame:
         "deal_id", "deal_owner", "deal_name", "deal_value", "deal_stage", "deal_vertical",
         "valid_from",
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements over `deal_log` and `deal_versions`, used by the tests; run
+# with the session time zone set to UTC.
+
+EVENT_ORDER_SQL = "event_timestamp ASC NULLS FIRST, _kafka_partition, _kafka_offset"
+
+# valid_from as UTC text with the fraction, trailing zeros dropped, when nonzero
+_UTC_TEXT_SQL = (
+    "strftime(event_timestamp, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us(event_timestamp) % 1000000 = 0 "
+    "THEN '' ELSE '.' || rtrim(lpad(CAST(epoch_us(event_timestamp) % 1000000 AS VARCHAR), 6, '0'), '0') END"
+)
+
+DEAL_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT *,
+    lag(new_stage) OVER w AS p_stage, lag(deal_value_rm) OVER w AS p_value, lag(deal_name) OVER w AS p_name,
+    lag(owner) OVER w AS p_owner, lag(metadata_vertical) OVER w AS p_vertical
+  FROM deal_log WINDOW w AS (PARTITION BY deal_id ORDER BY {EVENT_ORDER_SQL})
+), v AS (
+  SELECT * FROM e WHERE p_stage IS NULL OR COALESCE(new_stage <> p_stage, false)
+    OR COALESCE(deal_value_rm <> p_value, false) OR COALESCE(deal_name <> p_name, false)
+    OR COALESCE(owner <> p_owner, false) OR COALESCE(metadata_vertical <> p_vertical, false)
+), b AS (
+  SELECT *, lead(event_timestamp) OVER w AS valid_to, row_number() OVER w AS version
+  FROM v WINDOW w AS (PARTITION BY deal_id ORDER BY {EVENT_ORDER_SQL})
+)
+SELECT md5(deal_id || '-' || ({_UTC_TEXT_SQL}) || CAST(version AS VARCHAR)) AS deal_surrogate_key,
+  deal_id, owner AS deal_owner, deal_name, deal_value_rm AS deal_value, new_stage AS deal_stage,
+  metadata_vertical AS deal_vertical, event_timestamp AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM b
+"""
+
+_HOURS_SQL = (
+    "CASE WHEN d IS NULL THEN NULL WHEN d >= 0 THEN d // 3600000000 ELSE -((-d) // 3600000000) END"
+)
+
+STAGE_TRANSITIONS_SQL = f"""
+WITH s AS (
+  SELECT *, epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER (
+      PARTITION BY deal_id ORDER BY {EVENT_ORDER_SQL})) AS d
+  FROM deal_log WHERE event_type IN ('deal_created', 'stage_changed', 'deal_lost')
+)
+SELECT deal_id, owner AS deal_owner, deal_name, deal_value_rm AS deal_value, metadata_vertical AS deal_vertical,
+  old_stage AS from_stage, new_stage AS to_stage, event_timestamp AS transitioned_at,
+  CAST({_HOURS_SQL} AS BIGINT) AS hours_in_stage
+FROM s WHERE event_type <> 'deal_created'
+"""
+
+STAGED_EVENTS_SQL = """
+SELECT event_id, deal_id, event_type, owner AS deal_owner, deal_name, deal_value_rm AS deal_value,
+  old_stage, new_stage, event_timestamp, metadata_source, metadata_vertical AS deal_vertical,
+  _kafka_partition, _kafka_offset, _kafka_timestamp, _ingested_at
+FROM deal_log
+"""
+
+CURRENT_VERSIONS_SQL = "SELECT * FROM deal_versions WHERE is_current"
+
+DEAL_STATE_AS_OF_SQL = """
+SELECT deal_id, deal_owner, deal_name, deal_value, deal_stage, deal_vertical, valid_from FROM deal_versions
+WHERE valid_from <= TIMESTAMPTZ '2026-08-15 00:00:00+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2026-08-15 00:00:00+00' < valid_to)
+"""

@@ -312,3 +312,185 @@ def mart_coverage(velocity: DataFrame, forecast: DataFrame, reps: DataFrame) ->
         forecast.agg(F.coalesce(F.sum("deal_count"), F.lit(0)).cast("long").alias("forecast_deals")),
         reps.agg(F.coalesce(F.sum("total_deals"), F.lit(0)).cast("long").alias("total_deals")),
     ])
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of the marts over the tables `deal_versions` and
+# `stage_moves`, used by the tests; run with the session time zone set to UTC. Ratios
+# are rounded half up with integer arithmetic so both engines round the same way.
+
+def _pct_sql(part: str, whole: str) -> str:
+    # 100 * part / whole rounded half up to 2 places, for non-negative integers
+    return (
+        f"CASE WHEN ({whole}) = 0 OR ({part}) IS NULL THEN NULL ELSE "
+        f"CAST((20000 * ({part}) + ({whole})) // (2 * ({whole})) AS DECIMAL(18,0)) * 0.01 END"
+    )
+
+
+def _days_sql(hours: str, count: str) -> str:
+    # hours / (24 * count) rounded half up (away from zero) to 2 places, as a double
+    return (
+        f"CASE WHEN ({count}) = 0 OR ({hours}) IS NULL THEN NULL ELSE "
+        f"sign({hours}) * ((200 * abs({hours}) + 24 * ({count})) // (48 * ({count}))) / 100.0 END"
+    )
+
+
+STAGE_RANK_SQL = (
+    "CASE {c} WHEN 'Enquiry' THEN 1 WHEN 'Quoted' THEN 2 WHEN 'Won' THEN 3 "
+    "WHEN 'Invoiced' THEN 4 ELSE 5 END"
+)
+PROBABILITY_SQL = (
+    "CAST(CASE {c} WHEN 'Enquiry' THEN 0.1 WHEN 'Quoted' THEN 0.3 WHEN 'Won' THEN 0.7 "
+    "WHEN 'Invoiced' THEN 1.0 ELSE 0 END AS DECIMAL(2,1))"
+)
+
+
+def _funnel_sql(by: str = "") -> str:
+    sel = f"{by}, " if by else ""
+    grp = f"GROUP BY {by}" if by else ""
+    part = f"PARTITION BY {by}" if by else ""
+    return f"""
+WITH reach AS (
+  SELECT {sel}'Enquiry' AS stage, count(DISTINCT deal_id) AS deal_entered
+  FROM deal_versions WHERE is_current {grp}
+  UNION ALL
+  SELECT {sel}to_stage AS stage, count(DISTINCT deal_id) AS deal_entered
+  FROM stage_moves WHERE to_stage IN ('Quoted', 'Won', 'Invoiced') GROUP BY {sel}to_stage
+), ordered AS (
+  SELECT *, lead(deal_entered) OVER ({part} ORDER BY {STAGE_RANK_SQL.format(c='stage')}) AS next_stage_entered
+  FROM reach
+)
+SELECT {sel}stage, CAST(deal_entered AS BIGINT) AS deal_entered,
+  CAST(next_stage_entered AS BIGINT) AS next_stage_entered,
+  CAST({_pct_sql('next_stage_entered', 'deal_entered')} AS DECIMAL(10,2)) AS conversion_rate
+FROM ordered
+"""
+
+
+CONVERSION_FUNNEL_SQL = _funnel_sql()
+FUNNEL_BY_VERTICAL_SQL = _funnel_sql("deal_vertical")
+
+
+def _velocity_sql(by: str = "") -> str:
+    sel = f"{by}, " if by else ""
+    part = f"PARTITION BY {by}" if by else ""
+    return f"""
+WITH g AS (
+  SELECT {sel}from_stage AS stage, count(DISTINCT deal_id) AS deal_count,
+    sum(hours_in_stage) AS s, count(hours_in_stage) AS c, median(hours_in_stage) AS med,
+    min(hours_in_stage) AS mn, max(hours_in_stage) AS mx
+  FROM stage_moves GROUP BY {sel}from_stage
+), r AS (
+  SELECT *, sum(med) OVER ({part}) AS sum_med, count(med) OVER ({part}) AS n_med FROM g
+)
+SELECT {sel}stage, CAST(deal_count AS BIGINT) AS deal_count,
+  {_days_sql('s', 'c')} AS avg_days,
+  {_days_sql('CAST(round(2 * med) AS BIGINT)', '2')} AS median_days,
+  {_days_sql('mn', '1')} AS min_days,
+  {_days_sql('mx', '1')} AS max_days,
+  CASE WHEN med IS NULL THEN NULL ELSE med * n_med > 1.5 * sum_med END AS is_bottleneck
+FROM r
+"""
+
+
+STAGE_VELOCITY_SQL = _velocity_sql()
+VELOCITY_BY_VERTICAL_SQL = _velocity_sql("deal_vertical")
+
+
+def _owner_sql(rows: str) -> str:
+    won = "deal_stage IN ('Won', 'Invoiced')"
+    lost = "deal_stage = 'Lost'"
+    opn = "deal_stage IN ('Enquiry', 'Quoted')"
+    won_cents = f"CAST(sum(CASE WHEN {won} THEN deal_value END) * 100 AS HUGEINT)"
+    won_n = f"count(CASE WHEN {won} THEN deal_value END)"
+    return f"""
+SELECT deal_owner,
+  CAST(count(DISTINCT deal_id) AS BIGINT) AS total_deals,
+  CAST(count(DISTINCT CASE WHEN {won} THEN deal_id END) AS BIGINT) AS won_deals,
+  CAST({_pct_sql(f"count(DISTINCT CASE WHEN {won} THEN deal_id END)", "count(DISTINCT deal_id)")} AS DECIMAL(10,2)) AS win_rate,
+  CAST(sum(deal_value) AS DECIMAL(20,2)) AS total_value,
+  CAST(sum(CASE WHEN {won} THEN deal_value ELSE 0 END) AS DECIMAL(20,2)) AS won_value,
+  CAST(sum(CASE WHEN {lost} THEN deal_value ELSE 0 END) AS DECIMAL(20,2)) AS lost_value,
+  CAST(sum(CASE WHEN {opn} THEN deal_value ELSE 0 END) AS DECIMAL(20,2)) AS open_value,
+  CAST(COALESCE(CASE WHEN {won_n} = 0 THEN NULL ELSE
+    CAST(sign({won_cents}) * ((2 * abs({won_cents}) + {won_n}) // (2 * {won_n})) AS DECIMAL(38,0)) * 0.01 END, 0)
+    AS DECIMAL(20,2)) AS avg_deal_value
+FROM ({rows}) GROUP BY deal_owner
+"""
+
+
+REP_PERFORMANCE_SQL = _owner_sql("SELECT * FROM deal_versions WHERE is_current")
+IN_FORCE_SQL = (
+    "SELECT * FROM deal_versions WHERE valid_from <= TIMESTAMPTZ '{at}' "
+    "AND (valid_to IS NULL OR TIMESTAMPTZ '{at}' < valid_to)"
+)
+REP_PERFORMANCE_AS_OF_SQL = _owner_sql(IN_FORCE_SQL.format(at="2026-08-15 00:00:00+00"))
+
+REP_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY won_value DESC NULLS LAST, deal_owner ASC NULLS LAST) AS INTEGER) AS position,
+  deal_owner, total_deals, won_deals, win_rate, won_value, open_value, avg_deal_value
+FROM ({REP_PERFORMANCE_SQL})
+"""
+
+WEIGHTED_CURRENT_DEALS_SQL = f"""
+SELECT deal_id, deal_stage, deal_value, {PROBABILITY_SQL.format(c='deal_stage')} AS win_probability
+FROM deal_versions WHERE is_current AND deal_stage IS NOT NULL AND deal_stage <> 'Lost'
+"""
+
+
+def _forecast_sql(by: str = "") -> str:
+    sel = f"{by}, " if by else ""
+    p = PROBABILITY_SQL.format(c="deal_stage")
+    return f"""
+SELECT {sel}deal_stage, CAST(count(DISTINCT deal_id) AS BIGINT) AS deal_count,
+  CAST(sum(deal_value) AS DECIMAL(20,2)) AS total_value,
+  {p} AS win_probability,
+  CAST(round(sum(deal_value * {p}), 2) AS DECIMAL(20,2)) AS weighted_value
+FROM deal_versions WHERE is_current AND deal_stage IS NOT NULL AND deal_stage <> 'Lost'
+GROUP BY {sel}deal_stage
+"""
+
+
+REVENUE_FORECAST_SQL = _forecast_sql()
+FORECAST_BY_OWNER_SQL = _forecast_sql("deal_owner")
+OPEN_FORECAST_SQL = f"SELECT * FROM ({REVENUE_FORECAST_SQL}) WHERE deal_stage IN ('Enquiry', 'Quoted')"
+FORECAST_FOR_DISPLAY_SQL = f"""
+SELECT deal_stage, CAST({STAGE_RANK_SQL.format(c='deal_stage')} AS INTEGER) AS stage_rank, deal_count,
+  CAST(total_value AS DOUBLE) AS total_value, CAST(win_probability AS DOUBLE) AS win_probability,
+  CAST(weighted_value AS DOUBLE) AS weighted_value
+FROM ({REVENUE_FORECAST_SQL})
+"""
+
+WIN_RATE_BY_VERTICAL_SQL = f"""
+WITH v AS (
+  SELECT deal_vertical,
+    count(DISTINCT deal_id) AS total_deals,
+    count(DISTINCT CASE WHEN deal_stage IN ('Won', 'Invoiced') THEN deal_id END) AS won_deals,
+    count(DISTINCT CASE WHEN deal_stage = 'Lost' THEN deal_id END) AS lost_deals,
+    count(DISTINCT CASE WHEN deal_stage IN ('Enquiry', 'Quoted') THEN deal_id END) AS open_deals
+  FROM deal_versions WHERE is_current GROUP BY deal_vertical
+)
+SELECT deal_vertical, CAST(total_deals AS BIGINT) AS total_deals, CAST(won_deals AS BIGINT) AS won_deals,
+  CAST(lost_deals AS BIGINT) AS lost_deals, CAST(open_deals AS BIGINT) AS open_deals,
+  CAST({_pct_sql('won_deals', 'total_deals')} AS DECIMAL(10,2)) AS win_rate,
+  CAST({_pct_sql('won_deals', 'won_deals + lost_deals')} AS DECIMAL(10,2)) AS closed_win_rate
+FROM v
+"""
+
+HEADLINE_FIGURES_SQL = f"""
+WITH reps AS ({REP_PERFORMANCE_SQL}), fc AS ({REVENUE_FORECAST_SQL}),
+vel AS ({STAGE_VELOCITY_SQL}), fun AS ({CONVERSION_FUNNEL_SQL}),
+t AS (SELECT COALESCE(sum(total_deals), 0) AS total_deals, COALESCE(sum(won_deals), 0) AS won_deals,
+        COALESCE(sum(open_value), 0) AS open_value FROM reps)
+SELECT CAST(t.total_deals AS BIGINT) AS total_deals, CAST(t.won_deals AS BIGINT) AS won_deals,
+  CASE WHEN t.total_deals > 0 THEN t.won_deals * 100.0 / t.total_deals ELSE 0.0 END AS win_rate,
+  CAST((SELECT COALESCE(sum(weighted_value), 0) FROM fc) AS DECIMAL(20,2)) AS total_weighted_value,
+  CAST((SELECT COALESCE(sum(weighted_value), 0) FROM fc WHERE deal_stage IN ('Enquiry', 'Quoted')) AS DECIMAL(20,2))
+    AS open_weighted_value,
+  CAST(t.open_value AS DECIMAL(20,2)) AS open_value,
+  CAST((SELECT count(*) FROM vel WHERE is_bottleneck) AS BIGINT) AS bottleneck_stages,
+  CAST((SELECT COALESCE(sum(deal_count), 0) FROM fc) AS BIGINT) AS forecast_deals,
+  (SELECT stage FROM fun WHERE conversion_rate IS NOT NULL
+     ORDER BY conversion_rate, {STAGE_RANK_SQL.format(c='stage')} LIMIT 1) AS biggest_dropoff_stage
+FROM t
+"""

@@ -65,3 +65,36 @@ def daily_snapshot(history: DataFrame, as_of: Column | dt.date | str,
     snapshot without rebuilding it.
     """
     return covered_days(history, as_of, start).select(*SNAPSHOT_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# The snapshot as the range join it is defined by (a calendar joined to the versions),
+# used by the tests to check the per-version expansion; run with the time zone UTC.
+
+def daily_snapshot_sql(as_of: str = "2026-10-15") -> str:
+    return f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(
+    (SELECT min(CAST(valid_from AS DATE)) FROM deal_versions), DATE '{as_of}', INTERVAL 1 DAY)) AS DATE) AS d
+)
+SELECT d AS snapshot_date, v.deal_id, v.deal_owner, v.deal_name, v.deal_value, v.deal_stage, v.deal_vertical
+FROM deal_versions v JOIN days ON CAST(v.valid_from AS DATE) <= d
+  AND (v.valid_to IS NULL OR d < CAST(v.valid_to AS DATE))
+"""
+
+
+DAILY_SNAPSHOT_SQL = daily_snapshot_sql()
+
+STAGE_VALUE_BY_DAY_SQL = f"""
+SELECT snapshot_date, deal_stage, CAST(count(DISTINCT deal_id) AS BIGINT) AS deals,
+  CAST(sum(deal_value) AS DECIMAL(20,2)) AS total_value
+FROM ({DAILY_SNAPSHOT_SQL}) GROUP BY snapshot_date, deal_stage
+"""
+
+OWNER_OPEN_VALUE_BY_DAY_SQL = f"""
+SELECT snapshot_date, deal_owner, CAST(count(DISTINCT deal_id) AS BIGINT) AS open_deals,
+  CAST(sum(deal_value) AS DECIMAL(20,2)) AS open_value,
+  CAST(round(sum(deal_value * CASE deal_stage WHEN 'Enquiry' THEN 0.1 ELSE 0.3 END), 2) AS DECIMAL(20,2))
+    AS weighted_value
+FROM ({DAILY_SNAPSHOT_SQL}) WHERE deal_stage IN ('Enquiry', 'Quoted') GROUP BY snapshot_date, deal_owner
+"""
