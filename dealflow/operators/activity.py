@@ -371,3 +371,19 @@ SELECT CAST(date_trunc('week', CAST(transitioned_at AS DATE)) AS DATE) AS week_s
   CAST(sum(deal_value) AS DECIMAL(20,2)) AS value
 FROM stage_moves WHERE transitioned_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def late_event_report_sql() -> str:
+    from dealflow.operators.clean import CLEAN_LOG_SQL
+
+    return f"""
+WITH c AS (SELECT * FROM ({CLEAN_LOG_SQL}) WHERE deal_id IS NOT NULL AND event_timestamp IS NOT NULL),
+r AS (SELECT *, max(event_timestamp) OVER (PARTITION BY deal_id ORDER BY _kafka_timestamp, _kafka_partition,
+        _kafka_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM c)
+SELECT event_id, deal_id, event_timestamp, _kafka_timestamp,
+  {_hours_between_sql('event_timestamp', '_kafka_timestamp')} AS delay_hours, _kafka_partition, _kafka_offset
+FROM r WHERE newest_before > event_timestamp
+"""
+
+
+LATE_EVENT_REPORT_SQL = late_event_report_sql()

@@ -142,3 +142,80 @@ def flag_counts(clean: DataFrame) -> DataFrame:
         .groupBy("flag")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# An independent statement of the clean log over `deal_messages`, used by the tests
+# (run with the time zone UTC); `_ingested_at` is the load time and differs by engine.
+
+def _json_string(path: str) -> str:
+    return f"CASE WHEN json_type(obj, '{path}') = 'VARCHAR' THEN json_extract_string(obj, '{path}') END"
+
+
+_TS_TEXT = _json_string("$.timestamp")
+_AMOUNT = (
+    "CASE WHEN json_type(obj, '$.deal_value_rm') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN "
+    "COALESCE(TRY_CAST(json_extract_string(obj, '$.deal_value_rm') AS DECIMAL(10,2)), "
+    "TRY_CAST(TRY_CAST(json_extract_string(obj, '$.deal_value_rm') AS DOUBLE) AS DECIMAL(10,2))) END"
+)
+
+PARSED_MESSAGES_SQL = f"""
+WITH m AS (
+  SELECT *, decode(value) AS txt FROM deal_messages
+), j AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj,
+    txt IS NULL OR regexp_matches(txt, '^\\s*$') AS blank
+  FROM m
+)
+SELECT
+  {_json_string('$.event_id')} AS event_id,
+  {_json_string('$.deal_id')} AS deal_id,
+  {_json_string('$.event_type')} AS event_type,
+  {_json_string('$.owner')} AS owner,
+  {_json_string('$.deal_name')} AS deal_name,
+  {_AMOUNT} AS deal_value_rm,
+  {_json_string('$.old_stage')} AS old_stage,
+  {_json_string('$.new_stage')} AS new_stage,
+  CASE WHEN regexp_matches({_TS_TEXT}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?$')
+    THEN TRY_CAST(CASE WHEN regexp_matches({_TS_TEXT}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {_TS_TEXT}
+                       ELSE {_TS_TEXT} || 'Z' END AS TIMESTAMPTZ) END AS event_timestamp,
+  CASE WHEN json_type(obj, '$.metadata') = 'OBJECT' THEN {_json_string('$.metadata.source')} END AS metadata_source,
+  CASE WHEN json_type(obj, '$.metadata') = 'OBJECT' THEN {_json_string('$.metadata.vertical')} END AS metadata_vertical,
+  "partition" AS _kafka_partition, "offset" AS _kafka_offset, "timestamp" AS _kafka_timestamp, blank, key
+FROM j
+"""
+
+CLEAN_LOG_SQL = f"""
+WITH p AS ({PARSED_MESSAGES_SQL}), d AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id, CASE WHEN event_id IS NULL THEN _kafka_partition END,
+                 CASE WHEN event_id IS NULL THEN _kafka_offset END
+    ORDER BY _kafka_timestamp, _kafka_partition, _kafka_offset) AS rn
+  FROM p
+)
+SELECT event_id, deal_id, event_type, owner, deal_name, deal_value_rm, old_stage, new_stage, event_timestamp,
+  metadata_source, metadata_vertical, _kafka_partition, _kafka_offset, _kafka_timestamp,
+  list_filter([
+    CASE WHEN blank THEN 'malformed_json' END,
+    CASE WHEN NOT blank AND event_id IS NULL THEN 'missing_event_id' END,
+    CASE WHEN deal_value_rm IS NULL THEN 'missing_deal_value' END,
+    CASE WHEN new_stage IS NULL THEN 'missing_stage' END,
+    CASE WHEN event_timestamp IS NULL THEN 'missing_timestamp' END,
+    CASE WHEN event_type = 'stage_changed' AND old_stage = new_stage THEN 'stage_unchanged' END
+  ], lambda x: x IS NOT NULL) AS _quality_flags
+FROM d WHERE rn = 1
+"""
+
+LAYER_COUNTS_SQL = f"""
+SELECT CAST((SELECT count(*) FROM deal_messages) AS BIGINT) AS raw_rows,
+  CAST((SELECT count(*) FROM ({CLEAN_LOG_SQL})) AS BIGINT) AS clean_rows,
+  CAST((SELECT count(*) FROM deal_messages) - (SELECT count(*) FROM ({CLEAN_LOG_SQL})) AS BIGINT)
+    AS duplicates_removed
+"""
+
+QUALITY_FLAG_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_LOG_SQL})
+SELECT flag, CAST(count(*) AS BIGINT) AS rows FROM (SELECT unnest(_quality_flags) AS flag FROM c) GROUP BY flag
+UNION ALL
+SELECT 'none', CAST(count(*) AS BIGINT) FROM c WHERE len(_quality_flags) = 0 HAVING count(*) > 0
+"""
