@@ -41,9 +41,10 @@ def flatten_events(raw: DataFrame, now: Column | None = None) -> DataFrame:
     must be ISO 8601; a time without zone is UTC. `_blank` marks null, empty or blank
     payloads for the quality flags.
     """
-    parsed = parse_variants(F.col("raw_payload"))
-    fields = event_fields(parsed)
-    return raw.select(
+    # Parse once into its own projection; every field below reads the parsed struct.
+    parsed = raw.select("*", parse_variants(F.col("raw_payload")).alias("_parsed"))
+    fields = event_fields(F.col("_parsed"))
+    return parsed.select(
         *[fields[c].alias(c) for c in CLEAN_COLUMNS[:11]],
         F.col("_kafka_partition"),
         F.col("_kafka_offset"),
