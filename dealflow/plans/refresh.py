@@ -47,9 +47,15 @@ def check_report(history: DataFrame, transitions: DataFrame, funnel: DataFrame,
                  reps: DataFrame, forecast: DataFrame, model: StageModel = DEFAULT_MODEL) -> DataFrame:
     """The 29 checks as (kind='check', name, count) rows: 25 column tests (count =
     failures) and four invariants (count = violating rows)."""
+    # History and transition tests share names (both test deal_id), so each report's
+    # tests are prefixed with its table; the mart tests carry their mart already.
     tests = (
         checks.history_column_tests(history, model)
-        .unionByName(checks.transition_column_tests(transitions, history, model))
+        .withColumn("test", F.concat(F.lit("history:"), "test"))
+        .unionByName(
+            checks.transition_column_tests(transitions, history, model)
+            .withColumn("test", F.concat(F.lit("transitions:"), "test"))
+        )
         .unionByName(checks.mart_column_tests(funnel, velocity, reps, forecast, model))
         .select(F.lit("check").alias("kind"), F.col("test").alias("name"), F.col("failures").alias("count"))
     )
