@@ -11,9 +11,10 @@ key. `with_neighbors` cuts the (key, order...) sequence into contiguous chunks i
 2. Each row's chunk is a binary search over the boundaries, written as nested
    comparisons with literals, so it is a pure function of the row: every branch of the
    plan and every recomputation after a lost executor assigns the same chunk.
-3. A window inside each (key, chunk) computes the neighbours; rows at chunk edges take
-   theirs from a per-chunk summary (one row per key and chunk, combined on the map side)
-   through a lag/lead over the chunks of the key.
+3. A window inside each (key, chunk) computes the neighbours. Only keys that are the key
+   of a boundary can span chunks; their rows at chunk edges take their neighbours from a
+   per-chunk summary of those keys alone (at most twice as many rows as chunks, so it is
+   broadcast) through a lag/lead over the chunks of the key.
 """
 
 from __future__ import annotations
@@ -139,9 +140,11 @@ def with_neighbors(
     local_cols += [F.max(c).over(before).alias(f"_seq_pmax_{c}") for c in prior_max]
     local = chunked.select("*", *local_cols)
 
-    # One summary row per (key, chunk), aggregated on the map side: the chunk's row
-    # count, its last row's `prev` columns, its first row's `following` columns and
-    # the chunk maxima of `prior_max`.
+    # Only a key that is the key of some boundary can span two chunks, so only those
+    # keys need values carried across chunks. Their summary has one row per (key,
+    # chunk) and at most 2 * (len(bounds) + 1) rows in all, so it is broadcast; every
+    # other key lies inside one chunk and needs no carry.
+    spanning = _spanning_keys(key, bounds, {f.name: f.dataType for f in df.schema.fields}[key])
     ordering = _sort_tuple(order)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_seq_n")]
     if prev:
@@ -149,7 +152,7 @@ def with_neighbors(
     if following:
         aggs.append(F.min_by(F.struct(*following), ordering).alias("_seq_first"))
     aggs += [F.max(c).alias(f"_seq_cmax_{c}") for c in prior_max]
-    summary = chunked.groupBy(*group).agg(*aggs)
+    summary = chunked.where(spanning).groupBy(*group).agg(*aggs)
 
     ws = Window.partitionBy(_KN, _KV).orderBy(_CHUNK)
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -163,7 +166,7 @@ def with_neighbors(
     carry_cols += [F.max(f"_seq_cmax_{c}").over(earlier).alias(f"_seq_cpmax_{c}") for c in prior_max]
     carry = summary.select(*group, *carry_cols)
 
-    joined = local.join(carry, group, "inner")
+    joined = local.join(F.broadcast(carry), group, "left")
     out: list[Column] = [F.col(c) for c in base_cols]
     first = F.col(_POS) == 1
     for c in prev:
@@ -179,7 +182,7 @@ def with_neighbors(
             .alias(f"next_{c}")
         )
     if position:
-        out.append((F.col("_seq_base") + F.col(_POS)).cast("long").alias(position))
+        out.append((F.coalesce(F.col("_seq_base"), F.lit(0)) + F.col(_POS)).cast("long").alias(position))
     for c in prior_max:
         out.append(
             F.greatest(F.col(f"_seq_pmax_{c}"), F.col(f"_seq_cpmax_{c}")).alias(f"prior_max_{c}")
@@ -187,6 +190,16 @@ def with_neighbors(
     return joined.select(*out)
 
 
+def _spanning_keys(key: str, bounds: Sequence[Row], dtype: T.DataType) -> Column:
+    """True on rows whose key is the key of a boundary (the only keys that can span
+    more than one chunk)."""
+    values = sorted({b[0] for b in bounds if b[0] is not None})
+    cond = F.col(key).isin(*[_literal(v, dtype) for v in values]) if values else F.lit(False)
+    if any(b[0] is None for b in bounds):
+        cond = cond | F.col(key).isNull()
+    return cond
+
+
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
                    prefix: str = "last_") -> DataFrame:
     """The columns of each key's last row in `order` (nulls first), one row per key.
