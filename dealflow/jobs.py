@@ -141,6 +141,17 @@ def velocity_by_vertical(spark: SparkSession, root: str) -> DataFrame:
     return marts.velocity_by(_moves(spark, root), ["deal_vertical"])
 
 
+def velocity_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Stage velocity per owner recorded on the moves, bottlenecks judged per owner:
+    which reps' deals sit longest in which stage."""
+    return marts.velocity_by(_moves(spark, root), ["deal_owner"])
+
+
+def forecast_by_vertical(spark: SparkSession, root: str) -> DataFrame:
+    """The weighted forecast per business vertical and current stage."""
+    return marts.forecast_by(_versions(spark, root), ["deal_vertical"])
+
+
 def win_rate_by_vertical(spark: SparkSession, root: str) -> DataFrame:
     """Won, lost and open deal counts and win rates per vertical over current deals."""
     from dealflow.functions.numeric import rounded_percent

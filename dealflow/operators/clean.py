@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.payload import event_fields, parse_variants
+from dealflow.functions.payload import event_fields, parse_variants, text_timestamp
 from dealflow.model import CLEAN_COLUMNS, DEFAULT_MODEL, RAW_COLUMNS, StageModel
 
 
@@ -41,9 +41,12 @@ def flatten_events(raw: DataFrame, now: Column | None = None) -> DataFrame:
     must be ISO 8601; a time without zone is UTC. `_blank` marks null, empty or blank
     payloads for the quality flags.
     """
-    # Parse once into its own projection; every field below reads the parsed struct.
+    # Parse once into its own projection; every field below reads the parsed struct,
+    # and the time text is taken out once before it is validated and cast.
     parsed = raw.select("*", parse_variants(F.col("raw_payload")).alias("_parsed"))
     fields = event_fields(F.col("_parsed"))
+    parsed = parsed.select("*", fields["timestamp_text"].alias("_ts_text"))
+    fields["event_timestamp"] = text_timestamp(F.col("_ts_text"))
     return parsed.select(
         *[fields[c].alias(c) for c in CLEAN_COLUMNS[:11]],
         F.col("_kafka_partition"),

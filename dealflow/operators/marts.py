@@ -395,6 +395,7 @@ FROM r
 
 STAGE_VELOCITY_SQL = _velocity_sql()
 VELOCITY_BY_VERTICAL_SQL = _velocity_sql("deal_vertical")
+VELOCITY_BY_OWNER_SQL = _velocity_sql("deal_owner")
 
 
 def _owner_sql(rows: str) -> str:
@@ -453,6 +454,7 @@ GROUP BY {sel}deal_stage
 
 REVENUE_FORECAST_SQL = _forecast_sql()
 FORECAST_BY_OWNER_SQL = _forecast_sql("deal_owner")
+FORECAST_BY_VERTICAL_SQL = _forecast_sql("deal_vertical")
 OPEN_FORECAST_SQL = f"SELECT * FROM ({REVENUE_FORECAST_SQL}) WHERE deal_stage IN ('Enquiry', 'Quoted')"
 FORECAST_FOR_DISPLAY_SQL = f"""
 SELECT deal_stage, CAST({STAGE_RANK_SQL.format(c='deal_stage')} AS INTEGER) AS stage_rank, deal_count,
