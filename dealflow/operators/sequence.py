@@ -6,11 +6,13 @@ key. `with_neighbors` cuts the (key, order...) sequence into contiguous chunks i
 
 1. `chunk_bounds` draws a bottom-k sample by hash of the sort tuple (each task keeps
    only its k smallest hashes, so the sample is bounded and does not depend on row
-   order) and picks chunk boundaries at its quantiles. A key holding a third of the rows
-   receives about a third of the boundaries and is split over that many chunks.
-2. Each row's chunk is a binary search over the boundaries, written as nested
-   comparisons with literals, so it is a pure function of the row: every branch of the
-   plan and every recomputation after a lost executor assigns the same chunk.
+   order). Keys whose share of the sample exceeds about two chunks get boundaries at
+   every chunk's worth of their sampled rows; a key holding a third of the rows is split
+   into about a third as many pieces as there are chunks. Other keys stay whole.
+2. Each row's chunk is a pure function of the row: 0 unless its key is split (a hash-set
+   membership test), else a binary search over that boundary list written as nested
+   comparisons with literals. Every branch of the plan and every recomputation after a
+   lost executor assigns the same chunk.
 3. A window inside each (key, chunk) computes the neighbours. Only keys that are the key
    of a boundary can span chunks; their rows at chunk edges take their neighbours from a
    per-chunk summary of those keys alone (at most twice as many rows as chunks, so it is
@@ -20,6 +22,7 @@ key. `with_neighbors` cuts the (key, order...) sequence into contiguous chunks i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -42,9 +45,11 @@ def _sort_tuple(cols: Sequence[str]) -> Column:
 
 
 def chunk_bounds(df: DataFrame, cols: Sequence[str], chunks: int | None = None) -> list[Row]:
-    """Boundaries that cut the sort order of `cols` into about `chunks` equal parts.
+    """Boundaries that split every key holding more than about two chunks' worth of rows
+    (a chunk is 1 / `chunks` of all rows) into pieces of about one chunk each.
 
-    The sample holds at most `chunks * SAMPLE_PER_CHUNK` rows of the sort columns only.
+    The sample holds at most `chunks * SAMPLE_PER_CHUNK` rows of the sort columns only;
+    keys below the threshold get no boundary and stay whole.
     """
     n = _chunk_count(df, chunks)
     k = n * SAMPLE_PER_CHUNK
@@ -62,14 +67,15 @@ def chunk_bounds(df: DataFrame, cols: Sequence[str], chunks: int | None = None)
         .drop("_seq_h")
         .collect()
     )
-    if len(sample) < 2 * n:
-        step = max(len(sample) // 2, 1)
-    else:
-        step = len(sample) // n
+    per_chunk = max(len(sample) // n, 1)
     bounds: list[Row] = []
-    for i in range(step, len(sample), step):
-        if not bounds or tuple(sample[i]) != tuple(bounds[-1]):
-            bounds.append(sample[i])
+    for _, group in groupby(sample, key=lambda r: r[0]):
+        rows = list(group)
+        if len(rows) < 2 * per_chunk:
+            continue
+        for i in range(per_chunk, len(rows), per_chunk):
+            if not bounds or tuple(rows[i]) != tuple(bounds[-1]):
+                bounds.append(rows[i])
     return bounds
 
 
@@ -79,9 +85,21 @@ def _literal(value: object, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def _spanning_keys(key: str, bounds: Sequence[Row], dtype: T.DataType) -> Column:
+    """True on rows whose key has boundaries: the only keys split over chunks."""
+    values = sorted({b[0] for b in bounds if b[0] is not None})
+    cond = F.col(key).isin(*[_literal(v, dtype) for v in values]) if values else F.lit(False)
+    if any(b[0] is None for b in bounds):
+        cond = cond | F.col(key).isNull()
+    return cond
+
+
 def chunk_of(df: DataFrame, cols: Sequence[str], bounds: Sequence[Row]) -> Column:
-    """The chunk index of each row: the number of boundaries at or below its sort tuple."""
+    """The chunk of each row: for a split key, the number of boundaries at or below its
+    sort tuple (a binary search over literals); 0 for every other key."""
     types = {f.name: f.dataType for f in df.schema.fields}
+    if not bounds:
+        return F.lit(0)
     row = _sort_tuple(cols)
     lits = [
         F.struct(*[_literal(b[i], types[c]).alias(c) for i, c in enumerate(cols)]) for b in bounds
@@ -94,7 +112,7 @@ def chunk_of(df: DataFrame, cols: Sequence[str], bounds: Sequence[Row]) -> Colum
         mid = (lo + hi + 1) // 2
         return F.when(row < lits[mid - 1], search(lo, mid - 1)).otherwise(search(mid, hi))
 
-    return search(0, len(bounds))
+    return F.when(_spanning_keys(cols[0], bounds, types[cols[0]]), search(0, len(bounds))).otherwise(F.lit(0))
 
 
 def with_neighbors(
@@ -190,15 +208,6 @@ def with_neighbors(
     return joined.select(*out)
 
 
-def _spanning_keys(key: str, bounds: Sequence[Row], dtype: T.DataType) -> Column:
-    """True on rows whose key is the key of a boundary (the only keys that can span
-    more than one chunk)."""
-    values = sorted({b[0] for b in bounds if b[0] is not None})
-    cond = F.col(key).isin(*[_literal(v, dtype) for v in values]) if values else F.lit(False)
-    if any(b[0] is None for b in bounds):
-        cond = cond | F.col(key).isNull()
-    return cond
-
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
                    prefix: str = "last_") -> DataFrame:
