@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.numeric import rounded_percent
 from dealflow.functions.time import MICROS_PER_HOUR, utc_date, week_start, whole_hours
 from dealflow.model import DEFAULT_MODEL, EVENT_ORDER, MONEY_SUM, StageModel
-from dealflow.operators.sequence import latest_per_key, with_neighbors
+from dealflow.operators.sequence import chunk_bounds, chunk_of, latest_per_key, with_neighbors
 
 
 def _ts(at: Column | dt.datetime | str) -> Column:
@@ -227,25 +227,40 @@ def stage_path_counts(transitions: DataFrame, separator: str = ">", unknown: str
     """The distinct stage journeys of deals and how many deals took each.
 
     A journey is the first move's from-stage followed by every move's to-stage, ordered
-    by time, then to-stage and from-stage (nulls first).
+    by time, then to-stage and from-stage (nulls first). A deal with very many moves is
+    cut into chunks (see `with_neighbors`): each chunk's piece of the path is built
+    separately and the pieces are joined in chunk order.
     """
+    order = ["deal_id", "transitioned_at", "to_stage", "from_stage"]
+    keyed = transitions.where(F.col("deal_id").isNotNull()).select(*order)
+    bounds = chunk_bounds(keyed, order)
     steps = F.struct(
         F.col("transitioned_at").alias("t"),
         F.col("to_stage").alias("to"),
         F.col("from_stage").alias("fr"),
     )
-    per_deal = (
-        transitions.where(F.col("deal_id").isNotNull())
-        .groupBy("deal_id")
-        .agg(F.array_sort(F.collect_list(steps)).alias("_steps"))
-    )
+
     def name(c: Column) -> Column:
         return F.coalesce(c, F.lit(unknown))
 
+    pieces = (
+        keyed.withColumn("_chunk", chunk_of(keyed, order, bounds))
+        .groupBy("deal_id", "_chunk")
+        .agg(F.array_sort(F.collect_list(steps)).alias("_steps"))
+        .select(
+            "deal_id",
+            F.struct(
+                F.col("_chunk").alias("chunk"),
+                name(F.col("_steps")[0]["fr"]).alias("first_from"),
+                F.array_join(F.transform("_steps", lambda st: name(st["to"])), separator).alias("part"),
+            ).alias("_piece"),
+        )
+    )
+    per_deal = pieces.groupBy("deal_id").agg(F.array_sort(F.collect_list("_piece")).alias("_pieces"))
     path = F.concat_ws(
         separator,
-        name(F.col("_steps")[0]["fr"]),
-        F.array_join(F.transform("_steps", lambda s: name(s["to"])), separator),
+        F.col("_pieces")[0]["first_from"],
+        F.array_join(F.transform("_pieces", lambda pc: pc["part"]), separator),
     )
     return per_deal.groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("deals"))
 

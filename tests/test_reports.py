@@ -187,3 +187,14 @@ def test_scans_prune_columns(spark, root):
     plan = _plan(jobs.build_revenue_forecast(spark, root))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line or "ReadSchema" in line)
     assert "deal_stage" in scan and "deal_name" not in scan and "deal_surrogate_key" not in scan
+
+
+def test_empirical_forecast_uses_learned_probabilities(spark, root):
+    probs = dict(jobs.stage_win_probabilities(spark, root).collect())
+    fixed = {r.deal_stage: r for r in jobs.build_revenue_forecast(spark, root).collect()}
+    for r in jobs.empirical_revenue_forecast(spark, root).collect():
+        p = probs.get(r.deal_stage, 0.0)
+        assert math.isclose(r.win_probability, p, rel_tol=1e-9, abs_tol=1e-12)
+        assert r.deal_count == fixed[r.deal_stage].deal_count
+        assert r.total_value == fixed[r.deal_stage].total_value
+        assert math.isclose(r.weighted_value, float(r.total_value) * p, rel_tol=1e-6, abs_tol=1e-9)

@@ -76,3 +76,23 @@ def test_history_with_split_probe_deal_matches_reference_sql(spark):
             assert_same_rows(spark_rows(job(spark, root)), duck_rows(con, sql))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_paths_of_a_split_deal(spark):
+    from dealflow.operators.activity import stage_path_counts
+
+    # made-up moves: one deal with many moves, so it is split over chunks
+    stages = ["Enquiry", "Quoted", None, "Won"]
+    rows = [("big", stages[i % 4], stages[(i + 1) % 4], i, 1) for i in range(600)]
+    rows += [(f"d{i}", "Enquiry", "Quoted", 1, 1) for i in range(40)]
+    moves = spark.createDataFrame(rows, "deal_id string, from_stage string, to_stage string, t long, h long") \
+        .withColumn("transitioned_at", F.timestamp_seconds("t"))
+    assert len(chunk_bounds(moves, ["deal_id", "transitioned_at", "to_stage", "from_stage"], 8)) >= 3
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        got = dict(stage_path_counts(moves).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    big = ">".join(["Enquiry"] + [(stages[(i + 1) % 4] or "?") for i in range(600)])
+    assert got == {big: 1, "Enquiry>Quoted": 40}
