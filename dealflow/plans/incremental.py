@@ -1,11 +1,11 @@
 """Incremental maintenance of stored tables instead of full rebuilds.
 
-Tables are Parquet folders partitioned by a hash bucket of their merge key (event id
-for the clean log, deal id for the history) or by day (the snapshot). A new batch
-rewrites only the partitions it touches, with dynamic partition overwrite; the merged
+Tables are Parquet folders partitioned so that a batch touches few partitions: the
+clean log by arrival day, the history by a hash bucket of the deal id, the snapshot by
+day. A batch rewrites only the partitions it touches, with dynamic partition overwrite;
 rows are first checkpointed to the session's checkpoint folder, because a job must not
-overwrite files it is still reading. Replaying a batch rewrites the same partitions
-with the same rows, so it changes nothing.
+overwrite files it is still reading. Replaying a batch writes the same rows again or
+nothing, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -50,35 +50,61 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 # --- clean log -------------------------------------------------------------------------
 
+ARRIVAL_DATE = "_arrival_date"
+
+
 def _event_key() -> Column:
-    no_id = F.col("event_id").isNull()
-    return F.struct(
-        F.col("event_id"),
-        F.when(no_id, F.col("_kafka_partition")).alias("p"),
-        F.when(no_id, F.col("_kafka_offset")).alias("o"),
-    )
+    # The event id, or for rows without one their own partition and offset.
+    return F.when(
+        F.col("event_id").isNotNull(), F.concat(F.lit("e:"), F.col("event_id"))
+    ).otherwise(F.concat_ws(":", F.lit("n"), F.col("_kafka_partition"), F.col("_kafka_offset")))
+
 
+def _arrival() -> Column:
+    return F.struct("_kafka_timestamp", "_kafka_partition", "_kafka_offset")
 
-def merge_clean(raw_batch: DataFrame, clean_path: str, buckets: int = 64) -> DataFrame:
+
+def merge_clean(raw_batch: DataFrame, clean_path: str) -> DataFrame:
     """Upsert a batch of raw messages into the clean log stored at `clean_path`.
 
-    A stored row is replaced only by an earlier delivery of the same event; rows
-    without an event id are added once each. Untouched buckets are not rewritten.
+    The log is partitioned by the UTC date of each kept delivery's broker time. A new
+    event lands in its day's partition; a stored row is replaced only by an earlier
+    delivery of the same event, which rewrites the stored row's partition too. A
+    redelivery that loses to the stored row, or a replayed batch, writes nothing. Only
+    the key and arrival columns of the stored log are read to find collisions.
     """
+    from dealflow.functions.time import utc_date
+
     spark = raw_batch.sparkSession
-    new = flatten_events(raw_batch).withColumn(BUCKET, _bucket(_event_key(), buckets))
+    new = dedupe_events(flatten_events(raw_batch)).withColumn("_k", _event_key())
+    new = new.withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
     stored = _read_or_none(spark, clean_path)
     if stored is None:
-        candidates = new
-    else:
-        touched = new.select(BUCKET).distinct()
-        # A dropped flag column is rebuilt from the stored columns on merge.
-        old = stored.join(F.broadcast(touched), BUCKET, "left_semi").withColumn(
-            "_blank", F.array_contains("_quality_flags", "malformed_json")
-        )
-        candidates = old.select(*new.columns).unionByName(new)
-    merged = flag_quality(dedupe_events(candidates)).withColumn(BUCKET, _bucket(_event_key(), buckets))
-    _replace_partitions(merged, clean_path, BUCKET)
+        first = flag_quality(new).withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
+        first.write.mode("overwrite").partitionBy(ARRIVAL_DATE).parquet(clean_path)
+        return read_clean(spark, clean_path)
+    known = stored.select(
+        _event_key().alias("_k"), _arrival().alias("_old_arrival"), F.col(ARRIVAL_DATE).alias("_old_date")
+    )
+    matched = new.join(known, "_k", "left")
+    winners = matched.where(F.col("_old_arrival").isNull() | (_arrival() < F.col("_old_arrival")))
+    # Stored rows beaten by an earlier delivery, and every partition the batch writes to.
+    beaten = winners.where(F.col("_old_arrival").isNotNull()).select("_k", F.col("_old_date").alias(ARRIVAL_DATE))
+    stable = winners.drop("_old_arrival", "_old_date").checkpoint(eager=True)
+    beaten = beaten.checkpoint(eager=True)
+    days = stable.select(ARRIVAL_DATE).union(beaten.select(ARRIVAL_DATE)).distinct()
+    if days.isEmpty():
+        return read_clean(spark, clean_path)
+    kept = (
+        stored.join(F.broadcast(days), ARRIVAL_DATE, "left_semi")
+        .withColumn("_k", _event_key())
+        .join(beaten.select("_k"), "_k", "left_anti")
+        .withColumn("_blank", F.array_contains("_quality_flags", "malformed_json"))
+    )
+    cols = [c for c in CLEAN_COLUMNS if c != "_quality_flags"] + ["_blank"]
+    rows = flag_quality(kept.select(*cols).unionByName(stable.select(*cols)))
+    rows = rows.withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
+    _replace_partitions(rows, clean_path, ARRIVAL_DATE)
     return read_clean(spark, clean_path)
 
 

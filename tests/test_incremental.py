@@ -30,15 +30,26 @@ def test_clean_merge_equals_rebuild_and_replay_is_noop(spark, root):
     raw = raw_from_messages(spark.read.parquet(os.path.join(root, "deal_messages.parquet")))
     path = os.path.join(tempfile.mkdtemp(), "clean")
     cut = F.lit(jobs.MERGE_CUTOFF).cast("timestamp")
-    incremental.merge_clean(raw.where(F.col("_kafka_timestamp") < cut), path, buckets=8)
-    merged = spark_rows(incremental.merge_clean(raw.where(F.col("_kafka_timestamp") >= cut), path, buckets=8)
+    incremental.merge_clean(raw.where(F.col("_kafka_timestamp") < cut), path)
+    merged = spark_rows(incremental.merge_clean(raw.where(F.col("_kafka_timestamp") >= cut), path)
                         .select(WITHOUT_LOAD_TIME))
     want = spark_rows(rebuild_clean(raw).select(WITHOUT_LOAD_TIME))
     assert_same_rows(merged, want)
-    replayed = incremental.merge_clean(raw.where(F.col("_kafka_timestamp") >= cut), path, buckets=8)
+    replayed = incremental.merge_clean(raw.where(F.col("_kafka_timestamp") >= cut), path)
     assert_same_rows(spark_rows(replayed.select(WITHOUT_LOAD_TIME)), want)
 
 
+def test_clean_merge_earlier_delivery_replaces_stored_row(spark, root):
+    raw = raw_from_messages(spark.read.parquet(os.path.join(root, "deal_messages.parquet")))
+    path = os.path.join(tempfile.mkdtemp(), "clean")
+    cut = F.lit(jobs.MERGE_CUTOFF).cast("timestamp")
+    # the later half arrives first, so its redeliveries are stored before the originals
+    incremental.merge_clean(raw.where(F.col("_kafka_timestamp") >= cut), path)
+    merged = incremental.merge_clean(raw.where(F.col("_kafka_timestamp") < cut), path)
+    want = spark_rows(rebuild_clean(raw).select(WITHOUT_LOAD_TIME))
+    assert_same_rows(spark_rows(merged.select(WITHOUT_LOAD_TIME)), want)
+
+
 def test_history_merge_equals_rebuild(spark, root):
     got = jobs.incremental_history_merge(spark, root)
     want = deal_history(stage_events(spark.read.parquet(os.path.join(root, "deal_log.parquet"))))
