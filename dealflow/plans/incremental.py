@@ -86,12 +86,15 @@ def merge_clean(raw_batch: DataFrame, clean_path: str) -> DataFrame:
     known = stored.select(
         _event_key().alias("_k"), _arrival().alias("_old_arrival"), F.col(ARRIVAL_DATE).alias("_old_date")
     )
-    matched = new.join(known, "_k", "left")
-    winners = matched.where(F.col("_old_arrival").isNull() | (_arrival() < F.col("_old_arrival")))
-    # Stored rows beaten by an earlier delivery, and every partition the batch writes to.
+    # The batch's winners, materialized once: new events, and earlier deliveries of
+    # stored ones (whose stored rows they beat).
+    winners = (
+        new.join(known, "_k", "left")
+        .where(F.col("_old_arrival").isNull() | (_arrival() < F.col("_old_arrival")))
+        .checkpoint(eager=True)
+    )
     beaten = winners.where(F.col("_old_arrival").isNotNull()).select("_k", F.col("_old_date").alias(ARRIVAL_DATE))
-    stable = winners.drop("_old_arrival", "_old_date").checkpoint(eager=True)
-    beaten = beaten.checkpoint(eager=True)
+    stable = winners.drop("_old_arrival", "_old_date")
     days = stable.select(ARRIVAL_DATE).union(beaten.select(ARRIVAL_DATE)).distinct()
     if days.isEmpty():
         return read_clean(spark, clean_path)
