@@ -99,20 +99,33 @@ def refresh_marts(raw: DataFrame, out_dir: str, as_of: dt.date | str,
 
 
 class RunLock:
-    """An exclusive marker file on the cluster file system: one run at a time."""
+    """An exclusive marker file on the cluster file system: one run at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A marker older than `stale_after` seconds is taken to be left by a run that was
+    stopped, and is taken over, so a stopped run can be restarted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stale_after: int = 2 * 3600) -> None:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(conf)
+        self._stale_after_ms = stale_after * 1000
+        self._clock = jvm.java.lang.System
         self._held = False
 
-    def __enter__(self) -> RunLock:
+    def _create(self) -> bool:
         try:
             self._fs.create(self._path, False).close()
-        except Exception as e:
-            raise RuntimeError(f"another run holds {self._path}") from e
+            return True
+        except Exception:
+            return False
+
+    def __enter__(self) -> RunLock:
+        if not self._create():
+            age = self._clock.currentTimeMillis() - self._fs.getFileStatus(self._path).getModificationTime()
+            if age < self._stale_after_ms or not (self._fs.delete(self._path, False) and self._create()):
+                raise RuntimeError(f"another run holds {self._path}")
         self._held = True
         return self
 

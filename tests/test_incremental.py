@@ -91,3 +91,20 @@ def test_gate_lists_every_cause(spark, root):
     with pytest.raises(checks.CheckFailed) as e:
         checks.assert_clean_gate(checks.clean_gate(raw, doubled))
     assert "larger_than_raw" in str(e.value) and "repeated_event_id" in str(e.value)
+
+
+def test_hourly_rerun_gives_same_report_and_lock_blocks_overlap(spark, root):
+    from dealflow.sources.stream import read_event_stream
+
+    run = tempfile.mkdtemp()
+    def once():
+        stream = read_event_stream(spark, "parquet", root, {"pathGlobFilter": "deal_messages.parquet"})
+        out = refresh.hourly_deal_refresh(stream, f"{run}/raw", f"{run}/cp", f"{run}/tables", dt.date(2026, 10, 15))
+        return sorted((r.kind, r.name, r["count"]) for r in out.collect())
+
+    first = once()
+    assert ("table", "raw_log", spark.read.parquet(os.path.join(root, "deal_messages.parquet")).count()) in first
+    assert once() == first
+    with refresh.RunLock(spark, f"{run}/tables/_run.lock"):
+        with pytest.raises(RuntimeError, match="another run"):
+            once()
