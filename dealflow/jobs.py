@@ -19,6 +19,7 @@ from dealflow.operators import activity, checks, markov, marts, messages, sampli
 from dealflow.operators.clean import (
     accepted_events,
     flag_counts,
+    preview,
     quarantined_events,
     raw_from_messages,
     rebuild_clean,
@@ -317,7 +318,7 @@ def incremental_clean_merge(spark: SparkSession, root: str, cutoff: dt.datetime
 
 def preview_raw_log(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """A few raw log rows for inspection, in no set order."""
-    return raw_from_messages(_messages(spark, root)).limit(n)
+    return preview(raw_from_messages(_messages(spark, root)), n)
 
 
 def redelivery_report(spark: SparkSession, root: str) -> DataFrame:

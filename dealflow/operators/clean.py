@@ -33,6 +33,17 @@ def decode_envelope(messages: DataFrame, now: Column | None = None) -> DataFrame
     )
 
 
+def parse_payload(raw: DataFrame) -> DataFrame:
+    """Add `parsed`: the payload parsed against the fixed event schema, one VARIANT per
+    field. Unparseable or non-object text gives null fields; the row stays."""
+    return raw.select("*", parse_variants(F.col("raw_payload")).alias("parsed"))
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """A few rows for inspection, in no set order."""
+    return df.limit(n)
+
+
 def flatten_events(raw: DataFrame, now: Column | None = None) -> DataFrame:
     """Parse each raw payload into typed, flat event columns.
 
