@@ -6,7 +6,7 @@ the same code serves any process with ordered stages and an exit stage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import types as T
