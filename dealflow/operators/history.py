@@ -20,7 +20,7 @@ from dealflow.model import (
     TRANSITION_COLUMNS,
     StageModel,
 )
-from dealflow.operators.sequence import chunk_bounds, with_neighbors
+from dealflow.operators.sequence import chunk_bounds, split_keys, with_neighbors
 
 # Attributes whose change starts a new version, in staged column names.
 TRACKED: tuple[str, ...] = ("new_stage", "deal_value", "deal_name", "deal_owner", "deal_vertical")
@@ -33,11 +33,11 @@ def _differs(a: Column, b: Column) -> Column:
 
 def detect_changes(staged: DataFrame, tracked: Sequence[str] = TRACKED,
                    key: str = "deal_id", order: Sequence[str] = EVENT_ORDER,
-                   bounds: Sequence[Row] | None = None) -> DataFrame:
+                   bounds: Sequence[Row] | None = None, keep_chunks: bool = False) -> DataFrame:
     """Mark `_new_version` on events that start a version: no previous event, a null
     previous stage, or a change of any tracked attribute from the previous event."""
     stage = tracked[0]
-    seq = with_neighbors(staged, key, order, prev=list(tracked), bounds=bounds)
+    seq = with_neighbors(staged, key, order, prev=list(tracked), bounds=bounds, keep_chunks=keep_chunks)
     starts = F.col(f"prev_{stage}").isNull()
     for c in tracked:
         starts = starts | _differs(F.col(c), F.col(f"prev_{c}"))
@@ -59,11 +59,17 @@ def deal_history(staged: DataFrame, tracked: Sequence[str] = TRACKED,
     are kept.
     """
     # Versions are a subset of the events in the same order, so one set of chunk
-    # boundaries serves both passes.
+    # boundaries serves both passes, and the second pass reuses the first one's
+    # (key, chunk) partitioning: the events are shuffled once.
     bounds = chunk_bounds(staged, [key, *order])
-    versions = detect_changes(staged, tracked, key, order, bounds).where("_new_version")
+    versions = detect_changes(staged, tracked, key, order, bounds, keep_chunks=True).where("_new_version")
+    # The second pass's chunk-edge summary only concerns the split keys; their versions
+    # are computed apart from their own events (filtered at the scan), so the summary
+    # does not recompute the first pass over every event.
+    split = staged.where(split_keys(key, bounds, staged.schema[key].dataType))
+    split_versions = detect_changes(split, tracked, key, order, bounds, keep_chunks=True).where("_new_version")
     seq = with_neighbors(versions, key, order, following=["event_timestamp"], position="_version",
-                         bounds=bounds)
+                         bounds=bounds, summary_source=split_versions)
     return seq.select(
         surrogate_key(F.col(key), F.col("event_timestamp"), F.col("_version")).alias(
             "deal_surrogate_key"

@@ -85,7 +85,7 @@ def _literal(value: object, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _spanning_keys(key: str, bounds: Sequence[Row], dtype: T.DataType) -> Column:
+def split_keys(key: str, bounds: Sequence[Row], dtype: T.DataType) -> Column:
     """True on rows whose key has boundaries: the only keys split over chunks."""
     values = sorted({b[0] for b in bounds if b[0] is not None})
     cond = F.col(key).isin(*[_literal(v, dtype) for v in values]) if values else F.lit(False)
@@ -94,6 +94,15 @@ def _spanning_keys(key: str, bounds: Sequence[Row], dtype: T.DataType) -> Column
     return cond
 
 
+def _spanning_groups(bounds: Sequence[Row]) -> Column:
+    """`split_keys` on the (null flag, key text) group columns."""
+    values = sorted({str(b[0]) for b in bounds if b[0] is not None})
+    cond = (~F.col(_KN) & F.col(_KV).isin(*values)) if values else F.lit(False)
+    if any(b[0] is None for b in bounds):
+        cond = cond | F.col(_KN)
+    return cond
+
+
 def chunk_of(df: DataFrame, cols: Sequence[str], bounds: Sequence[Row]) -> Column:
     """The chunk of each row: for a split key, the number of boundaries at or below its
     sort tuple (a binary search over literals); 0 for every other key."""
@@ -112,7 +121,7 @@ def chunk_of(df: DataFrame, cols: Sequence[str], bounds: Sequence[Row]) -> Colum
         mid = (lo + hi + 1) // 2
         return F.when(row < lits[mid - 1], search(lo, mid - 1)).otherwise(search(mid, hi))
 
-    return F.when(_spanning_keys(cols[0], bounds, types[cols[0]]), search(0, len(bounds))).otherwise(F.lit(0))
+    return F.when(split_keys(cols[0], bounds, types[cols[0]]), search(0, len(bounds))).otherwise(F.lit(0))
 
 
 def with_neighbors(
@@ -125,6 +134,8 @@ def with_neighbors(
     prior_max: Sequence[str] = (),
     chunks: int | None = None,
     bounds: Sequence[Row] | None = None,
+    keep_chunks: bool = False,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add neighbour columns within each key, in `order` (ascending, nulls first).
 
@@ -136,17 +147,25 @@ def with_neighbors(
     A null key forms one group. Rows that tie on the whole order are ordered arbitrarily,
     so callers pass an order that is unique within a key. `bounds` may be reused from
     `chunk_bounds` of a superset of the rows with the same key and order.
+
+    With `keep_chunks`, the output keeps its chunk columns; passing such output (or a
+    filter of it) back in with the same `bounds` reuses them. `summary_source` may give
+    the same rows as `df` for the split keys only (computed apart, from a filtered
+    input), so that the chunk-edge summary does not recompute all of `df`.
     """
     sort_cols = [key, *order]
     if bounds is None:
         bounds = chunk_bounds(df, sort_cols, chunks)
-    base_cols = df.columns
-    chunked = (
-        df.withColumn(_CHUNK, chunk_of(df, sort_cols, bounds))
-        .withColumn(_KN, F.col(key).isNull())
-        .withColumn(_KV, F.coalesce(F.col(key).cast("string"), F.lit("")))
-    )
     group = [_KN, _KV, _CHUNK]
+    base_cols = [c for c in df.columns if c not in group]
+    if all(c in df.columns for c in group):
+        chunked = df
+    else:
+        chunked = (
+            df.withColumn(_CHUNK, chunk_of(df, sort_cols, bounds))
+            .withColumn(_KN, F.col(key).isNull())
+            .withColumn(_KV, F.coalesce(F.col(key).cast("string"), F.lit("")))
+        )
     w = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local_cols: list[Column] = [
         F.row_number().over(w).alias(_POS),
@@ -162,7 +181,9 @@ def with_neighbors(
     # keys need values carried across chunks. Their summary has one row per (key,
     # chunk) and at most 2 * (len(bounds) + 1) rows in all, so it is broadcast; every
     # other key lies inside one chunk and needs no carry.
-    spanning = _spanning_keys(key, bounds, {f.name: f.dataType for f in df.schema.fields}[key])
+    # Written on the window's partition columns, so that Catalyst can push it through
+    # an earlier pass's window and join when this pass reads that pass's output.
+    spanning = _spanning_groups(bounds)
     ordering = _sort_tuple(order)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_seq_n")]
     if prev:
@@ -170,7 +191,8 @@ def with_neighbors(
     if following:
         aggs.append(F.min_by(F.struct(*following), ordering).alias("_seq_first"))
     aggs += [F.max(c).alias(f"_seq_cmax_{c}") for c in prior_max]
-    summary = chunked.where(spanning).groupBy(*group).agg(*aggs)
+    source = chunked if summary_source is None else summary_source
+    summary = source.where(spanning).groupBy(*group).agg(*aggs)
 
     ws = Window.partitionBy(_KN, _KV).orderBy(_CHUNK)
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -205,6 +227,8 @@ def with_neighbors(
         out.append(
             F.greatest(F.col(f"_seq_pmax_{c}"), F.col(f"_seq_cpmax_{c}")).alias(f"prior_max_{c}")
         )
+    if keep_chunks:
+        out += [F.col(c) for c in group]
     return joined.select(*out)
 
 
