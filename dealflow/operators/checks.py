@@ -384,3 +384,43 @@ SELECT DISTINCT 'revenue_forecast', deal_stage FROM deal_versions
 WHERE is_current AND deal_stage IS NOT NULL AND deal_stage <> 'Lost'
   AND deal_stage NOT IN ('Enquiry', 'Quoted', 'Won', 'Invoiced')
 """
+
+
+def _mart_sql():
+    from dealflow.operators import marts
+
+    return marts
+
+
+CHECK_FUNNEL_MONOTONE_SQL = f"""
+SELECT stage, deal_entered, next_stage_entered FROM ({_mart_sql().CONVERSION_FUNNEL_SQL})
+WHERE next_stage_entered > deal_entered
+"""
+
+CHECK_VALUE_BUCKETS_SQL = f"""
+SELECT deal_owner, total_value, CAST(won_value + lost_value + open_value AS DECIMAL(22,2)) AS parts_value
+FROM ({_mart_sql().REP_PERFORMANCE_SQL}) WHERE won_value + lost_value + open_value <> total_value
+"""
+
+
+def _key_tests_sql(prefix: str, sql: str, column: str, accepted: bool) -> str:
+    rows = [
+        f"SELECT '{prefix}:not_null:{column}' AS test, count(*) FILTER (WHERE {column} IS NULL) AS failures FROM m",
+        f"SELECT '{prefix}:unique:{column}', (SELECT count(*) FROM (SELECT {column} FROM m WHERE {column} IS NOT NULL "
+        f"GROUP BY 1 HAVING count(*) > 1))",
+    ]
+    if accepted:
+        rows.append(
+            f"SELECT '{prefix}:accepted_values:{column}', count(*) FILTER (WHERE {column} IS NOT NULL AND {column} "
+            f"NOT IN ('Enquiry', 'Quoted', 'Won', 'Invoiced')) FROM m"
+        )
+    body = " UNION ALL ".join(rows)
+    return f"SELECT test, CAST(failures AS BIGINT) AS failures FROM (WITH m AS ({sql}) {body})"
+
+
+MART_COLUMN_TESTS_SQL = " UNION ALL ".join([
+    _key_tests_sql("funnel", _mart_sql().CONVERSION_FUNNEL_SQL, "stage", True),
+    _key_tests_sql("velocity", _mart_sql().STAGE_VELOCITY_SQL, "stage", True),
+    _key_tests_sql("reps", _mart_sql().REP_PERFORMANCE_SQL, "deal_owner", False),
+    _key_tests_sql("forecast", _mart_sql().REVENUE_FORECAST_SQL, "deal_stage", False),
+])

@@ -29,6 +29,9 @@ CASES = {
     "history_column_tests": (jobs.history_column_tests, checks.HISTORY_COLUMN_TESTS_SQL),
     "transition_column_tests": (jobs.transition_column_tests, checks.TRANSITION_COLUMN_TESTS_SQL),
     "check_one_current": (jobs.check_one_current, checks.CHECK_ONE_CURRENT_SQL),
+    "check_funnel_monotone": (jobs.check_funnel_monotone, checks.CHECK_FUNNEL_MONOTONE_SQL),
+    "check_value_buckets": (jobs.check_value_buckets, checks.CHECK_VALUE_BUCKETS_SQL),
+    "mart_column_tests": (jobs.mart_column_tests, checks.MART_COLUMN_TESTS_SQL),
     "lost_without_transition": (jobs.lost_without_transition, checks.LOST_WITHOUT_TRANSITION_SQL),
     "current_flag_check": (jobs.current_flag_check, checks.CURRENT_FLAG_CHECK_SQL),
     "history_tiling_check": (jobs.history_tiling_check, checks.HISTORY_TILING_CHECK_SQL),

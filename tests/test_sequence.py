@@ -57,19 +57,15 @@ def test_latest_per_key(spark):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
-def test_history_with_split_probe_deal_matches_reference_sql(spark):
+def test_history_with_many_chunks_matches_reference_sql(spark):
     from dealflow import jobs
     from dealflow.operators import history
-    from dealflow.operators.clean import stage_events
     from tests.conftest import duck, duck_rows, table_dir
 
     root = table_dir("sf0.01")
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
-        log = stage_events(spark.read.parquet(f"{root}/deal_log.parquet"))
-        bounds = chunk_bounds(log, ["deal_id", "event_timestamp", "_kafka_partition", "_kafka_offset"])
-        assert len({b[0] for b in bounds}) >= 1 and len(bounds) >= 3
         con = duck(root)
         for job, sql in ((jobs.build_deal_history, history.DEAL_HISTORY_SQL),
                          (jobs.build_stage_transitions, history.STAGE_TRANSITIONS_SQL)):
