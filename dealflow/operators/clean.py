@@ -234,3 +234,13 @@ SELECT flag, CAST(count(*) AS BIGINT) AS rows FROM (SELECT unnest(_quality_flags
 UNION ALL
 SELECT 'none', CAST(count(*) AS BIGINT) FROM c WHERE len(_quality_flags) = 0 HAVING count(*) > 0
 """
+
+CLEAN_GATE_SQL = f"""
+WITH c AS ({CLEAN_LOG_SQL}),
+n AS (SELECT (SELECT count(*) FROM c) AS clean_rows, (SELECT count(*) FROM deal_messages) AS raw_rows,
+        (SELECT count(*) FROM (SELECT event_id FROM c WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+          AS repeated)
+SELECT 'empty' AS "check", clean_rows = 0 AS failed, CAST(clean_rows AS BIGINT) AS offenders FROM n
+UNION ALL SELECT 'larger_than_raw', clean_rows > raw_rows, CAST(greatest(clean_rows - raw_rows, 0) AS BIGINT) FROM n
+UNION ALL SELECT 'repeated_event_id', repeated > 0, CAST(repeated AS BIGINT) FROM n
+"""

@@ -83,3 +83,14 @@ def read_message_volume(spark: SparkSession, table_path: str) -> DataFrame:
         "messages bigint, payload_bytes bigint, _batch long"
     )
     return hourly_volume(read_latest(spark, table_path, schema))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# The final counts of `stream_stage_counts` over `deal_log`, used by the tests.
+
+STAGE_COUNTS_SQL = """
+WITH r AS (SELECT deal_id, new_stage, row_number() OVER (PARTITION BY deal_id
+             ORDER BY event_timestamp DESC NULLS LAST, _kafka_partition DESC, _kafka_offset DESC) AS rn
+           FROM deal_log WHERE deal_id IS NOT NULL)
+SELECT new_stage AS stage, CAST(count(*) AS BIGINT) AS deals FROM r WHERE rn = 1 GROUP BY new_stage
+"""

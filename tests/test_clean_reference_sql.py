@@ -6,13 +6,18 @@ import pytest
 
 from dealflow import jobs
 from dealflow.model import CLEAN_COLUMNS
-from dealflow.operators import activity, clean, messages
+from dealflow.operators import activity, clean, history, messages, snapshot
+from dealflow.streaming import monitors
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_dir
 
 WITHOUT_LOAD_TIME = [c for c in CLEAN_COLUMNS if c != "_ingested_at"]
 
 CASES = {
     "layer_counts": (jobs.layer_counts, clean.LAYER_COUNTS_SQL),
+    "clean_gate": (jobs.clean_gate, clean.CLEAN_GATE_SQL),
+    "stream_stage_counts": (jobs.stream_stage_counts, monitors.STAGE_COUNTS_SQL),
+    "incremental_daily_snapshot": (jobs.incremental_daily_snapshot, snapshot.DAILY_SNAPSHOT_SQL),
+    "incremental_history_merge": (jobs.incremental_history_merge, history.DEAL_HISTORY_SQL),
     "quality_flag_summary": (jobs.quality_flag_summary, clean.QUALITY_FLAG_SUMMARY_SQL),
     "key_payload_mismatch": (jobs.key_payload_mismatch, messages.KEY_PAYLOAD_MISMATCH_SQL),
     "redelivery_report": (jobs.redelivery_report, messages.REDELIVERY_REPORT_SQL),
