@@ -39,7 +39,7 @@ from dealflow.sources.stream import read_event_stream
 from dealflow.sources.tables import export_marts, publish_view, read_table
 from dealflow.streaming import clean_stream, monitors
 from dealflow.streaming.ingest import ingest_available, read_raw
-from dealflow.workspace import new_run_dir
+from dealflow.workspace import new_run_dir, shared_dir
 
 # Default parameters of the reports.
 AS_OF_DATE = dt.date(2026, 10, 15)
@@ -73,6 +73,13 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return rebuild_clean(raw_from_messages(_messages(spark, root)))
 
 
+def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean log written once to the checkpoint folder, for jobs that read it more
+    than once (recomputing it would parse and shuffle every message again)."""
+    shared_dir(spark)
+    return _clean(spark, root).checkpoint(eager=True)
+
+
 def _message_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_event_stream(spark, "parquet", root, {"pathGlobFilter": "deal_messages.parquet"})
 
@@ -289,8 +296,7 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_gate(spark: SparkSession, root: str) -> DataFrame:
     """The three gate checks of the clean log against the raw log."""
-    raw = raw_from_messages(_messages(spark, root))
-    return checks.clean_gate(raw, rebuild_clean(raw))
+    return checks.clean_gate(raw_from_messages(_messages(spark, root)), _stored_clean(spark, root))
 
 
 def quality_flag_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +349,7 @@ def hot_deal_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Events delivered after a newer event of the same deal had arrived."""
-    return activity.late_events(_clean(spark, root))
+    return activity.late_events(_stored_clean(spark, root))
 
 
 # --- streams ---------------------------------------------------------------------------
