@@ -53,7 +53,9 @@ def test_ingest_drains_and_resumes(spark, messages):
     assert_same_rows(spark_rows(log.drop("_ingested_at")), spark_rows(want))
 
 
-def test_clean_stream_equals_rebuild_across_restart(spark, messages):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_stream_equals_rebuild_across_restart(spark, folder):
+    messages = spark.read.parquet(os.path.join(table_dir(folder), "deal_messages.parquet"))
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     early = _split(messages, src)
     table, cp = os.path.join(out, "clean"), os.path.join(out, "cp")
