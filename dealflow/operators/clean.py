@@ -19,9 +19,17 @@ def _now(now: Column | None) -> Column:
     return now if now is not None else F.current_timestamp()
 
 
-def decode_envelope(messages: DataFrame, now: Column | None = None) -> DataFrame:
+ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def decode_envelope(messages: DataFrame, now: Column | None = None, keep_extra: bool = False) -> DataFrame:
     """Topic messages to raw log rows: key and value as UTF-8 text, the envelope kept,
-    and the load time stamped. Works the same on a batch or a streaming DataFrame."""
+    and the load time stamped. Works the same on a batch or a streaming DataFrame.
+
+    With `keep_extra`, envelope columns beyond the six known ones (such as headers a
+    topic starts to send) are kept as `_kafka_<name>`, so the raw log grows with them.
+    """
+    extra = [c for c in messages.columns if c not in ENVELOPE_COLUMNS] if keep_extra else []
     return messages.select(
         F.col("key").cast("string").alias("deal_id"),
         F.col("value").cast("string").alias("raw_payload"),
@@ -30,6 +38,7 @@ def decode_envelope(messages: DataFrame, now: Column | None = None) -> DataFrame
         F.col("offset").alias("_kafka_offset"),
         F.col("timestamp").alias("_kafka_timestamp"),
         _now(now).alias("_ingested_at"),
+        *[F.col(c).alias(f"_kafka_{c}") for c in extra],
     )
 
 

@@ -14,9 +14,10 @@ def ingest_available(stream: DataFrame, table_path: str, checkpoint: str) -> int
     """Append everything that arrived since the last checkpoint to the raw log, then
     stop. Returns the number of rows the raw log holds afterwards.
 
-    One writer per checkpoint; a rerun with no new messages appends nothing.
+    One writer per checkpoint; a rerun with no new messages appends nothing. Envelope
+    columns the source adds later are appended too; `read_raw` merges the schemas.
     """
-    raw = decode_envelope(stream).select(*RAW_COLUMNS)
+    raw = decode_envelope(stream, keep_extra=True)
     query = append_raw(raw, table_path, checkpoint, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:

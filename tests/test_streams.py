@@ -89,3 +89,19 @@ def test_stage_counts_stream_equals_batch(spark):
         F.max_by("new_stage", F.struct("event_timestamp", "_kafka_partition", "_kafka_offset")).alias("stage"))
     want = last.groupBy("stage").agg(F.count(F.lit(1)).alias("deals"))
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_raw_log_accepts_added_envelope_columns(spark, messages):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    raw, cp = os.path.join(out, "raw"), os.path.join(out, "cp")
+    messages.limit(10).coalesce(1).write.parquet(os.path.join(src, "a"))
+    ingest_available(_stream(spark, src), raw, cp)
+    # the topic starts sending a header column (made up for the test)
+    with_headers = messages.limit(5).withColumn("headers", F.lit("h=1"))
+    with_headers.coalesce(1).write.parquet(os.path.join(src, "b"))
+    schema = messages.schema.add("headers", "string")
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src))
+    assert ingest_available(stream, raw, cp) == 15
+    log = read_raw(spark, raw)
+    assert "_kafka_headers" in log.columns
+    assert log.where("_kafka_headers = 'h=1'").count() >= 5
