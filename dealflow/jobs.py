@@ -403,10 +403,12 @@ def hourly_deal_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF_D
 # --- checks ----------------------------------------------------------------------------
 
 def history_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The eight declared column tests of the stored history, with failure counts."""
     return checks.history_column_tests(_versions(spark, root))
 
 
 def transition_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The seven declared tests of the stored transition fact, including its link to the history."""
     return checks.transition_column_tests(_moves(spark, root), _versions(spark, root))
 
 
@@ -419,107 +421,133 @@ def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_one_current(spark: SparkSession, root: str) -> DataFrame:
+    """Deals without exactly one current version."""
     return checks.check_one_current(_versions(spark, root))
 
 
 def check_funnel_monotone(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel stages whose next stage holds more deals."""
     return checks.check_funnel_monotone(build_conversion_funnel(spark, root))
 
 
 def check_value_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Owners whose won, lost and open values do not add up to their total."""
     return checks.check_value_buckets(build_rep_performance(spark, root))
 
 
 def lost_without_transition(spark: SparkSession, root: str) -> DataFrame:
+    """Current lost deals with no recorded move into Lost."""
     return checks.lost_without_transition(_versions(spark, root), _moves(spark, root))
 
 
 def current_flag_check(spark: SparkSession, root: str) -> DataFrame:
+    """History rows whose current flag disagrees with an open validity end."""
     return checks.current_flag_check(_versions(spark, root))
 
 
 def history_tiling_check(spark: SparkSession, root: str) -> DataFrame:
+    """Versions that leave a gap or overlap before the deal's next version."""
     return checks.history_tiling_check(_versions(spark, root))
 
 
 def illegal_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded moves the stage model does not allow."""
     return checks.illegal_moves(_moves(spark, root))
 
 
 def unknown_mart_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Stages in the velocity and forecast marts outside the ordered stages."""
     return checks.unknown_mart_stages(_moves(spark, root), _versions(spark, root))
 
 
 # --- activity and dynamics -------------------------------------------------------------
 
 def value_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a deal's value between consecutive events."""
     return activity.value_change_log(_log(spark, root))
 
 
 def owner_handoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Every hand-over of a deal between two owners on consecutive events."""
     return activity.owner_handoffs(_log(spark, root))
 
 
 def duplicate_content_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events repeating another event's content under another id."""
     return activity.duplicate_content_events(_log(spark, root))
 
 
 def deal_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One activity summary row per deal."""
     return activity.deal_activity_summary(_log(spark, root))
 
 
 def open_deal_aging(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Open deals with the hours since they entered their current stage."""
     return activity.open_deal_aging(_log(spark, root), _ts(as_of))
 
 
 def stalled_deals(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, idle_days: int = 14) -> DataFrame:
+    """Open deals without any activity for more than `idle_days`."""
     return activity.stalled_deals(_log(spark, root), _ts(as_of), idle_days)
 
 
 def deal_cycle_time(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from creation to the first win or loss, per closed deal."""
     return activity.deal_cycle_time(_log(spark, root))
 
 
 def monthly_cohort_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Deals by creation month: how many were quoted, won and lost."""
     return activity.monthly_cohort_conversion(_log(spark, root))
 
 
 def stage_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Moves per stage pair with their share of exits from the stage."""
     return activity.stage_transition_matrix(_moves(spark, root))
 
 
 def stage_path_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct stage journeys and how many deals took each."""
     return activity.stage_path_counts(_moves(spark, root))
 
 
 def weekly_stage_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Entries into each stage per week."""
     return activity.weekly_stage_entries(_moves(spark, root))
 
 
 def stage_win_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Empirical chance of eventually winning from each stage."""
     return markov.stage_win_probabilities(_moves(spark, root))
 
 
 def expected_hours_to_close(spark: SparkSession, root: str) -> DataFrame:
+    """Expected hours until an open deal is won or lost."""
     return markov.expected_hours_to_close(_moves(spark, root))
 
 
 def empirical_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast weighted by learned stage win probabilities."""
     return markov.empirical_revenue_forecast(_versions(spark, root), _moves(spark, root))
 
 
 def learned_win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Each open deal's win chance from a model trained on closed deals."""
     return scoring.learned_win_probability(_versions(spark, root), _moves(spark, root))
 
 
 def approx_daily_active_deals(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active deals per day."""
     return sampling.approx_daily_active_deals(_log(spark, root))
 
 
 def approx_stage_hour_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of hours per stage left."""
     return sampling.approx_stage_hour_percentiles(_moves(spark, root))
 
 
 def sampled_event_audit(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A reproducible Bernoulli sample of the event log."""
     return sampling.sample_events(_log(spark, root), fraction, seed)
 
