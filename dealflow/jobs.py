@@ -413,6 +413,7 @@ def transition_column_tests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The key tests of the four marts built from the stored history and transitions."""
     versions, moves = _versions(spark, root), _moves(spark, root)
     return checks.mart_column_tests(
         marts.conversion_funnel(versions, moves), marts.stage_velocity(moves),
