@@ -92,3 +92,18 @@ def test_paths_of_a_split_deal(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     big = ">".join(["Enquiry"] + [(stages[(i + 1) % 4] or "?") for i in range(600)])
     assert got == {big: 1, "Enquiry>Quoted": 40}
+
+
+def test_no_group_much_larger_than_a_chunk(spark):
+    from dealflow.operators.sequence import chunk_of
+
+    # made-up events: one deal holds a third of 30,000 rows
+    rows = [("hot" if i % 3 == 0 else f"d{i % 997}", i, i % 12) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "k string, t long, p int")
+    cols = ["k", "t", "p"]
+    chunks = 32
+    bounds = chunk_bounds(df, cols, chunks)
+    sizes = df.groupBy("k", chunk_of(df, cols, bounds).alias("c")).count().collect()
+    largest = max(r["count"] for r in sizes)
+    assert largest <= 3 * 30_000 / chunks
+    assert sum(1 for r in sizes if r.k == "hot") >= chunks // 4
