@@ -198,3 +198,24 @@ def test_empirical_forecast_uses_learned_probabilities(spark, root):
         assert r.deal_count == fixed[r.deal_stage].deal_count
         assert r.total_value == fixed[r.deal_stage].total_value
         assert math.isclose(r.weighted_value, float(r.total_value) * p, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_quarantine_splits_the_clean_log(spark, root):
+    from dealflow.operators.clean import accepted_events, quarantined_events
+
+    clean = rebuild_clean(raw_from_messages(spark.read.parquet(os.path.join(root, "deal_messages.parquet"))))
+    cols = [c for c in CLEAN_COLUMNS if c != "_ingested_at"]
+    accepted, held = accepted_events(clean).select(cols), quarantined_events(clean).select(cols)
+    assert accepted.where(F.size("_quality_flags") > 0).count() == 0
+    assert held.where(F.size("_quality_flags") == 0).count() == 0
+    union = accepted.unionByName(held)
+    assert union.exceptAll(clean.select(cols)).count() == 0 and clean.select(cols).exceptAll(union).count() == 0
+    assert jobs.quarantine_flagged_events(spark, root).count() == accepted.count()
+
+
+def test_preview_rows_are_distinct_raw_rows(spark, root):
+    rows = jobs.preview_raw_log(spark, root, 7).drop("_ingested_at").collect()
+    raw = raw_from_messages(spark.read.parquet(os.path.join(root, "deal_messages.parquet"))).drop("_ingested_at")
+    assert len(rows) == 7 and len({(r._kafka_partition, r._kafka_offset) for r in rows}) == 7
+    keys = spark.createDataFrame(rows, raw.schema)
+    assert keys.exceptAll(raw).count() == 0
