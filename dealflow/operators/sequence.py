@@ -4,11 +4,12 @@ A plain `Window.partitionBy(key)` sends every row of a key to one task, so a sin
 key (a monitor that resends one deal, say) becomes one straggler task as big as that
 key. `with_neighbors` cuts the (key, order...) sequence into contiguous chunks instead:
 
-1. `chunk_bounds` draws a bottom-k sample by hash of the sort tuple (each task keeps
-   only its k smallest hashes, so the sample is bounded and does not depend on row
-   order). Keys whose share of the sample exceeds about two chunks get boundaries at
-   every chunk's worth of their sampled rows; a key holding a third of the rows is split
-   into about a third as many pieces as there are chunks. Other keys stay whole.
+1. `chunk_bounds` counts the rows and keeps those whose hash of the sort tuple falls
+   below k / count: a sample of about k rows that is the same on every run and does not
+   depend on row order or partitioning. Keys whose share of the sample exceeds about
+   two chunks get boundaries at every chunk's worth of their sampled rows; a key holding
+   a third of the rows is split into about a third as many pieces as there are chunks.
+   Other keys stay whole.
 2. Each row's chunk is a pure function of the row: 0 unless its key is split (a hash-set
    membership test), else a binary search over that boundary list written as nested
    comparisons with literals. Every branch of the plan and every recomputation after a
@@ -32,6 +33,7 @@ _KN, _KV, _CHUNK, _POS, _TAIL = "_seq_knull", "_seq_key", "_seq_chunk", "_seq_po
 
 # Sampled rows per chunk when choosing boundaries.
 SAMPLE_PER_CHUNK = 16
+HASH_RANGE = 1 << 53
 
 
 def _chunk_count(df: DataFrame, chunks: int | None) -> int:
@@ -48,7 +50,7 @@ def chunk_bounds(df: DataFrame, cols: Sequence[str], chunks: int | None = None)
     """Boundaries that split every key holding more than about two chunks' worth of rows
     (a chunk is 1 / `chunks` of all rows) into pieces of about one chunk each.
 
-    The sample holds at most `chunks * SAMPLE_PER_CHUNK` rows of the sort columns only;
+    The sample holds about `chunks * SAMPLE_PER_CHUNK` rows of the sort columns only;
     keys below the threshold get no boundary and stay whole.
     """
     n = _chunk_count(df, chunks)
@@ -59,12 +61,17 @@ def chunk_bounds(df: DataFrame, cols: Sequence[str], chunks: int | None = None)
         F.unix_micros(c).alias(c) if isinstance(types[c], T.TimestampType) else F.col(c)
         for c in cols
     ]
+    total = df.count()
+    if total == 0:
+        return []
+    # Keep each row when its hash, scaled to [0, 1), falls below k / total: a sample of
+    # about k rows whatever the input's partitioning, and the same rows on every run.
+    unit = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(HASH_RANGE)) / F.lit(float(HASH_RANGE))
+    share = min(1.0, k / total)
     sample = (
-        df.select(*plain, F.xxhash64(*[F.col(c) for c in cols]).alias("_seq_h"))
-        .orderBy("_seq_h")
-        .limit(k)
+        df.where(unit < F.lit(share))
+        .select(*plain)
         .orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-        .drop("_seq_h")
         .collect()
     )
     per_chunk = max(len(sample) // n, 1)
