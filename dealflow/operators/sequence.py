@@ -68,10 +68,12 @@ def chunk_bounds(df: DataFrame, cols: Sequence[str], chunks: int | None = None)
     # about k rows whatever the input's partitioning, and the same rows on every run.
     unit = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(HASH_RANGE)) / F.lit(float(HASH_RANGE))
     share = min(1.0, k / total)
+    # The sample is small, so it is sorted in one task rather than by a global sort.
     sample = (
         df.where(unit < F.lit(share))
         .select(*plain)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+        .repartition(1)
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols])
         .collect()
     )
     per_chunk = max(len(sample) // n, 1)
