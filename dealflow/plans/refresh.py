@@ -148,3 +148,52 @@ def hourly_deal_refresh(stream: DataFrame, raw_path: str, checkpoint: str, out_d
         report = refresh_marts(raw, out_dir, as_of, model)
         raw_row = _count_rows("raw_log", raw, "table")
         return overwrite_table(raw_row.unionByName(report), f"{out_dir.rstrip('/')}/hourly_report")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# The refresh report over `deal_messages`: each layer is stated by the operators' own
+# reference statements, chained by naming each layer after the table the next reads.
+
+def refresh_report_sql() -> str:
+    from dealflow.operators import checks as c
+    from dealflow.operators import clean, history, marts, snapshot
+
+    tables = [
+        ("clean_log", "deal_log"), ("deal_history", "deal_versions"), ("stage_transitions", "stage_moves"),
+        ("daily_snapshot", "daily_snapshot"), ("conversion_funnel", "conversion_funnel"),
+        ("stage_velocity", "stage_velocity"), ("rep_performance", "rep_performance"),
+        ("revenue_forecast", "revenue_forecast"),
+    ]
+    counts = " UNION ALL ".join(
+        f"SELECT 'table' AS kind, '{name}' AS name, CAST(count(*) AS BIGINT) AS count FROM {cte}"
+        for name, cte in tables
+    )
+    invariants = [
+        ("one_current", c.CHECK_ONE_CURRENT_SQL), ("funnel_monotone", c.CHECK_FUNNEL_MONOTONE_SQL),
+        ("value_buckets", c.CHECK_VALUE_BUCKETS_SQL), ("lost_transition", c.LOST_WITHOUT_TRANSITION_SQL),
+    ]
+    checks_sql = " UNION ALL ".join(
+        [f"SELECT 'check', 'history:' || test, CAST(failures AS BIGINT) FROM ({c.HISTORY_COLUMN_TESTS_SQL})",
+         f"SELECT 'check', 'transitions:' || test, CAST(failures AS BIGINT) FROM ({c.TRANSITION_COLUMN_TESTS_SQL})",
+         f"SELECT 'check', test, CAST(failures AS BIGINT) FROM ({c.MART_COLUMN_TESTS_SQL})"]
+        + [f"SELECT 'check', '{n}', CAST(count(*) AS BIGINT) FROM ({q})" for n, q in invariants]
+    )
+    return f"""
+WITH deal_log AS ({clean.CLEAN_LOG_SQL}),
+deal_versions AS ({history.DEAL_HISTORY_SQL}),
+stage_moves AS ({history.STAGE_TRANSITIONS_SQL}),
+daily_snapshot AS ({snapshot.DAILY_SNAPSHOT_SQL}),
+conversion_funnel AS ({marts.CONVERSION_FUNNEL_SQL}),
+stage_velocity AS ({marts.STAGE_VELOCITY_SQL}),
+rep_performance AS ({marts.REP_PERFORMANCE_SQL}),
+revenue_forecast AS ({marts.REVENUE_FORECAST_SQL})
+SELECT * FROM ({counts} UNION ALL {checks_sql})
+"""
+
+
+REFRESH_REPORT_SQL = refresh_report_sql()
+
+HOURLY_REPORT_SQL = f"""
+SELECT 'table' AS kind, 'raw_log' AS name, CAST(count(*) AS BIGINT) AS count FROM deal_messages
+UNION ALL SELECT * FROM ({REFRESH_REPORT_SQL})
+"""

@@ -108,3 +108,12 @@ def test_hourly_rerun_gives_same_report_and_lock_blocks_overlap(spark, root):
     with refresh.RunLock(spark, f"{run}/tables/_run.lock"):
         with pytest.raises(RuntimeError, match="another run"):
             once()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_report_matches_reference_sql(spark, folder):
+    from tests.conftest import duck, duck_rows
+
+    root = table_dir(folder)
+    got = spark_rows(jobs.refresh_marts(spark, root))
+    assert_same_rows(got, duck_rows(duck(root), refresh.REFRESH_REPORT_SQL))
