@@ -104,6 +104,10 @@ def test_hourly_rerun_gives_same_report_and_lock_blocks_overlap(spark, root):
 
     first = once()
     assert ("table", "raw_log", spark.read.parquet(os.path.join(root, "deal_messages.parquet")).count()) in first
+    from tests.conftest import duck
+
+    want = sorted(tuple(r) for r in duck(root).execute(refresh.HOURLY_REPORT_SQL).fetchall())
+    assert first == want
     assert once() == first
     with refresh.RunLock(spark, f"{run}/tables/_run.lock"):
         with pytest.raises(RuntimeError, match="another run"):
