@@ -79,3 +79,19 @@ def load_mart(spark: SparkSession, name: str, snapshot_dir: str | None = None,
     else:
         df = spark.read.table(table or name)
     return df.select(*columns)
+
+
+def _export_sql() -> str:
+    from dealflow.operators import marts
+
+    parts = [
+        ("conversion_funnel", marts.CONVERSION_FUNNEL_SQL), ("stage_velocity", marts.STAGE_VELOCITY_SQL),
+        ("rep_performance", marts.REP_PERFORMANCE_SQL), ("revenue_forecast", marts.REVENUE_FORECAST_SQL),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS mart, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in parts
+    )
+
+
+# Reference SQL (DuckDB): the row counts `export_marts` reports for the four marts.
+EXPORT_MARTS_SQL = _export_sql()

@@ -156,6 +156,10 @@ def test_export_round_trip(spark, root):
     frozen = spark.read.parquet(f"{path}/conversion_funnel")
     assert frozen.exceptAll(live).count() == 0 and live.exceptAll(frozen).count() == 0
     assert report["conversion_funnel"] == live.count()
+    from dealflow.sources.tables import EXPORT_MARTS_SQL
+    from tests.conftest import duck
+
+    assert report == dict(duck(root).execute(EXPORT_MARTS_SQL).fetchall())
 
 
 def test_learned_model_beats_majority_on_held_out_deals(spark, root):
