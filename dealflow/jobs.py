@@ -488,6 +488,17 @@ def open_deal_aging(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
     return activity.open_deal_aging(_log(spark, root), _ts(as_of))
 
 
+def stage_aging_distribution(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per open stage, deciles and quartiles of the hours open deals have sat there."""
+    return activity.stage_aging_distribution(activity.open_deal_aging(_log(spark, root), _ts(as_of)))
+
+
+def owner_reassignment_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Won, lost and open deals and the closed win rate, for deals that changed owner
+    against deals that never did."""
+    return activity.reassignment_outcomes(_log(spark, root))
+
+
 def stalled_deals(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, idle_days: int = 14) -> DataFrame:
     """Open deals without any activity for more than `idle_days`."""
     return activity.stalled_deals(_log(spark, root), _ts(as_of), idle_days)

@@ -265,6 +265,39 @@ def stage_path_counts(transitions: DataFrame, separator: str = ">", unknown: str
     return per_deal.groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("deals"))
 
 
+def stage_aging_distribution(aging: DataFrame, quantiles: tuple[float, ...] = (0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
+    """Per open stage: deals and exact percentiles (linear interpolation) of the hours
+    they have sat there, from `open_deal_aging` rows."""
+    q = F.percentile(F.col("age_hours"), list(quantiles))
+    names = [f"p{int(round(x * 100))}" for x in quantiles]
+    return aging.groupBy("stage").agg(F.count(F.lit(1)).alias("deals"), q.alias("_q")).select(
+        "stage", "deals", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+    )
+
+
+def reassignment_outcomes(events: DataFrame, model: StageModel = DEFAULT_MODEL) -> DataFrame:
+    """Outcomes of deals that changed owner at least once against those that never did:
+    deals won, lost and still open by their latest stage, and the win rate among closed.
+
+    Both inputs are one row per deal (hand-over deals, latest stages), so the join on
+    the deal is one-to-one."""
+    moved = (
+        owner_handoffs(events).where(F.col("deal_id").isNotNull()).select("deal_id").distinct()
+        .withColumn("_moved", F.lit(True))
+    )
+    last = _last_timed_event(events, ["new_stage"]).select("deal_id", F.col("last_new_stage").alias("stage"))
+    stage = F.col("stage")
+    per = last.join(moved, "deal_id", "left").groupBy(F.coalesce("_moved", F.lit(False)).alias("reassigned")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.count_if(stage.isin(*model.won)).cast("long").alias("won_deals"),
+        F.count_if(stage.isin(*model.lost)).cast("long").alias("lost_deals"),
+        F.count_if(stage.isin(*model.open)).cast("long").alias("open_deals"),
+    )
+    return per.withColumn(
+        "closed_win_rate", rounded_percent("won_deals", F.col("won_deals") + F.col("lost_deals"))
+    )
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 # Independent statements over `deal_log` and `stage_moves`, used by the tests; run with
 # the session time zone set to UTC.
@@ -402,3 +435,29 @@ FROM r WHERE newest_before > event_timestamp
 
 
 LATE_EVENT_REPORT_SQL = late_event_report_sql()
+
+
+STAGE_AGING_DISTRIBUTION_SQL = f"""
+WITH a AS ({OPEN_DEAL_AGING_SQL})
+SELECT stage, CAST(count(*) AS BIGINT) AS deals,
+  quantile_cont(age_hours, 0.1) AS p10, quantile_cont(age_hours, 0.25) AS p25, quantile_cont(age_hours, 0.5) AS p50,
+  quantile_cont(age_hours, 0.75) AS p75, quantile_cont(age_hours, 0.9) AS p90
+FROM a GROUP BY stage
+"""
+
+REASSIGNMENT_OUTCOMES_SQL = f"""
+WITH moved AS (SELECT DISTINCT deal_id FROM ({OWNER_HANDOFFS_SQL}) WHERE deal_id IS NOT NULL),
+r AS (SELECT deal_id, new_stage, row_number() OVER (PARTITION BY deal_id ORDER BY {_LAST_FIRST}) AS rn
+      FROM deal_log WHERE deal_id IS NOT NULL AND event_timestamp IS NOT NULL),
+g AS (SELECT r.deal_id IN (SELECT deal_id FROM moved) AS reassigned, count(*) AS deals,
+        count(*) FILTER (WHERE new_stage IN ('Won', 'Invoiced')) AS won_deals,
+        count(*) FILTER (WHERE new_stage = 'Lost') AS lost_deals,
+        count(*) FILTER (WHERE new_stage IN ('Enquiry', 'Quoted')) AS open_deals
+      FROM r WHERE rn = 1 GROUP BY 1)
+SELECT reassigned, CAST(deals AS BIGINT) AS deals, CAST(won_deals AS BIGINT) AS won_deals,
+  CAST(lost_deals AS BIGINT) AS lost_deals, CAST(open_deals AS BIGINT) AS open_deals,
+  CAST(CASE WHEN won_deals + lost_deals = 0 THEN NULL ELSE
+    CAST((20000 * won_deals + won_deals + lost_deals) // (2 * (won_deals + lost_deals)) AS DECIMAL(18,0)) * 0.01 END
+    AS DECIMAL(10,2)) AS closed_win_rate
+FROM g
+"""

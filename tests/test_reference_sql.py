@@ -56,6 +56,8 @@ CASES = {
     "stage_transition_matrix": (jobs.stage_transition_matrix, activity.STAGE_TRANSITION_MATRIX_SQL),
     "stage_path_counts": (jobs.stage_path_counts, activity.STAGE_PATH_COUNTS_SQL),
     "weekly_stage_entries": (jobs.weekly_stage_entries, activity.WEEKLY_STAGE_ENTRIES_SQL),
+    "stage_aging_distribution": (jobs.stage_aging_distribution, activity.STAGE_AGING_DISTRIBUTION_SQL),
+    "owner_reassignment_outcomes": (jobs.owner_reassignment_outcomes, activity.REASSIGNMENT_OUTCOMES_SQL),
 }
 
 
