@@ -139,6 +139,11 @@ def rep_performance_as_of(spark: SparkSession, root: str, at: dt.datetime = POIN
     return marts.owner_performance(in_force_at(_versions(spark, root), _ts(at)))
 
 
+def forecast_accuracy(spark: SparkSession, root: str, at: dt.datetime = POINT_IN_TIME) -> DataFrame:
+    """The forecast as it stood at a past instant against the deals won since."""
+    return marts.forecast_accuracy(_versions(spark, root), _ts(at))
+
+
 def funnel_by_vertical(spark: SparkSession, root: str) -> DataFrame:
     """The conversion funnel within each business vertical."""
     return marts.funnel_by(_versions(spark, root), _moves(spark, root), ["deal_vertical"])

@@ -241,6 +241,36 @@ def order_by_stage(df: DataFrame, column: str, model: StageModel = DEFAULT_MODEL
     return df.orderBy(stage_rank(column, model), F.col(column))
 
 
+def forecast_accuracy(history: DataFrame, at: Column, model: StageModel = DEFAULT_MODEL) -> DataFrame:
+    """The forecast as it stood at `at` against what those deals did afterwards.
+
+    Per stage at `at` (versions in force, exit stage excluded): deals, the weighted
+    value then, and how many of those deals are now won (their current version is in a
+    won stage) with their value at `at`; `won_rate` is the share won in percent. The
+    outcome table has one row per deal, so the join on the deal is one-to-one.
+    """
+    from dealflow.operators.history import in_force_at
+
+    then = in_force_at(history, at).where(
+        F.col("deal_stage").isNotNull() & (F.col("deal_stage") != model.exit_stage) & F.col("deal_id").isNotNull()
+    )
+    outcome = current_versions(history).groupBy("deal_id").agg(
+        F.max(F.col("deal_stage").isin(*model.won)).alias("_won_now")
+    )
+    joined = then.join(outcome, "deal_id", "left").withColumn(
+        "_won_now", F.coalesce(F.col("_won_now"), F.lit(False))
+    )
+    agg = joined.groupBy("deal_stage").agg(
+        F.count_distinct("deal_id").cast("long").alias("deals"),
+        F.round(F.sum(F.col("deal_value") * win_probability("deal_stage", model)), 2).cast(MONEY_SUM).alias(
+            "forecast_value"
+        ),
+        F.count_distinct(F.when(F.col("_won_now"), F.col("deal_id"))).cast("long").alias("won_deals"),
+        F.sum(F.when(F.col("_won_now"), F.col("deal_value"))).cast(MONEY_SUM).alias("won_value"),
+    )
+    return agg.withColumn("won_rate", rounded_percent("won_deals", "deals"))
+
+
 # --- dashboard figures -----------------------------------------------------------------
 
 def combine_rows(frames: Sequence[DataFrame]) -> DataFrame:
@@ -496,3 +526,19 @@ SELECT CAST(t.total_deals AS BIGINT) AS total_deals, CAST(t.won_deals AS BIGINT)
      ORDER BY conversion_rate, {STAGE_RANK_SQL.format(c='stage')} LIMIT 1) AS biggest_dropoff_stage
 FROM t
 """
+
+FORECAST_ACCURACY_SQL = f"""
+WITH t AS (SELECT * FROM ({IN_FORCE_SQL.format(at="2026-08-15 00:00:00+00")})
+           WHERE deal_stage IS NOT NULL AND deal_stage <> 'Lost' AND deal_id IS NOT NULL),
+o AS (SELECT deal_id, bool_or(deal_stage IN ('Won', 'Invoiced')) AS won_now FROM deal_versions
+      WHERE is_current GROUP BY deal_id),
+j AS (SELECT t.*, COALESCE(o.won_now, false) AS won_now FROM t LEFT JOIN o ON t.deal_id = o.deal_id),
+g AS (SELECT deal_stage, count(DISTINCT deal_id) AS deals,
+        CAST(round(sum(deal_value * {PROBABILITY_SQL.format(c='deal_stage')}), 2) AS DECIMAL(20,2)) AS forecast_value,
+        count(DISTINCT CASE WHEN won_now THEN deal_id END) AS won_deals,
+        CAST(sum(CASE WHEN won_now THEN deal_value END) AS DECIMAL(20,2)) AS won_value
+      FROM j GROUP BY deal_stage)
+SELECT deal_stage, CAST(deals AS BIGINT) AS deals, forecast_value, CAST(won_deals AS BIGINT) AS won_deals, won_value,
+  CAST({_pct_sql('won_deals', 'deals')} AS DECIMAL(10,2)) AS won_rate
+FROM g
+"""

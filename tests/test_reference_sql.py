@@ -16,6 +16,7 @@ CASES = {
     "velocity_by_vertical": (jobs.velocity_by_vertical, marts.VELOCITY_BY_VERTICAL_SQL),
     "velocity_by_owner": (jobs.velocity_by_owner, marts.VELOCITY_BY_OWNER_SQL),
     "forecast_by_vertical": (jobs.forecast_by_vertical, marts.FORECAST_BY_VERTICAL_SQL),
+    "forecast_accuracy": (jobs.forecast_accuracy, marts.FORECAST_ACCURACY_SQL),
     "build_rep_performance": (jobs.build_rep_performance, marts.REP_PERFORMANCE_SQL),
     "rep_performance_as_of": (jobs.rep_performance_as_of, marts.REP_PERFORMANCE_AS_OF_SQL),
     "rep_leaderboard": (jobs.rep_leaderboard, marts.REP_LEADERBOARD_SQL),
