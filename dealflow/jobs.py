@@ -268,7 +268,8 @@ def incremental_daily_snapshot(spark: SparkSession, root: str, stored_until: dt.
     """Build the snapshot up to `stored_until`, then extend it one day at a time."""
     history = _versions(spark, root)
     path = new_run_dir(spark, "daily-snapshot")
-    daily_snapshot(history, stored_until).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    first = incremental.by_partition(daily_snapshot(history, stored_until), "snapshot_date")
+    first.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
     days = [stored_until + dt.timedelta(days=i) for i in range(1, (as_of - stored_until).days + 1)]
     return incremental.extend_snapshot(history, path, days)
 

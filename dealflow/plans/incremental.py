@@ -29,12 +29,19 @@ def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def by_partition(df: DataFrame, partition: str) -> DataFrame:
+    """Rows grouped by the output partition before a partitioned write, so each task
+    writes few partitions (not every task a file in every partition); adaptive execution
+    splits a heavy partition over several tasks and merges light ones."""
+    return df.hint("rebalance", partition)
+
+
 def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     # Cut the lineage first: the partitions being replaced may be among the inputs.
     shared_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
     (
-        stable.write.mode("overwrite")
+        by_partition(stable, partition).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -81,7 +88,7 @@ def merge_clean(raw_batch: DataFrame, clean_path: str) -> DataFrame:
     stored = _read_or_none(spark, clean_path)
     if stored is None:
         first = flag_quality(new).withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
-        first.write.mode("overwrite").partitionBy(ARRIVAL_DATE).parquet(clean_path)
+        by_partition(first, ARRIVAL_DATE).write.mode("overwrite").partitionBy(ARRIVAL_DATE).parquet(clean_path)
         return read_clean(spark, clean_path)
     known = stored.select(
         _event_key().alias("_k"), _arrival().alias("_old_arrival"), F.col(ARRIVAL_DATE).alias("_old_date")
@@ -127,7 +134,9 @@ def merge_history(staged_batch: DataFrame, events_path: str, history_path: str,
     """
     spark = staged_batch.sparkSession
     batch = staged_batch.withColumn(BUCKET, _bucket(F.col("deal_id"), buckets))
-    batch.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{events_path.rstrip('/')}/_load={batch_id}")
+    by_partition(batch, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+        f"{events_path.rstrip('/')}/_load={batch_id}"
+    )
     touched = batch.select(BUCKET).distinct()
     events = spark.read.parquet(events_path).join(F.broadcast(touched), BUCKET, "left_semi")
     rebuilt = deal_history(events.drop(BUCKET, "_load")).withColumn(BUCKET, _bucket(F.col("deal_id"), buckets))
@@ -147,9 +156,9 @@ def extend_snapshot(history: DataFrame, snapshot_path: str, days: Sequence[dt.da
     spark = history.sparkSession
     for day in days:
         rows = daily_snapshot(history, day, start=day)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "snapshot_date"
-        ).parquet(snapshot_path)
+        by_partition(rows, "snapshot_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("snapshot_date").parquet(snapshot_path)
     return read_snapshot(spark, snapshot_path)
 
 
