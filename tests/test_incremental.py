@@ -121,3 +121,17 @@ def test_refresh_report_matches_reference_sql(spark, folder):
     root = table_dir(folder)
     got = spark_rows(jobs.refresh_marts(spark, root))
     assert_same_rows(got, duck_rows(duck(root), refresh.REFRESH_REPORT_SQL))
+
+
+def test_stale_lock_is_taken_over(spark):
+    path = os.path.join(tempfile.mkdtemp(), "_run.lock")
+    open(path, "w").close()
+    old = os.path.getmtime(path) - 3 * 3600
+    os.utime(path, (old, old))
+    with refresh.RunLock(spark, path):
+        assert os.path.exists(path)
+    assert not os.path.exists(path)
+    open(path, "w").close()
+    with pytest.raises(RuntimeError, match="another run"):
+        with refresh.RunLock(spark, path):
+            pass
