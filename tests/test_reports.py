@@ -223,3 +223,24 @@ def test_preview_rows_are_distinct_raw_rows(spark, root):
     assert len(rows) == 7 and len({(r._kafka_partition, r._kafka_offset) for r in rows}) == 7
     keys = spark.createDataFrame(rows, raw.schema)
     assert keys.exceptAll(raw).count() == 0
+
+
+def test_load_mart_from_export_names_its_columns(spark, root):
+    from dealflow.sources.tables import MART_COLUMNS, load_mart
+
+    path = tempfile.mkdtemp()
+    jobs.export_marts_job(spark, root, path)
+    for name, cols in MART_COLUMNS.items():
+        assert tuple(load_mart(spark, name, snapshot_dir=path).columns) == cols
+
+
+def test_publish_to_files_keeps_every_message(spark, root):
+    from dealflow.sources.publish import publish_events
+
+    log = spark.read.parquet(os.path.join(root, "deal_log.parquet"))
+    out = os.path.join(tempfile.mkdtemp(), "topic")
+    publish_events(encode_events(log), format="parquet", path=out)
+    sent = spark.read.parquet(out)
+    assert sent.columns == ["key", "value"]
+    want = encode_events(log).select("key", "value")
+    assert sent.exceptAll(want).count() == 0 and want.exceptAll(sent).count() == 0
