@@ -135,3 +135,14 @@ def test_stale_lock_is_taken_over(spark):
     with pytest.raises(RuntimeError, match="another run"):
         with refresh.RunLock(spark, path):
             pass
+
+
+def test_history_after_each_batch_equals_rebuild_of_batches_so_far(spark, root):
+    staged = stage_events(spark.read.parquet(os.path.join(root, "deal_log.parquet")))
+    run = tempfile.mkdtemp()
+    stamps = incremental.load_batches(staged)
+    for i, stamp in enumerate(stamps):
+        batch = staged.where(F.col("_ingested_at") == F.lit(stamp))
+        got = incremental.merge_history(batch, f"{run}/events", f"{run}/history", str(i), buckets=8)
+        so_far = staged.where(F.col("_ingested_at") <= F.lit(stamp))
+        assert_same_rows(spark_rows(got), spark_rows(deal_history(so_far)))
