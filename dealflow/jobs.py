@@ -505,6 +505,11 @@ def owner_reassignment_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return activity.reassignment_outcomes(_log(spark, root))
 
 
+def quote_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from creation to the first quote, with quartiles per vertical."""
+    return activity.quote_response_time(_log(spark, root))
+
+
 def stalled_deals(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, idle_days: int = 14) -> DataFrame:
     """Open deals without any activity for more than `idle_days`."""
     return activity.stalled_deals(_log(spark, root), _ts(as_of), idle_days)

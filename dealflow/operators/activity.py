@@ -298,6 +298,43 @@ def reassignment_outcomes(events: DataFrame, model: StageModel = DEFAULT_MODEL)
     )
 
 
+def quote_response_time(events: DataFrame, model: StageModel = DEFAULT_MODEL,
+                        quoted_stage: str = "Quoted") -> DataFrame:
+    """Hours from each deal's creation to its first move into the quoted stage, with
+    exact quartiles per vertical (the vertical on the deal's first creation event).
+
+    Creation and the first quote at or after it are reduced per deal (quote candidates
+    first to distinct (deal, time)) and joined on the deal.
+    """
+    created_rows = events.where(
+        F.col("deal_id").isNotNull() & (F.col("event_type") == model.created_event)
+        & F.col("event_timestamp").isNotNull()
+    )
+    created = created_rows.groupBy("deal_id").agg(
+        F.min_by(F.struct("event_timestamp", "metadata_vertical"), F.struct(*EVENT_ORDER)).alias("_c")
+    ).select("deal_id", F.col("_c.event_timestamp").alias("created_at"), F.col("_c.metadata_vertical").alias("deal_vertical"))
+    quotes = (
+        events.where(F.col("deal_id").isNotNull() & (F.col("new_stage") == quoted_stage)
+                     & F.col("event_timestamp").isNotNull())
+        .select("deal_id", "event_timestamp")
+        .distinct()
+    )
+    first = (
+        quotes.join(created, "deal_id")
+        .where(F.col("event_timestamp") >= F.col("created_at"))
+        .groupBy("deal_id")
+        .agg(F.min("event_timestamp").alias("quoted_at"))
+    )
+    per_deal = created.join(first, "deal_id", "left").withColumn(
+        "hours", whole_hours(F.col("created_at"), F.col("quoted_at"))
+    )
+    q = F.percentile(F.col("hours"), [0.25, 0.5, 0.75])
+    return per_deal.groupBy("deal_vertical").agg(
+        F.count(F.lit(1)).alias("deals"), F.count("hours").alias("quoted"), q.alias("_q")
+    ).select("deal_vertical", "deals", "quoted", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+             F.col("_q")[2].alias("p75"))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 # Independent statements over `deal_log` and `stage_moves`, used by the tests; run with
 # the session time zone set to UTC.
@@ -461,3 +498,23 @@ SELECT reassigned, CAST(deals AS BIGINT) AS deals, CAST(won_deals AS BIGINT) AS
     AS DECIMAL(10,2)) AS closed_win_rate
 FROM g
 """
+
+
+QUOTE_RESPONSE_TIME_SQL = f"""
+WITH c AS (
+  SELECT deal_id, event_timestamp AS created_at, metadata_vertical AS deal_vertical FROM (
+    SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY {_ORDER}) AS rn FROM deal_log
+    WHERE deal_id IS NOT NULL AND event_type = 'deal_created' AND event_timestamp IS NOT NULL) WHERE rn = 1
+), f AS (
+  SELECT l.deal_id, min(l.event_timestamp) AS quoted_at FROM deal_log l JOIN c ON l.deal_id = c.deal_id
+  WHERE l.new_stage = 'Quoted' AND l.event_timestamp IS NOT NULL AND l.event_timestamp >= c.created_at
+  GROUP BY l.deal_id
+), d AS (
+  SELECT c.deal_vertical, CASE WHEN f.quoted_at IS NULL THEN NULL ELSE
+    {_hours_between_sql('c.created_at', 'f.quoted_at')} END AS hours
+  FROM c LEFT JOIN f ON c.deal_id = f.deal_id
+)
+SELECT deal_vertical, CAST(count(*) AS BIGINT) AS deals, CAST(count(hours) AS BIGINT) AS quoted,
+  quantile_cont(hours, 0.25) AS p25, quantile_cont(hours, 0.5) AS p50, quantile_cont(hours, 0.75) AS p75
+FROM d GROUP BY deal_vertical
+"""

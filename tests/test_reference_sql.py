@@ -59,6 +59,7 @@ CASES = {
     "weekly_stage_entries": (jobs.weekly_stage_entries, activity.WEEKLY_STAGE_ENTRIES_SQL),
     "stage_aging_distribution": (jobs.stage_aging_distribution, activity.STAGE_AGING_DISTRIBUTION_SQL),
     "owner_reassignment_outcomes": (jobs.owner_reassignment_outcomes, activity.REASSIGNMENT_OUTCOMES_SQL),
+    "quote_response_time": (jobs.quote_response_time, activity.QUOTE_RESPONSE_TIME_SQL),
 }
 
 
