@@ -525,6 +525,11 @@ def monthly_cohort_conversion(spark: SparkSession, root: str) -> DataFrame:
     return activity.monthly_cohort_conversion(_log(spark, root))
 
 
+def stage_backflow(spark: SparkSession, root: str) -> DataFrame:
+    """Backward moves per owner and vertical, and what became of those deals."""
+    return activity.stage_backflow(_moves(spark, root), _versions(spark, root))
+
+
 def stage_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Moves per stage pair with their share of exits from the stage."""
     return activity.stage_transition_matrix(_moves(spark, root))

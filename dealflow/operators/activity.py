@@ -335,6 +335,38 @@ def quote_response_time(events: DataFrame, model: StageModel = DEFAULT_MODEL,
              F.col("_q")[2].alias("p75"))
 
 
+def stage_backflow(transitions: DataFrame, history: DataFrame, model: StageModel = DEFAULT_MODEL) -> DataFrame:
+    """Backward moves (to an earlier ordered stage) per owner and vertical on the move,
+    with the deals involved and what became of them by their current version: won, lost
+    or still open. The outcome table has one row per deal, so the join is one-to-one."""
+    from dealflow.functions.stages import stage_rank
+
+    ordered = F.col("from_stage").isin(*model.ordered) & F.col("to_stage").isin(*model.ordered)
+    back = transitions.where(
+        F.col("deal_id").isNotNull() & ordered & (stage_rank("to_stage", model) < stage_rank("from_stage", model))
+    )
+    stage = F.col("deal_stage")
+    from dealflow.operators.history import current_versions
+
+    outcome = current_versions(history).where(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+        F.max(stage.isin(*model.won)).alias("_won"),
+        F.max(stage.isin(*model.lost)).alias("_lost"),
+        F.max(stage.isin(*model.open)).alias("_open"),
+    )
+    joined = back.join(outcome, "deal_id", "left")
+
+    def deals_where(flag: str) -> Column:
+        return F.count_distinct(F.when(F.coalesce(F.col(flag), F.lit(False)), F.col("deal_id"))).cast("long")
+
+    return joined.groupBy("deal_owner", "deal_vertical").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.count_distinct("deal_id").cast("long").alias("deals"),
+        deals_where("_won").alias("won_deals"),
+        deals_where("_lost").alias("lost_deals"),
+        deals_where("_open").alias("open_deals"),
+    )
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 # Independent statements over `deal_log` and `stage_moves`, used by the tests; run with
 # the session time zone set to UTC.
@@ -518,3 +550,19 @@ SELECT deal_vertical, CAST(count(*) AS BIGINT) AS deals, CAST(count(hours) AS BI
   quantile_cont(hours, 0.25) AS p25, quantile_cont(hours, 0.5) AS p50, quantile_cont(hours, 0.75) AS p75
 FROM d GROUP BY deal_vertical
 """
+
+
+STAGE_BACKFLOW_SQL = """
+WITH r AS (SELECT * FROM stage_moves WHERE deal_id IS NOT NULL
+             AND from_stage IN ('Enquiry', 'Quoted', 'Won', 'Invoiced') AND to_stage IN ('Enquiry', 'Quoted', 'Won', 'Invoiced')
+             AND CASE to_stage WHEN 'Enquiry' THEN 1 WHEN 'Quoted' THEN 2 WHEN 'Won' THEN 3 ELSE 4 END
+               < CASE from_stage WHEN 'Enquiry' THEN 1 WHEN 'Quoted' THEN 2 WHEN 'Won' THEN 3 ELSE 4 END),
+o AS (SELECT deal_id, bool_or(deal_stage IN ('Won', 'Invoiced')) AS won, bool_or(deal_stage = 'Lost') AS lost,
+        bool_or(deal_stage IN ('Enquiry', 'Quoted')) AS open
+      FROM deal_versions WHERE is_current AND deal_id IS NOT NULL GROUP BY deal_id)
+SELECT r.deal_owner, r.deal_vertical, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT r.deal_id) AS BIGINT) AS deals,
+  CAST(count(DISTINCT CASE WHEN o.won THEN r.deal_id END) AS BIGINT) AS won_deals,
+  CAST(count(DISTINCT CASE WHEN o.lost THEN r.deal_id END) AS BIGINT) AS lost_deals,
+  CAST(count(DISTINCT CASE WHEN o.open THEN r.deal_id END) AS BIGINT) AS open_deals
+FROM r LEFT JOIN o ON r.deal_id = o.deal_id GROUP BY r.deal_owner, r.deal_vertical
+"""

@@ -60,6 +60,7 @@ CASES = {
     "stage_aging_distribution": (jobs.stage_aging_distribution, activity.STAGE_AGING_DISTRIBUTION_SQL),
     "owner_reassignment_outcomes": (jobs.owner_reassignment_outcomes, activity.REASSIGNMENT_OUTCOMES_SQL),
     "quote_response_time": (jobs.quote_response_time, activity.QUOTE_RESPONSE_TIME_SQL),
+    "stage_backflow": (jobs.stage_backflow, activity.STAGE_BACKFLOW_SQL),
 }
 
 
