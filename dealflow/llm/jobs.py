@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealflow.llm import simhash
+from dealflow.llm import bpe, language, simhash
 from dealflow.sources.tables import read_table
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, "documents", root)
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labels."""
+    docs = _documents(spark, root)
+    profiles = language.learn_profiles(docs.where(~language.held_out()))
+    narrow = docs.select("doc_id", language.held_out().alias("held_out"), "text")
+    return language.with_language(narrow, profiles).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(read_table(spark, "documents", root))
+    return simhash.near_duplicates(_documents(spark, root))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode the ids, and return digests of both."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    ranks = bpe.read_ranks(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
