@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, spread: Col
     )
 
 
+def file_system(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a path or address, as tasks open it, and the path in it."""
+    if "://" in address and not address.startswith("file:"):
+        return pyarrow.fs.FileSystem.from_uri(address)
+    return pyarrow.fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+
+
 def text_blocks(
     batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:

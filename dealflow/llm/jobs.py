@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, language, simhash
+from dealflow.llm import bpe, language, simhash, tokenfile, warc
 from dealflow.sources.tables import read_table
+from dealflow.workspace import new_run_dir
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -45,3 +46,23 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to packaged web archives and read the records back."""
+    packages = warc.write_archives(read_table(spark, "pages", root), f"{new_run_dir(spark, 'warc')}/packages")
+    return warc.read_archives(packages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to files and read them back."""
+    docs = _documents(spark, root)
+    tokenizer = tokenfile.read_tokenizer(docs, tokenizer_file("byte_bpe_50k.json"))
+    files = tokenfile.write_token_files(docs, tokenizer, f"{new_run_dir(spark, 'token-ids')}/files")
+    return tokenfile.read_token_files(files).select(
+        "doc_id", "start",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
