@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +20,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.llm.common import text_blocks
+
 # Contractions, then words, numbers and symbols with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
-MATRIX_CELLS = 1 << 20
+MATRIX_CELLS = 1 << 18
 LONGEST_ROW = 2048
-CACHED_PIECES = 400_000
+CACHED_PIECES = 100_000
 TEXT_AT_ONCE = 1 << 20
 
 
-class Vocabulary:
-    """Token ranks as lookup tables: bytes to id, id to bytes, and id pair to merged id."""
-
-    def __init__(self, rank_lines: bytes):
-        pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = [b""] * (max(self.ids.values()) + 1)
-        for token, rank in self.ids.items():
-            self.tokens[rank] = token
-        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
-        merges = {
-            (self.ids[token[:cut]] << 32) | self.ids[token[cut:]]: rank
-            for token, rank in self.ids.items()
-            for cut in range(1, len(token))
-            if token[:cut] in self.ids and token[cut:] in self.ids
-        }
-        self._fill(np.fromiter(merges, np.uint64), np.fromiter(merges.values(), np.int32))
-        self.encoded: dict[str, bytes] = {}
+class PairTable:
+    """Open-addressing hash table of id pairs, at most a quarter full."""
 
-    def _fill(self, keys: np.ndarray, ranks: np.ndarray) -> None:
-        """Open-addressing hash table, at most a quarter full, filled slot round by slot round."""
+    def __init__(self, keys: np.ndarray, ranks: np.ndarray):
         self.bits = max(int(len(keys) * 4).bit_length(), 4)
         self.keys = np.full(1 << self.bits, np.uint64(2**64 - 1))
         self.ranks = np.full(1 << self.bits, NO_RANK)
@@ -67,7 +52,7 @@ class Vocabulary:
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of every merged pair of ids, or NO_RANK; negative ids are padding."""
         keys = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint32)
         slots = self._slot(keys)
@@ -81,6 +66,30 @@ class Vocabulary:
             found[open_cells] = np.where(self.keys[here] == keys[open_cells], self.ranks[here], NO_RANK)
         return np.where((left < 0) | (right < 0), NO_RANK, found)
 
+
+class Vocabulary:
+    """Token ranks as lookup tables: bytes to id, id to bytes, and id pair to merged id."""
+
+    def __init__(self, rank_lines: bytes):
+        pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
+        self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.tokens = [b""] * (max(self.ids.values()) + 1)
+        for token, rank in self.ids.items():
+            self.tokens[rank] = token
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
+        self.encoded: dict[str, bytes] = {}
+
+    @cached_property
+    def pairs(self) -> PairTable:
+        """Rank of every pair of tokens that join to a token; only encoding needs it."""
+        merges = {
+            (self.ids[token[:cut]] << 32) | self.ids[token[cut:]]: rank
+            for token, rank in self.ids.items()
+            for cut in range(1, len(token))
+            if token[:cut] in self.ids and token[cut:] in self.ids
+        }
+        return PairTable(np.fromiter(merges, np.uint64), np.fromiter(merges.values(), np.int32))
+
     def merge_matrix(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Token ids of pieces of similar length."""
         width = max(map(len, pieces))
@@ -90,7 +99,7 @@ class Vocabulary:
         ids[np.arange(width) >= lengths[:, None]] = -1
         done: list[np.ndarray] = [ids[:0]] * len(pieces)
         rows = np.arange(len(pieces))
-        ranks = self.pair_ranks(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(pieces), width - 1)
+        ranks = self.pairs.ranks_of(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(pieces), width - 1)
         while len(rows):
             at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
             best = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), NO_RANK)
@@ -108,13 +117,13 @@ class Vocabulary:
             for place in (at - 1, at):
                 inside = np.flatnonzero((place >= 0) & (place < ranks.shape[1]))
                 spot = place[inside]
-                ranks[inside, spot] = self.pair_ranks(ids[inside, spot], ids[inside, spot + 1])
+                ranks[inside, spot] = self.pairs.ranks_of(ids[inside, spot], ids[inside, spot + 1])
         return done
 
     def merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for one very long piece, with the pairs kept in a heap."""
         ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
-        ranks = self.pair_ranks(ids[:-1], ids[1:]).tolist()
+        ranks = self.pairs.ranks_of(ids[:-1], ids[1:]).tolist()
         ids = ids.tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         heap = [(rank, i) for i, rank in enumerate(ranks) if rank != NO_RANK]
@@ -213,7 +222,10 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", output: str =
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(_vocabulary(ranks.value).encode(texts.to_pylist()), pa.binary())
+        vocabulary = _vocabulary(ranks.value)
+        blocks = text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+        parts = [pa.array(vocabulary.encode(b.column(0).to_pylist()), pa.binary()) for b in blocks]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     # Otherwise Spark would encode anew for every later column that uses the ids.
     return docs.withColumn(output, encoded.asNondeterministic()(F.col(text)))
