@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, language, simhash, tokenfile, warc
+from dealflow.llm import bpe, decontaminate, language, lines, quality, simhash, tokenfile, warc
 from dealflow.sources.tables import read_table
 from dealflow.workspace import new_run_dir
 
@@ -66,3 +66,23 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; good labelled texts are of high quality and not toxic."""
+    docs = _documents(spark, root)
+    labels = read_table(spark, "labels", root).select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")
+    )
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    return quality.score_quality(docs, quality.fit_classifier(labelled, "text", "good"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without runs of lines that occur earlier in the corpus."""
+    return lines.drop_repeated_lines(_documents(spark, root).select("doc_id", "text"))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with benchmark items."""
+    return decontaminate.find_overlaps(_documents(spark, root), read_table(spark, "benchmark", root))

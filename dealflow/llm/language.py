@@ -158,12 +158,3 @@ def with_language(
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of documents that is kept out of learning, chosen by id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-
-
-def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
-    """Drop documents whose text has no identifiable language (null, or without letters)."""
-    return (
-        with_language(docs, profiles, text, "_language")
-        .where(F.col("_language.lang") != UNKNOWN)
-        .select(docs.columns)
-    )

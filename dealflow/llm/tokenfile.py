@@ -227,7 +227,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 with system.open_input_file(path) as stream:
                     yield from _document_batches(TokenFile(stream, row["bytes"]), row["start"])
 
-    return files.repartition(F.col("part")).mapInArrow(read, "doc_id long, start long, token_ids binary")
+    return files.repartition(files.count() or 1).mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
 def _document_batches(file: TokenFile, offset: int) -> Iterator[pa.RecordBatch]:

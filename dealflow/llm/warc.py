@@ -211,7 +211,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
         "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
         "refers_to long, payload binary"
     )
-    return packages.repartition("path").mapInArrow(read, schema)
+    return packages.repartition(packages.count() or 1).mapInArrow(read, schema)
 
 
 def _record_batches(file, size: int) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ def test_held_out_texts_are_recognised(spark):
     assert sum(r.language.lang == r.lang for r in rows) >= 0.98 * len(rows)
 
 
-def test_rows_without_letters_are_undetermined_and_dropped(spark):
+def test_rows_without_letters_are_undetermined(spark):
     profiles = language.learn_profiles(made_up_docs(spark, 60))
     docs = spark.createDataFrame(
         [(1, None, "x"), (2, "", "x"), (3, "12 + 3!", None), (None, "the other", None), (4, "z", "x"), (4, "z", "x")],
@@ -39,8 +39,6 @@ def test_rows_without_letters_are_undetermined_and_dropped(spark):
     rows = language.with_language(docs, profiles).collect()
     assert {r.doc_id for r in rows if r.language.lang == "und"} == {1, 2, 3}
     assert {r.language.score for r in rows if r.language.lang == "und"} == {0.0}
-    kept = language.keep_identified(docs, profiles)
-    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 4]
 
 
 def test_no_labels_means_no_prediction(spark):
