@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, decontaminate, language, lines, quality, simhash, tokenfile, warc
+from dealflow.llm import bpe, decontaminate, language, lines, quality, simhash, substrings, tokenfile, warc
 from dealflow.sources.tables import read_table
 from dealflow.workspace import new_run_dir
 
@@ -86,3 +86,9 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Passages that documents share with benchmark items."""
     return decontaminate.find_overlaps(_documents(spark, root), read_table(spark, "benchmark", root))
+
+
+def removed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document repeat from earlier ones, and a digest of the rest."""
+    out = substrings.drop_repeated_passages(_documents(spark, root))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
