@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, decontaminate, language, lines, quality, simhash, substrings, tokenfile, warc
+from dealflow.llm import bpe, decontaminate, language, lines, quality, search, simhash, substrings, tokenfile, warc
 from dealflow.sources.tables import read_table
 from dealflow.workspace import new_run_dir
 
@@ -92,3 +92,8 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many bytes of every document repeat from earlier ones, and a digest of the rest."""
     out = substrings.drop_repeated_passages(_documents(spark, root))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 matches of every twentieth document among all documents."""
+    return search.top_k(_documents(spark, root), F.col("doc_id") % 20 == 0)
