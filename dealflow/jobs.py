@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dealflow.model import DEFAULT_MODEL, RAW_COLUMNS
 from dealflow.operators import activity, checks, markov, marts, messages, sampling, scoring
 from dealflow.operators.clean import (
+    STAGED_NAMES,
     accepted_events,
     flag_counts,
     preview,
@@ -36,7 +37,7 @@ from dealflow.operators.snapshot import daily_snapshot
 from dealflow.plans import incremental, refresh
 from dealflow.sources.publish import encode_events, order_for_publish
 from dealflow.sources.stream import read_event_stream
-from dealflow.sources.tables import export_marts, publish_view, read_table
+from dealflow.sources.tables import export_marts, publish_view, read_table, table_path
 from dealflow.streaming import clean_stream, monitors
 from dealflow.streaming.ingest import ingest_available, read_raw
 from dealflow.workspace import new_run_dir, shared_dir
@@ -222,7 +223,7 @@ def build_stage_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_events_view(spark: SparkSession, root: str) -> DataFrame:
     """The clean event log published to SQL as `staged_deal_events`."""
-    return publish_view(stage_events(_log(spark, root)), "staged_deal_events")
+    return publish_view(spark, "staged_deal_events", table_path(root, "deal_log"), STAGED_NAMES)
 
 
 def current_deal_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -279,11 +279,11 @@ def reassignment_outcomes(events: DataFrame, model: StageModel = DEFAULT_MODEL)
     """Outcomes of deals that changed owner at least once against those that never did:
     deals won, lost and still open by their latest stage, and the win rate among closed.
 
-    Both inputs are one row per deal (hand-over deals, latest stages), so the join on
-    the deal is one-to-one."""
+    A deal changed owner if its events name different owners, whatever lies between them.
+    Both inputs are one row per deal, so the join on the deal is one-to-one."""
     moved = (
-        owner_handoffs(events).where(F.col("deal_id").isNotNull()).select("deal_id").distinct()
-        .withColumn("_moved", F.lit(True))
+        events.where(F.col("deal_id").isNotNull()).groupBy("deal_id")
+        .agg((F.min("owner") != F.max("owner")).alias("_moved"))
     )
     last = _last_timed_event(events, ["new_stage"]).select("deal_id", F.col("last_new_stage").alias("stage"))
     stage = F.col("stage")
@@ -515,7 +515,8 @@ FROM a GROUP BY stage
 """
 
 REASSIGNMENT_OUTCOMES_SQL = f"""
-WITH moved AS (SELECT DISTINCT deal_id FROM ({OWNER_HANDOFFS_SQL}) WHERE deal_id IS NOT NULL),
+WITH moved AS (SELECT deal_id FROM deal_log WHERE deal_id IS NOT NULL GROUP BY deal_id
+               HAVING count(DISTINCT owner) > 1),
 r AS (SELECT deal_id, new_stage, row_number() OVER (PARTITION BY deal_id ORDER BY {_LAST_FIRST}) AS rn
       FROM deal_log WHERE deal_id IS NOT NULL AND event_timestamp IS NOT NULL),
 g AS (SELECT r.deal_id IN (SELECT deal_id FROM moved) AS reassigned, count(*) AS deals,

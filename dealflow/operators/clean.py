@@ -138,12 +138,13 @@ def raw_from_messages(messages: DataFrame, now: Column | None = None) -> DataFra
     return decode_envelope(messages, now).select(*RAW_COLUMNS)
 
 
+STAGED_NAMES = {"owner": "deal_owner", "deal_value_rm": "deal_value", "metadata_vertical": "deal_vertical"}
+
+
 def stage_events(clean: DataFrame) -> DataFrame:
     """The staging view of the clean log: owner, amount and vertical renamed, nothing
     filtered; every other column keeps its name and place."""
-    return clean.withColumnsRenamed(
-        {"owner": "deal_owner", "deal_value_rm": "deal_value", "metadata_vertical": "deal_vertical"}
-    )
+    return clean.withColumnsRenamed(STAGED_NAMES)
 
 
 def accepted_events(clean: DataFrame) -> DataFrame:

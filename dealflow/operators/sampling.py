@@ -33,6 +33,8 @@ def approx_stage_hour_percentiles(transitions: DataFrame, accuracy: int = 10_000
 
 
 def sample_events(events: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Each row kept independently with probability `fraction`; the same seed on the
-    same input returns the same rows."""
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept with probability `fraction`, by a hash of the seed and the message's
+    partition and offset: the same seed on the same rows returns the same sample, however
+    the rows are stored or split."""
+    place = F.xxhash64(F.lit(seed), F.col("_kafka_partition"), F.col("_kafka_offset"))
+    return events.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))

@@ -20,6 +20,7 @@ from dealflow.model import CLEAN_COLUMNS, HISTORY_COLUMNS
 from dealflow.operators.clean import dedupe_events, flag_quality, flatten_events
 from dealflow.operators.history import deal_history
 from dealflow.operators.snapshot import daily_snapshot
+from dealflow.sources.tables import has_data
 from dealflow.workspace import shared_dir
 
 BUCKET = "_bucket"
@@ -36,7 +37,9 @@ def by_partition(df: DataFrame, partition: str) -> DataFrame:
     return df.hint("rebalance", partition)
 
 
-def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+def _replace_partitions(df: DataFrame, path: str, partition: str, touched: DataFrame) -> None:
+    """Replace the `touched` partitions (one small row each) by the rows of `df`. A dynamic
+    overwrite leaves partitions without new rows alone, so those are emptied after it."""
     # Cut the lineage first: the partitions being replaced may be among the inputs.
     shared_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
@@ -46,13 +49,9 @@ def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
         .partitionBy(partition)
         .parquet(path)
     )
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    emptied = touched.join(stable.select(partition).distinct(), partition, "left_anti").distinct().collect()
+    for (value,) in emptied:
+        stable.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={value}")
 
 
 # --- clean log -------------------------------------------------------------------------
@@ -85,18 +84,18 @@ def merge_clean(raw_batch: DataFrame, clean_path: str) -> DataFrame:
     spark = raw_batch.sparkSession
     new = dedupe_events(flatten_events(raw_batch)).withColumn("_k", _event_key())
     new = new.withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
-    stored = _read_or_none(spark, clean_path)
-    if stored is None:
+    if not has_data(spark, clean_path):
         first = flag_quality(new).withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
         by_partition(first, ARRIVAL_DATE).write.mode("overwrite").partitionBy(ARRIVAL_DATE).parquet(clean_path)
         return read_clean(spark, clean_path)
+    stored = spark.read.parquet(clean_path)
     known = stored.select(
         _event_key().alias("_k"), _arrival().alias("_old_arrival"), F.col(ARRIVAL_DATE).alias("_old_date")
     )
     # The batch's winners, materialized once: new events, and earlier deliveries of
     # stored ones (whose stored rows they beat).
     winners = (
-        new.join(known, "_k", "left")
+        new.join(known.join(new.select("_k"), "_k", "left_semi"), "_k", "left")
         .where(F.col("_old_arrival").isNull() | (_arrival() < F.col("_old_arrival")))
         .checkpoint(eager=True)
     )
@@ -114,7 +113,7 @@ def merge_clean(raw_batch: DataFrame, clean_path: str) -> DataFrame:
     cols = [c for c in CLEAN_COLUMNS if c != "_quality_flags"] + ["_blank"]
     rows = flag_quality(kept.select(*cols).unionByName(stable.select(*cols)))
     rows = rows.withColumn(ARRIVAL_DATE, utc_date("_kafka_timestamp"))
-    _replace_partitions(rows, clean_path, ARRIVAL_DATE)
+    _replace_partitions(rows, clean_path, ARRIVAL_DATE, days)
     return read_clean(spark, clean_path)
 
 
@@ -140,7 +139,7 @@ def merge_history(staged_batch: DataFrame, events_path: str, history_path: str,
     touched = batch.select(BUCKET).distinct()
     events = spark.read.parquet(events_path).join(F.broadcast(touched), BUCKET, "left_semi")
     rebuilt = deal_history(events.drop(BUCKET, "_load")).withColumn(BUCKET, _bucket(F.col("deal_id"), buckets))
-    _replace_partitions(rebuilt, history_path, BUCKET)
+    _replace_partitions(rebuilt, history_path, BUCKET, touched)
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
 
 
@@ -155,10 +154,8 @@ def extend_snapshot(history: DataFrame, snapshot_path: str, days: Sequence[dt.da
     """Add (or replace) the snapshot rows of each given day, one day at a time."""
     spark = history.sparkSession
     for day in days:
-        rows = daily_snapshot(history, day, start=day)
-        by_partition(rows, "snapshot_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("snapshot_date").parquet(snapshot_path)
+        rows = daily_snapshot(history, day, start=day).drop("snapshot_date")
+        rows.write.mode("overwrite").parquet(f"{snapshot_path.rstrip('/')}/snapshot_date={day}")
     return read_snapshot(spark, snapshot_path)
 
 

@@ -9,6 +9,7 @@ rewrites the same rows. The checks then run on the written tables.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,19 +102,26 @@ def refresh_marts(raw: DataFrame, out_dir: str, as_of: dt.date | str,
 class RunLock:
     """An exclusive marker file on the cluster file system: one run at a time.
 
-    A marker older than `stale_after` seconds is taken to be left by a run that was
-    stopped, and is taken over, so a stopped run can be restarted.
+    The holder rewrites the marker every `renew_after` seconds. One that has not been renewed
+    for `stale_after` seconds is left by a run that was stopped, and is taken over: a running
+    job keeps its lock however long it takes, and a stopped one can soon be restarted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stale_after: int = 2 * 3600) -> None:
+    def __init__(self, spark: SparkSession, path: str, stale_after: float = 300, renew_after: float = 30) -> None:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(conf)
         self._stale_after_ms = stale_after * 1000
         self._clock = jvm.java.lang.System
+        self._renew_after = renew_after
+        self._released = threading.Event()
         self._held = False
 
+    def _renew(self) -> None:
+        while not self._released.wait(self._renew_after):
+            self._fs.create(self._path, True).close()
+
     def _create(self) -> bool:
         try:
             self._fs.create(self._path, False).close()
@@ -127,10 +135,14 @@ class RunLock:
             if age < self._stale_after_ms or not (self._fs.delete(self._path, False) and self._create()):
                 raise RuntimeError(f"another run holds {self._path}")
         self._held = True
+        self._renewal = threading.Thread(target=self._renew, daemon=True)
+        self._renewal.start()
         return self
 
     def __exit__(self, *exc: object) -> None:
         if self._held:
+            self._released.set()
+            self._renewal.join()
             self._fs.delete(self._path, False)
 
 

@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     return spark.read.parquet(table_path(root, name))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at `path`. False only if the folder is missing or holds no
+    data files; a table that can't be read is an error for its reader, never an empty table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    return any(not name.startswith(".") and (name[0] != "_" or "=" in name) for name in names)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table in full and return a fresh scan of it; a rerun leaves
     the same rows. Never point `path` at a table `df` reads from."""
@@ -41,10 +52,17 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a DataFrame to SQL under `name` without storing a copy."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Expose the Parquet table at `path` to SQL under `name`, some columns renamed.
+
+    The view is SQL text, so every query of it lists the table's files anew and sees rows
+    that were added since.
+    """
+    selected = ", ".join(
+        f"`{c}` AS `{columns.get(c, c)}`" for c in spark.read.parquet(path).columns
+    )
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {selected} FROM parquet.`{path}`")
+    return spark.table(name)
 
 
 def ensure_layers(spark: SparkSession, names: Sequence[str]) -> None:

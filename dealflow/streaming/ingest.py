@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.model import RAW_COLUMNS
 from dealflow.operators.clean import decode_envelope
 from dealflow.sources.stream import append_raw
+from dealflow.sources.tables import has_data
 
 
 def ingest_available(stream: DataFrame, table_path: str, checkpoint: str) -> int:
@@ -32,9 +33,8 @@ def read_raw(spark: SparkSession, table_path: str) -> DataFrame:
 
 def raw_log_or_empty(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw log, or an empty frame of its columns before the first drain."""
-    try:
+    if has_data(spark, table_path):
         return read_raw(spark, table_path)
-    except Exception:
-        schema = "deal_id string, raw_payload string, topic string, _kafka_partition int, " \
-                 "_kafka_offset bigint, _kafka_timestamp timestamp, _ingested_at timestamp"
-        return spark.createDataFrame([], schema).select(*[F.col(c) for c in RAW_COLUMNS])
+    schema = "deal_id string, raw_payload string, topic string, _kafka_partition int, " \
+             "_kafka_offset bigint, _kafka_timestamp timestamp, _ingested_at timestamp"
+    return spark.createDataFrame([], schema).select(*[F.col(c) for c in RAW_COLUMNS])

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dealflow.sources.tables import has_data
+
 KEY = "_key"
 BATCH = "_batch"
 
@@ -51,12 +53,9 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def read_latest(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
     """The current row of every key: the one written by the latest micro-batch."""
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not has_data(spark, table_path):
         return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(table_path)
     cols = [c for c in stored.columns if c not in (KEY, BATCH)]
     return (
         stored.groupBy(KEY)

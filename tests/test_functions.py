@@ -7,9 +7,14 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+from pyspark.sql import functions as F
+
 from dealflow.functions.numeric import half_up_ratio, rounded_percent
+from dealflow.functions.payload import event_fields, parse_variants
 from dealflow.functions.stages import bucket_of, stage_rank, win_probability
 from dealflow.functions.time import utc_date, utc_hour_start, utc_text, week_start, whole_hours
+from dealflow.operators.sampling import sample_events
+from dealflow.sources.tables import publish_view
 
 UTC = dt.timezone.utc
 
@@ -67,3 +72,25 @@ def test_stage_expressions(spark):
         (1, Decimal("0.1"), "open"), (2, Decimal("0.3"), "open"), (3, Decimal("0.7"), "won"),
         (4, Decimal("1.0"), "won"), (5, Decimal("0.0"), "lost"), (5, Decimal("0.0"), None), (5, Decimal("0.0"), None),
     ]
+
+
+def test_only_a_whole_json_object_is_parsed(spark):
+    texts = ['{"deal_id": "a"}', "{'deal_id': 'a'}", '{"deal_id": "a"} x', '{"deal_id": "a"}{"deal_id": "b"}',
+             '{"deal_id": "a"}, {"deal_id": "b"}', ' {"deal_id": "a"}\n', "[1]", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select(
+        "n", event_fields(parse_variants(F.col("text")))["deal_id"].alias("deal_id")).orderBy("n").collect()
+    assert [r.deal_id for r in rows] == ["a", None, None, None, None, "a", None, None, None]
+
+
+def test_a_view_sees_rows_added_later(spark, tmp_path):
+    path = str(tmp_path / "log")
+    spark.range(10).write.parquet(path)
+    assert publish_view(spark, "added_later", path, {"id": "deal"}).columns == ["deal"]
+    spark.range(10).write.mode("append").parquet(path)
+    assert spark.sql("SELECT deal FROM added_later").count() == 20
+
+
+def test_a_sample_does_not_depend_on_the_layout(spark):
+    rows = spark.range(20_000).select((F.col("id") % 12).alias("_kafka_partition"), F.col("id").alias("_kafka_offset"))
+    first, second = (sorted(sample_events(r, 0.05).collect()) for r in (rows, rows.repartition(7)))
+    assert first == second and 800 < len(first) < 1200

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,48 @@ def test_history_after_each_batch_equals_rebuild_of_batches_so_far(spark, root):
         got = incremental.merge_history(batch, f"{run}/events", f"{run}/history", str(i), buckets=8)
         so_far = staged.where(F.col("_ingested_at") <= F.lit(stamp))
         assert_same_rows(spark_rows(got), spark_rows(deal_history(so_far)))
+
+
+def one_event_per_day(spark, rows):
+    """Made-up raw messages: (event id, broker day, offset)."""
+    payload = '{"event_id": "%s", "deal_id": "d", "event_type": "deal_created", "new_stage": "Enquiry"}'
+    messages = [("d", payload % e, "t", 0, offset, dt.datetime(2026, 6, day, 12)) for e, day, offset in rows]
+    return raw_from_messages(spark.createDataFrame(
+        messages, "key string, value string, topic string, partition int, offset long, timestamp timestamp"))
+
+
+def test_a_day_left_without_events_is_emptied(spark):
+    path = os.path.join(tempfile.mkdtemp(), "clean")
+    incremental.merge_clean(one_event_per_day(spark, [("a", 5, 50), ("b", 6, 60)]), path)
+    merged = incremental.merge_clean(one_event_per_day(spark, [("a", 2, 20)]), path)
+    assert sorted((r.event_id, r._kafka_offset) for r in merged.collect()) == [("a", 20), ("b", 60)]
+
+
+def test_an_unreadable_log_stops_the_merge_and_stays(spark):
+    path = os.path.join(tempfile.mkdtemp(), "clean")
+    incremental.merge_clean(one_event_per_day(spark, [("a", 5, 50), ("b", 6, 60), ("c", 7, 70)]), path)
+    files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    for damaged in files:
+        os.unlink(os.path.join(os.path.dirname(damaged), f".{os.path.basename(damaged)}.crc"))
+        with open(damaged, "r+b") as file:
+            file.truncate(20)
+    with pytest.raises(Exception):
+        incremental.merge_clean(one_event_per_day(spark, [("z", 8, 80)]), path)
+    assert all(os.path.getsize(f) == 20 for f in files)
+
+
+def test_a_snapshot_day_without_rows_replaces_the_old_one(spark, root):
+    history = spark.read.parquet(os.path.join(root, "deal_versions.parquet"))
+    path = os.path.join(tempfile.mkdtemp(), "snap")
+    day = dt.date(2026, 9, 1)
+    assert incremental.extend_snapshot(history, path, [day]).count() > 0
+    assert incremental.extend_snapshot(history.limit(0), path, [day]).count() == 0
+
+
+def test_a_live_lock_is_renewed(spark):
+    path = os.path.join(tempfile.mkdtemp(), "_run.lock")
+    with refresh.RunLock(spark, path, stale_after=2, renew_after=0.2):
+        time.sleep(3)
+        with pytest.raises(RuntimeError, match="another run"):
+            with refresh.RunLock(spark, path, stale_after=2):
+                pass
