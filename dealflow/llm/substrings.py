@@ -10,7 +10,6 @@ exactly the passages that repeat.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from math import ceil
 
@@ -23,10 +22,34 @@ from dealflow.llm.common import text_blocks, text_bytes
 
 LENGTH = 50
 SEED = 12
-SUFFIXES_PER_GROUP = 1_500_000
+SUFFIXES_PER_GROUP = 2_000_000
+BYTES_AT_ONCE = 4 << 20
 PIECE = np.dtype([("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("suffixes", "<i4")])
 
 
+def pack(data: bytes) -> bytes:
+    """Compressed bytes, with their length in front."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 4).compress(data, asbytes=True)
+
+
+def unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def pack_pieces(pieces: np.ndarray) -> bytes:
+    """Pieces in text order, as differences of ids and byte planes, which compress well."""
+    changed = pieces.copy()
+    changed["doc_id"][1:] -= pieces["doc_id"][:-1]
+    return pack(changed.view(np.uint8).reshape(-1, PIECE.itemsize).T.tobytes())
+
+
+def unpack_pieces(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(unpack(packed), np.uint8).reshape(PIECE.itemsize, -1)
+    pieces = np.ascontiguousarray(planes.T).view(PIECE).ravel()
+    pieces["doc_id"] = np.cumsum(pieces["doc_id"])
+    return pieces
+
+
 def _words(data: np.ndarray, order: str) -> np.ndarray:
     """The eight bytes from every position of `data` on, as one integer each."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
@@ -86,7 +109,7 @@ def later_passages(docs: DataFrame) -> DataFrame:
     groups = ceil(total / SUFFIXES_PER_GROUP) or 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BYTES_AT_ONCE):
             data, bounds = text_bytes(block.column("text"))
             owner, first, count, least = cut_pieces(data, bounds)
             pieces = np.empty(len(owner), PIECE)
@@ -100,17 +123,17 @@ def later_passages(docs: DataFrame) -> DataFrame:
             for a, b in zip(edges[:-1], edges[1:]):
                 mine = order[a:b]
                 names.append(int(target[mine[0]]))
-                tables.append(pieces[mine].tobytes())
+                tables.append(pack_pieces(pieces[mine]))
                 spans = zip(first[mine].tolist(), (first[mine] + count[mine] + LENGTH - 1).tolist())
-                texts.append(zlib.compress(b"".join(data[i:j].tobytes() for i, j in spans), 1))
+                texts.append(pack(b"".join(data[i:j].tobytes() for i, j in spans)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int64()), pa.array(tables, pa.binary()), pa.array(texts, pa.binary())],
                 ["group", "pieces", "content"],
             )
 
     def sort(table: pa.Table) -> pa.Table:
-        pieces = np.frombuffer(b"".join(table["pieces"].to_pylist()), PIECE)
-        data = np.frombuffer(b"".join(map(zlib.decompress, table["content"].to_pylist())), np.uint8)
+        pieces = np.concatenate([unpack_pieces(p) for p in table["pieces"].to_pylist()])
+        data = np.frombuffer(b"".join(map(unpack, table["content"].to_pylist())), np.uint8)
         counts = pieces["suffixes"].astype(np.int64)
         begins = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
         owner = np.repeat(np.arange(len(pieces)), counts)
