@@ -26,7 +26,7 @@ from dealflow.workspace import new_run_dir
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-POSTINGS_PER_SHARD = 3_000_000
+POSTINGS_PER_SHARD = 1_000_000
 FIRST_BLOCKS = 4
 
 
