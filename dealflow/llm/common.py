@@ -16,7 +16,7 @@ from dealflow.workspace import new_run_dir
 
 HOT_KEYS = 256
 SALTS = 64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
