@@ -91,7 +91,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Delete runs of lines of `least_words` words or more that occur earlier in the corpus.
 
-    Earlier means in a document with a smaller id (null first), or further up in the same text.
+    Earlier means in a document with a smaller id (null first), or further up in the same text;
+    a line repeated over and over is reduced to its first occurrence.
     Returns `docs` with the new text and the number of deleted lines in `removed`. Shorter
     runs, null and empty texts stay as they are; rows that repeat both id and text are one
     document and get the same result.
