@@ -39,7 +39,7 @@ from dealflow.sources.publish import encode_events, order_for_publish
 from dealflow.sources.stream import read_event_stream
 from dealflow.sources.tables import export_marts, publish_view, read_table, table_path
 from dealflow.streaming import clean_stream, monitors
-from dealflow.streaming.ingest import ingest_available, read_raw
+from dealflow.streaming.ingest import ingest_available, raw_log_or_empty
 from dealflow.workspace import new_run_dir, shared_dir
 
 # Default parameters of the reports.
@@ -360,31 +360,33 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- streams ---------------------------------------------------------------------------
+# Given a `folder`, a stream job keeps its table and progress there, and the next call with the
+# same folder reads only messages that arrived since; without one every call starts afresh.
 
-def ingest_deal_stream(spark: SparkSession, root: str) -> DataFrame:
+def ingest_deal_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Drain the topic into an append-only raw log and return the raw log."""
-    run = new_run_dir(spark, "ingest")
+    run = folder or new_run_dir(spark, "ingest")
     ingest_available(_message_stream(spark, root), f"{run}/raw_log", f"{run}/checkpoint")
-    return read_raw(spark, f"{run}/raw_log").select(*RAW_COLUMNS)
+    return raw_log_or_empty(spark, f"{run}/raw_log").select(*RAW_COLUMNS)
 
 
-def stream_clean_events(spark: SparkSession, root: str) -> DataFrame:
+def stream_clean_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Keep a clean table current from the message stream; return it when drained."""
-    run = new_run_dir(spark, "clean-stream")
+    run = folder or new_run_dir(spark, "clean-stream")
     return clean_stream.stream_clean_events(_message_stream(spark, root), f"{run}/clean", f"{run}/checkpoint")
 
 
-def stream_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_stage_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Deals by latest stage, maintained from the event log read as a stream."""
-    run = new_run_dir(spark, "stage-counts")
+    run = folder or new_run_dir(spark, "stage-counts")
     schema = _log(spark, root).schema
     events = spark.readStream.schema(schema).option("pathGlobFilter", "deal_log.parquet").parquet(root)
     return monitors.stream_stage_counts(events, f"{run}/state", f"{run}/checkpoint")
 
 
-def message_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def message_volume_by_hour(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Messages, distinct keys and payload bytes per hour, from the message stream."""
-    run = new_run_dir(spark, "message-volume")
+    run = folder or new_run_dir(spark, "message-volume")
     return monitors.stream_message_volume(_message_stream(spark, root), f"{run}/state", f"{run}/checkpoint")
 
 
@@ -399,9 +401,10 @@ def refresh_marts(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE) -
     return refresh.refresh_marts(raw, new_run_dir(spark, "refresh"), as_of)
 
 
-def hourly_deal_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+def hourly_deal_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE,
+                        folder: str | None = None) -> DataFrame:
     """Drain new messages into the raw log, then run the whole refresh from it."""
-    run = new_run_dir(spark, "hourly")
+    run = folder or new_run_dir(spark, "hourly")
     return refresh.hourly_deal_refresh(
         _message_stream(spark, root), f"{run}/raw_log", f"{run}/ingest-checkpoint", f"{run}/tables", as_of
     )

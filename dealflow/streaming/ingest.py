@@ -11,9 +11,9 @@ from dealflow.sources.stream import append_raw
 from dealflow.sources.tables import has_data
 
 
-def ingest_available(stream: DataFrame, table_path: str, checkpoint: str) -> int:
+def ingest_available(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Append everything that arrived since the last checkpoint to the raw log, then
-    stop. Returns the number of rows the raw log holds afterwards.
+    stop.
 
     One writer per checkpoint; a rerun with no new messages appends nothing. Envelope
     columns the source adds later are appended too; `read_raw` merges the schemas.
@@ -23,7 +23,6 @@ def ingest_available(stream: DataFrame, table_path: str, checkpoint: str) -> int
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_raw(stream.sparkSession, table_path).count()
 
 
 def read_raw(spark: SparkSession, table_path: str) -> DataFrame:

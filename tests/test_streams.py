@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow import jobs
 from dealflow.model import CLEAN_COLUMNS
 from dealflow.operators.clean import raw_from_messages, rebuild_clean
 from dealflow.operators.messages import message_volume_by_hour
@@ -43,10 +45,13 @@ def test_ingest_drains_and_resumes(spark, messages):
     early = _split(messages, src)
     n_late = spark.read.parquet(os.path.join(src, "part=1")).count()
     raw, cp = os.path.join(out, "raw"), os.path.join(out, "cp")
-    assert ingest_available(_stream(spark, src), raw, cp) == n_late
-    assert ingest_available(_stream(spark, src), raw, cp) == n_late
+    ingest_available(_stream(spark, src), raw, cp)
+    assert read_raw(spark, raw).count() == n_late
+    ingest_available(_stream(spark, src), raw, cp)
+    assert read_raw(spark, raw).count() == n_late
     early.coalesce(1).write.parquet(os.path.join(src, "part=2"))
-    assert ingest_available(_stream(spark, src), raw, cp) == messages.count()
+    ingest_available(_stream(spark, src), raw, cp)
+    assert read_raw(spark, raw).count() == messages.count()
     log = read_raw(spark, raw)
     assert log.select("topic", "_kafka_partition", "_kafka_offset").distinct().count() == messages.count()
     want = raw_from_messages(messages).drop("_ingested_at")
@@ -101,7 +106,26 @@ def test_raw_log_accepts_added_envelope_columns(spark, messages):
     with_headers.coalesce(1).write.parquet(os.path.join(src, "b"))
     schema = messages.schema.add("headers", "string")
     stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src))
-    assert ingest_available(stream, raw, cp) == 15
+    ingest_available(stream, raw, cp)
+    assert read_raw(spark, raw).count() == 15
     log = read_raw(spark, raw)
     assert "_kafka_headers" in log.columns
     assert log.where("_kafka_headers = 'h=1'").count() >= 5
+
+
+def test_jobs_resume_in_a_lasting_folder(spark, messages):
+    root, folder = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def arrive(rows, day):
+        os.makedirs(os.path.join(root, f"day={day}"))
+        pq.write_table(rows.toArrow(), os.path.join(root, f"day={day}", "deal_messages.parquet"))
+
+    arrive(messages.where("partition < 6"), 1)
+    first = jobs.ingest_deal_stream(spark, root, folder)
+    assert first.count() == messages.where("partition < 6").count()
+    loaded = first.agg(F.max("_ingested_at")).first()[0]
+    arrive(messages.where("partition >= 6"), 2)
+    both = jobs.ingest_deal_stream(spark, root, folder)
+    assert both.count() == messages.count()
+    assert both.where(F.col("_ingested_at") > F.lit(loaded)).count() == messages.where("partition >= 6").count()
+    assert jobs.ingest_deal_stream(spark, root, folder).count() == messages.count()
