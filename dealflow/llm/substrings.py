@@ -6,6 +6,10 @@ passage: equal passages share it, and so do most neighbours in a text, which tra
 one piece. Each task then sorts its suffixes by eight bytes at a time, most significant first,
 and drops those that are alone as soon as they are; what is left after `LENGTH` bytes are
 exactly the passages that repeat.
+
+Passages under a seed that is frequent in the whole corpus are combined before the shuffle: of
+equal ones in a block of texts only those of the smallest document travel on, and a hash of the
+whole passage spreads them, so that no task sorts all texts that share a common passage.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ from dealflow.llm.common import text_blocks, text_bytes
 LENGTH = 50
 SEED = 12
 SUFFIXES_PER_GROUP = 2_000_000
+FREQUENT = SUFFIXES_PER_GROUP // 4
+COUNTED_SHARE = 16
 BYTES_AT_ONCE = 4 << 20
 PIECE = np.dtype([("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("suffixes", "<i4")])
 
@@ -102,20 +109,100 @@ def repeated_suffixes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.
     return chosen, group
 
 
+def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All positions of runs given by their first position and their length."""
+    return np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+
+
+def runs(at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring positions with one owner begin in `at`, and their lengths."""
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
+    heads = np.flatnonzero(new)
+    return heads, np.diff(np.append(heads, len(at)))
+
+
+def repeated_later(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Ascending indices into `at` of suffixes that equal one with a smaller id."""
+    chosen, group = repeated_suffixes(data, at)
+    smallest = np.full(group.max() + 1 if len(group) else 0, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, group, ids[chosen])
+    return np.sort(chosen[ids[chosen] > smallest[group]])
+
+
+def _passage_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the whole passages that start at positions `at`."""
+    words = _words(data, "<")
+    hashes = np.zeros(len(at), np.uint64)
+    for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        hashes = (hashes ^ words[at + depth]) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def frequent_seeds(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of seeds that stand for more than about `FREQUENT` passages of `docs`.
+
+    Estimated from every sixteenth document, chosen by hash. The estimate decides only where
+    passages are compared, never the result. At most one seed per `FREQUENT` bytes of text
+    comes to the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text", BYTES_AT_ONCE):
+            _, _, sizes, least = cut_pieces(*text_bytes(block.column("text")))
+            seeds, index = np.unique(least, return_inverse=True)
+            passages = np.bincount(index, sizes, len(seeds)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(passages)], ["seed", "passages"])
+
+    counted = docs.where(F.pmod(F.xxhash64("doc_id", "tag"), F.lit(COUNTED_SHARE)) == 0).select("text")
+    found = counted.mapInArrow(count, "seed long, passages long").groupBy("seed").agg(F.sum("passages").alias("n"))
+    seeds = found.where(F.col("n") * COUNTED_SHARE > FREQUENT).select("seed").toArrow()["seed"]
+    return np.sort(seeds.to_numpy().astype(np.int64).view(np.uint64))
+
+
+def batch(groups: list[int], pieces: list[bytes], content: list[bytes | None]) -> pa.RecordBatch:
+    """Packed pieces with their bytes, or, without bytes, passages known to be later ones."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(groups, pa.int64()), pa.array(pieces, pa.binary()), pa.array(content, pa.binary())],
+        ["group", "pieces", "content"],
+    )
+
+
 def later_passages(docs: DataFrame) -> DataFrame:
     """Byte ranges of `docs` (doc_id, tag, text) covered by passages of 50 bytes that also start
     in a document with a smaller id: (doc_id, tag, first, end). Ranges may overlap."""
+    docs = docs.where("doc_id is not null").select("doc_id", "tag", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = ceil(total / SUFFIXES_PER_GROUP) or 1
+    frequent = frequent_seeds(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BYTES_AT_ONCE):
             data, bounds = text_bytes(block.column("text"))
             owner, first, count, least = cut_pieces(data, bounds)
-            pieces = np.empty(len(owner), PIECE)
-            pieces["doc_id"] = block.column("doc_id").to_numpy()[owner]
-            pieces["tag"] = block.column("tag").to_numpy()[owner]
-            pieces["start"], pieces["suffixes"] = first - bounds[owner], count
+            ids, tags = block.column("doc_id").to_numpy(), block.column("tag").to_numpy()
+
+            def table(owner: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+                rows = np.empty(len(owner), PIECE)
+                rows["doc_id"], rows["tag"] = ids[owner], tags[owner]
+                rows["start"], rows["suffixes"] = first - bounds[owner], count
+                return rows
+
+            common = np.isin(least, frequent)
+            if common.any():
+                at = spread(first[common], count[common])
+                holder = np.repeat(owner[common], count[common])
+                later = repeated_later(data, at, ids[holder])
+                heads, sizes = runs(at[later], holder[later])
+                known = table(holder[later[heads]], at[later[heads]], sizes)
+                if len(known):
+                    yield batch([int(known["doc_id"][0]) % groups], [pack_pieces(known)], [None])
+                at, holder = np.delete(at, later), np.delete(holder, later)
+                owner, first = np.append(owner[~common], holder), np.append(first[~common], at)
+                count = np.append(count[~common], np.ones(len(at), np.int64))
+                least = np.append(least[~common], _passage_hashes(data, at))
+            pieces = table(owner, first, count)
             target = (least >> np.uint64(20)) % np.uint64(groups)
             order = np.argsort(target, kind="stable")
             edges = np.flatnonzero(np.diff(target[order], prepend=np.uint64(groups), append=np.uint64(groups)))
@@ -126,36 +213,29 @@ def later_passages(docs: DataFrame) -> DataFrame:
                 tables.append(pack_pieces(pieces[mine]))
                 spans = zip(first[mine].tolist(), (first[mine] + count[mine] + LENGTH - 1).tolist())
                 texts.append(pack(b"".join(data[i:j].tobytes() for i, j in spans)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.array(tables, pa.binary()), pa.array(texts, pa.binary())],
-                ["group", "pieces", "content"],
-            )
+            yield batch(names, tables, texts)
 
     def sort(table: pa.Table) -> pa.Table:
-        pieces = np.concatenate([unpack_pieces(p) for p in table["pieces"].to_pylist()])
+        known = [unpack_pieces(p) for p in table.filter(pc.field("content").is_null())["pieces"].to_pylist()]
+        table = table.filter(pc.field("content").is_valid())
+        pieces = np.concatenate([np.empty(0, PIECE), *(unpack_pieces(p) for p in table["pieces"].to_pylist())])
         data = np.frombuffer(b"".join(map(unpack, table["content"].to_pylist())), np.uint8)
         counts = pieces["suffixes"].astype(np.int64)
-        begins = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
+        at = spread(np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1), counts)
         owner = np.repeat(np.arange(len(pieces)), counts)
-        inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        chosen, group = repeated_suffixes(data, begins[owner] + inner)
-        ids = pieces["doc_id"][owner[chosen]]
-        smallest = np.full(group.max() + 1 if len(group) else 0, np.iinfo(np.int64).max)
-        np.minimum.at(smallest, group, ids)
-        later = np.sort(chosen[ids > smallest[group]])
-        new = np.ones(len(later), bool)
-        new[1:] = (later[1:] != later[:-1] + 1) | (owner[later[1:]] != owner[later[:-1]])
-        heads = np.flatnonzero(new)
-        tails = np.append(heads[1:], len(later))[: len(heads)] - 1
-        piece = pieces[owner[later[heads]]]
+        later = repeated_later(data, at, pieces["doc_id"][owner])
+        heads, sizes = runs(at[later], owner[later])
+        found = pieces[owner[later[heads]]]
+        found["start"] += later[heads] - (np.cumsum(counts) - counts)[owner[later[heads]]]
+        found["suffixes"] = sizes
+        found = np.concatenate([found, *known])
+        first = found["start"].astype(np.int64)
         return pa.table({
-            "doc_id": piece["doc_id"], "tag": piece["tag"],
-            "first": piece["start"] + inner[later[heads]], "end": piece["start"] + inner[later[tails]] + LENGTH,
+            "doc_id": found["doc_id"], "tag": found["tag"], "first": first, "end": first + found["suffixes"] + LENGTH - 1,
         })
 
     return (
-        docs.where("doc_id is not null").select("doc_id", "tag", "text")
-        .mapInArrow(cut, "group long, pieces binary, content binary")
+        docs.mapInArrow(cut, "group long, pieces binary, content binary")
         .groupBy("group").applyInArrow(sort, "doc_id long, tag int, first long, end long")
     )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from dealflow.llm import substrings
 
 
@@ -26,8 +28,11 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return sorted(out, key=str)
 
 
-def test_passages_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("frequent", [10, 1_000_000])
+def test_passages_equal_brute_force(spark, monkeypatch, frequent):
     monkeypatch.setattr(substrings, "SUFFIXES_PER_GROUP", 5_000)
+    monkeypatch.setattr(substrings, "FREQUENT", frequent)
+    monkeypatch.setattr(substrings, "COUNTED_SHARE", 1)
     rng = random.Random(4)
     text = "".join(rng.choices("abcdé \n", k=3000))
     rows = [(None, text), (1, None), (2, ""), (3, text[:50]), (4, text[:49]), (5, "a" * 300), (6, "a" * 70), (6, "a" * 70)]
