@@ -60,7 +60,7 @@ def unpack_pieces(packed: bytes) -> np.ndarray:
 def _words(data: np.ndarray, order: str) -> np.ndarray:
     """The eight bytes from every position of `data` on, as one integer each."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    return np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(order + "u8").ravel()
+    return np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(order + "u8").ravel().astype(np.uint64, copy=False)
 
 
 def cut_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,13 +91,29 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return owner[at], inside[at], np.diff(np.append(at, len(inside))), least[at]
 
 
+def _passage_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the whole passages that start at positions `at`, given all positions' words."""
+    hashes = np.zeros(len(at), np.uint64)
+    for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        hashes = (hashes ^ words[at + depth]) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 def repeated_suffixes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of `data` at positions `at` through `LENGTH` bytes.
 
-    Returns indices into `at` of those that have an equal, and their group numbers.
+    Returns indices into `at` of those that have an equal, and their group numbers. Suffixes
+    whose hash over all `LENGTH` bytes is unique have none and are left out of the sort.
     """
     words = _words(data, ">")
-    chosen, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    hashes = _passage_hashes(words, at)
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    shared = np.zeros(len(at), bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    chosen = np.flatnonzero(shared)
+    group = np.zeros(len(chosen), np.int64)
     for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
         digit = words[at[chosen] + depth]
         order = np.lexsort((digit, group)) if depth else np.argsort(digit)
@@ -130,16 +146,6 @@ def repeated_later(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndar
     return np.sort(chosen[ids[chosen] > smallest[group]])
 
 
-def _passage_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hashes of the whole passages that start at positions `at`."""
-    words = _words(data, "<")
-    hashes = np.zeros(len(at), np.uint64)
-    for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
-        hashes = (hashes ^ words[at + depth]) * np.uint64(0xBF58476D1CE4E5B9)
-        hashes ^= hashes >> np.uint64(29)
-    return hashes
-
-
 def frequent_seeds(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of seeds that stand for more than about `FREQUENT` passages of `docs`.
 
@@ -201,7 +207,7 @@ def later_passages(docs: DataFrame) -> DataFrame:
                 at, holder = np.delete(at, later), np.delete(holder, later)
                 owner, first = np.append(owner[~common], holder), np.append(first[~common], at)
                 count = np.append(count[~common], np.ones(len(at), np.int64))
-                least = np.append(least[~common], _passage_hashes(data, at))
+                least = np.append(least[~common], _passage_hashes(_words(data, ">"), at))
             pieces = table(owner, first, count)
             target = (least >> np.uint64(20)) % np.uint64(groups)
             order = np.argsort(target, kind="stable")
