@@ -177,7 +177,8 @@ def batch(groups: list[int], pieces: list[bytes], content: list[bytes | None]) -
 
 def later_passages(docs: DataFrame) -> DataFrame:
     """Byte ranges of `docs` (doc_id, tag, text) covered by passages of 50 bytes that also start
-    in a document with a smaller id: (doc_id, tag, first, end). Ranges may overlap."""
+    in a document with a smaller id: (doc_id, tag, bounds). Ranges may overlap; `bounds` holds the
+    first position in its upper 32 bits and the end in its lower ones."""
     docs = docs.where("doc_id is not null").select("doc_id", "tag", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = ceil(total / SUFFIXES_PER_GROUP) or 1
@@ -236,13 +237,12 @@ def later_passages(docs: DataFrame) -> DataFrame:
         found["suffixes"] = sizes
         found = np.concatenate([found, *known])
         first = found["start"].astype(np.int64)
-        return pa.table({
-            "doc_id": found["doc_id"], "tag": found["tag"], "first": first, "end": first + found["suffixes"] + LENGTH - 1,
-        })
+        end = first + found["suffixes"] + LENGTH - 1
+        return pa.table({"doc_id": found["doc_id"], "tag": found["tag"], "bounds": first << 32 | end})
 
     return (
         docs.mapInArrow(cut, "group long, pieces binary, content binary")
-        .groupBy("group").applyInArrow(sort, "doc_id long, tag int, first long, end long")
+        .groupBy("group").applyInArrow(sort, "doc_id long, tag int, bounds long")
     )
 
 
@@ -258,19 +258,24 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.hash(F.col(text)).alias("tag"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
     )
-    ranges = later_passages(rows).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
+    ranges = later_passages(rows).groupBy("doc_id", "tag").agg(F.collect_list("bounds").alias("ranges"))
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        return pa.array([pack(text.as_buffer().to_pybytes()) for text in texts], pa.binary())
 
     @F.arrow_udf("struct<removed long, spans long, kept binary>")
     def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         removed, spans, kept = [], [], []
         for text, found in zip(texts, ranges):
-            data = text.as_py()
+            data = unpack(text.as_py())
             if not found.is_valid:
                 removed.append(0), spans.append(0), kept.append(data)
                 continue
             steps = np.zeros(len(data) + 1, np.int64)
-            np.add.at(steps, found.values.field("first").to_numpy(), 1)
-            np.add.at(steps, found.values.field("end").to_numpy(), -1)
+            bounds = found.values.to_numpy()
+            np.add.at(steps, bounds >> 32, 1)
+            np.add.at(steps, bounds & 0xFFFFFFFF, -1)
             gone = np.cumsum(steps[:-1]) > 0
             removed.append(int(gone.sum()))
             spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
@@ -281,8 +286,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         )
 
     return (
-        rows.join(ranges, ["doc_id", "tag"], "left")
-        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "ranges").alias("out"))
+        rows.select("doc_id", "tag", F.octet_length("text").cast("long").alias("n_bytes"), compress("text").alias("text"))
+        .join(ranges, ["doc_id", "tag"], "left")
+        .select("doc_id", "n_bytes", remove("text", "ranges").alias("out"))
         .select("doc_id", "n_bytes", F.col("out.removed").alias("n_removed"), F.col("out.spans").alias("n_spans"),
                 F.col("out.kept").alias("kept"))
     )
