@@ -7,14 +7,15 @@ one piece. Each task then sorts its suffixes by eight bytes at a time, most sign
 and drops those that are alone as soon as they are; what is left after `LENGTH` bytes are
 exactly the passages that repeat.
 
-Passages under a seed that is frequent in the whole corpus are combined before the shuffle: of
-equal ones in a block of texts only those of the smallest document travel on, and a hash of the
-whole passage spreads them, so that no task sorts all texts that share a common passage.
+Passages under a seed that is frequent in the whole corpus are spread by a longer seed, and where
+that is frequent too, by the whole passage. Of equal ones among the latter, only those of the
+smallest document in a block of texts travel on, so that no task sorts all texts that share a
+common passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from dealflow.llm.common import text_blocks, text_bytes
 
 LENGTH = 50
-SEED = 12
+SEEDS = (12, 32)
 SUFFIXES_PER_GROUP = 2_000_000
 FREQUENT = SUFFIXES_PER_GROUP // 4
 COUNTED_SHARE = 16
@@ -63,41 +64,36 @@ def _words(data: np.ndarray, order: str) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(order + "u8").ravel().astype(np.uint64, copy=False)
 
 
-def cut_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring passages with the same smallest seed hash.
+def _depths(length: int) -> list[int]:
+    """Where to read eight bytes at a time to cover `length` bytes."""
+    return [*range(0, length - 8, 8), length - 8]
 
-    Returns each run's text number, first position in `data`, number of passages and hash.
-    """
-    none = np.zeros(0, np.int64)
-    if len(data) < LENGTH:
-        return none, none, none, none.astype(np.uint64)
-    words = _words(data, "<")
-    count = len(data) - SEED + 1
-    least = words[:count] * np.uint64(0x9E3779B97F4A7C15) ^ words[SEED - 8 :][:count] * np.uint64(0xC2B2AE3D27D4EB4F)
-    least ^= least >> np.uint64(29)
-    least *= np.uint64(0xBF58476D1CE4E5B9)
-    width, span = 1, LENGTH - SEED + 1
+
+def _hashes(digits: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash per position of byte strings given as arrays of their successive digits."""
+    hashes = np.uint64(0)
+    for digit in digits:
+        hashes = (hashes ^ digit) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of every passage that lies inside one text, and the text's number."""
+    counts = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
+    return spread(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+
+def least_seeds(words: np.ndarray, length: int) -> np.ndarray:
+    """The smallest hash of the seeds of `length` bytes in the passage at every position."""
+    count = len(words) - length + 1
+    least = _hashes(words[depth : depth + count] for depth in _depths(length))
+    width, span = 1, LENGTH - length + 1
     while width < span:
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(least)]
-    inside = np.flatnonzero(np.arange(len(least)) + LENGTH <= bounds[owner + 1])
-    if not len(inside):
-        return none, none, none, none.astype(np.uint64)
-    least, owner = least[inside], owner[inside]
-    first = np.concatenate(([True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])))
-    at = np.flatnonzero(first)
-    return owner[at], inside[at], np.diff(np.append(at, len(inside))), least[at]
-
-
-def _passage_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hashes of the whole passages that start at positions `at`, given all positions' words."""
-    hashes = np.zeros(len(at), np.uint64)
-    for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
-        hashes = (hashes ^ words[at + depth]) * np.uint64(0xBF58476D1CE4E5B9)
-        hashes ^= hashes >> np.uint64(29)
-    return hashes
+    return least
 
 
 def repeated_suffixes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +103,14 @@ def repeated_suffixes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.
     whose hash over all `LENGTH` bytes is unique have none and are left out of the sort.
     """
     words = _words(data, ">")
-    hashes = _passage_hashes(words, at)
+    hashes = _hashes(words[at + depth] for depth in _depths(LENGTH))
     order = np.argsort(hashes)
     same = np.diff(hashes[order]) == 0
     shared = np.zeros(len(at), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
     chosen = np.flatnonzero(shared)
     group = np.zeros(len(chosen), np.int64)
-    for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+    for depth in _depths(LENGTH):
         digit = words[at[chosen] + depth]
         order = np.lexsort((digit, group)) if depth else np.argsort(digit)
         chosen, group, digit = chosen[order], group[order], digit[order]
@@ -130,10 +126,12 @@ def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
 
 
-def runs(at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of neighbouring positions with one owner begin in `at`, and their lengths."""
+def runs(at: np.ndarray, *marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring positions with equal marks begin in `at`, and their lengths."""
     new = np.ones(len(at), bool)
-    new[1:] = (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
+    new[1:] = at[1:] != at[:-1] + 1
+    for mark in marks:
+        new[1:] |= mark[1:] != mark[:-1]
     heads = np.flatnonzero(new)
     return heads, np.diff(np.append(heads, len(at)))
 
@@ -150,16 +148,17 @@ def frequent_seeds(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of seeds that stand for more than about `FREQUENT` passages of `docs`.
 
     Estimated from every sixteenth document, chosen by hash. The estimate decides only where
-    passages are compared, never the result. At most one seed per `FREQUENT` bytes of text
-    comes to the driver.
+    passages are compared, never the result. At most two seeds per `FREQUENT` bytes of text
+    come to the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BYTES_AT_ONCE):
-            _, _, sizes, least = cut_pieces(*text_bytes(block.column("text")))
-            seeds, index = np.unique(least, return_inverse=True)
-            passages = np.bincount(index, sizes, len(seeds)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(passages)], ["seed", "passages"])
+            data, bounds = text_bytes(block.column("text"))
+            words, (at, _) = _words(data, "<"), passages(bounds)
+            for length in SEEDS if len(at) else ():
+                seeds, counts = np.unique(least_seeds(words, length)[at], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(counts)], ["seed", "passages"])
 
     counted = docs.where(F.pmod(F.xxhash64("doc_id", "tag"), F.lit(COUNTED_SHARE)) == 0).select("text")
     found = counted.mapInArrow(count, "seed long, passages long").groupBy("seed").agg(F.sum("passages").alias("n"))
@@ -187,7 +186,9 @@ def later_passages(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BYTES_AT_ONCE):
             data, bounds = text_bytes(block.column("text"))
-            owner, first, count, least = cut_pieces(data, bounds)
+            at, owner = passages(bounds)
+            if not len(at):
+                continue
             ids, tags = block.column("doc_id").to_numpy(), block.column("tag").to_numpy()
 
             def table(owner: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -196,19 +197,21 @@ def later_passages(docs: DataFrame) -> DataFrame:
                 rows["start"], rows["suffixes"] = first - bounds[owner], count
                 return rows
 
-            common = np.isin(least, frequent)
-            if common.any():
-                at = spread(first[common], count[common])
-                holder = np.repeat(owner[common], count[common])
-                later = repeated_later(data, at, ids[holder])
-                heads, sizes = runs(at[later], holder[later])
-                known = table(holder[later[heads]], at[later[heads]], sizes)
+            words = _words(data, "<")
+            seeds = least_seeds(words, SEEDS[0])[at]
+            common = np.flatnonzero(np.isin(seeds, frequent))
+            if len(common):
+                seeds[common] = least_seeds(words, SEEDS[1])[at[common]]
+                common = common[np.isin(seeds[common], frequent)]
+                seeds[common] = _hashes(words[at[common] + depth] for depth in _depths(LENGTH))
+                later = common[repeated_later(data, at[common], ids[owner[common]])]
+                heads, sizes = runs(at[later], owner[later])
+                known = table(owner[later[heads]], at[later[heads]], sizes)
                 if len(known):
                     yield batch([int(known["doc_id"][0]) % groups], [pack_pieces(known)], [None])
-                at, holder = np.delete(at, later), np.delete(holder, later)
-                owner, first = np.append(owner[~common], holder), np.append(first[~common], at)
-                count = np.append(count[~common], np.ones(len(at), np.int64))
-                least = np.append(least[~common], _passage_hashes(_words(data, ">"), at))
+                at, owner, seeds = (np.delete(x, later) for x in (at, owner, seeds))
+            heads, count = runs(at, owner, seeds)
+            owner, first, least = owner[heads], at[heads], seeds[heads]
             pieces = table(owner, first, count)
             target = (least >> np.uint64(20)) % np.uint64(groups)
             order = np.argsort(target, kind="stable")
