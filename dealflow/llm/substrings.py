@@ -30,7 +30,7 @@ LENGTH = 50
 SEEDS = (12, 32)
 SUFFIXES_PER_GROUP = 2_000_000
 FREQUENT = SUFFIXES_PER_GROUP // 4
-COUNTED_SHARE = 16
+COUNTED_SHARE = 64
 BYTES_AT_ONCE = 4 << 20
 PIECE = np.dtype([("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("suffixes", "<i4")])
 
@@ -147,7 +147,7 @@ def repeated_later(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndar
 def frequent_seeds(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of seeds that stand for more than about `FREQUENT` passages of `docs`.
 
-    Estimated from every sixteenth document, chosen by hash. The estimate decides only where
+    Estimated from one document in 64, chosen by hash. The estimate decides only where
     passages are compared, never the result. At most two seeds per `FREQUENT` bytes of text
     come to the driver.
     """
