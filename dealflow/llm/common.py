@@ -3,6 +3,7 @@ frequent keys spread out, bounded blocks of text inside tasks, and linked groups
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,15 @@ from dealflow.workspace import new_run_dir
 HOT_KEYS = 256
 SALTS = 64
 BLOCK_BYTES = 1 << 20
+# Letters and marks of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana
+# and Chinese characters.
+UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ebd\u0ec0-\u0ece\u1000-\u1049\u1050-\u109f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+)
+# A run of letters and digits; in scripts without spaces, every character.
+WORD = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Line deduplication by winnowing.
+"""Removal of repeated lines.
 
-The unit of a match is the shortest run of whole lines that holds a given number of words.
-Each such window is known by its fingerprint, the smallest of its line hashes, which equal
-windows share wherever they stand. Windows meet on the fingerprint, are extended from it to
-both ends of the window, and all but the first equal one are deleted; runs longer than a window
-are covered by overlapping windows.
+A line of a few words is a match by itself. Blank lines, bare punctuation and lines of one or two
+words are too common for that; they match in runs, together with their neighbours. The unit of a
+match is therefore the shortest run of whole lines that weighs enough. Such windows are equal if
+their 128-bit hashes are, and all but the first equal one are deleted; longer repeated runs are
+covered by overlapping windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +18,31 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.common import attach, materialize, text_blocks
+from dealflow.llm.common import WORD, attach, materialize, text_blocks
 
-LEAST_WORDS = 10
-WINDOW_SCHEMA = pa.schema([("row_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-                           ("fingerprint", pa.int64()), ("content", pa.int64())])
+LEAST_WORDS = 3
+# Lines of fewer words match in runs that hold this many.
+RUN_WORDS = 10
 
 
-def line_windows(text: str, least_words: int) -> list[tuple[int, int, int, int]]:
-    """(first line, last line, fingerprint, content hash) of every shortest window.
+def line_windows(text: str, least_words: int) -> list[tuple[int, int, bytes]]:
+    """(first line, last line, hash) of every shortest window.
 
     A window is shortest seen from its first or its last line, so that the windows inside a
     repeated run cover all of it. Lines are compared without white space at their ends.
     """
     lines = [line.strip() for line in text.split("\n")]
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    words = np.concatenate(([0], np.cumsum([len(line.split()) for line in lines])))
+    weights = [
+        RUN_WORDS if sum(1 for _ in islice(WORD.finditer(line), least_words)) == least_words else len(line.split())
+        for line in lines
+    ]
+    weight = np.concatenate(([0], np.cumsum(weights)))
     starts = np.arange(len(lines))
-    ends = np.searchsorted(words, words[:-1] + least_words)
+    ends = np.searchsorted(weight, weight[:-1] + RUN_WORDS)
     forward = zip(starts[ends <= len(lines)].tolist(), (ends[ends <= len(lines)] - 1).tolist())
-    firsts = np.searchsorted(words, words[1:] - least_words, side="right") - 1
+    firsts = np.searchsorted(weight, weight[1:] - RUN_WORDS, side="right") - 1
     backward = zip(firsts[firsts >= 0].tolist(), starts[firsts >= 0].tolist())
-    return [
-        (a, b, min(hashes[a : b + 1]), hashes[a] if a == b else xxhash.xxh64_intdigest("\n".join(lines[a : b + 1])))
-        for a, b in sorted({*forward, *backward})
-    ]
-
-
-def _signed(value: int) -> int:
-    return value - 2**64 if value >= 2**63 else value
+    return [(a, b, xxhash.xxh3_128_digest("\n".join(lines[a : b + 1]))) for a, b in sorted({*forward, *backward})]
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -59,20 +56,21 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
             for key, doc_id, text in zip(*(block.column(c) for c in ("row_key", "doc_id", "text"))):
                 found = line_windows(text.as_py() or "", least_words)
                 if found:
-                    first, last, fingerprint, content = zip(*found)
+                    first, last, hashes = zip(*found)
+                    high, low = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
                     yield pa.RecordBatch.from_arrays([
                         pa.array([doc_id.as_py()] * len(found), block.schema.field("doc_id").type),
                         pa.array([key.as_py()] * len(found), pa.int64()),
                         pa.array(first, pa.int32()), pa.array(last, pa.int32()),
-                        pa.array(map(_signed, fingerprint), pa.int64()), pa.array(map(_signed, content), pa.int64()),
-                    ], ["doc_id", "row_key", "first", "last", "fingerprint", "content"])
+                        pa.array(high), pa.array(low),
+                    ], ["doc_id", "row_key", "first", "last", "high", "low"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = materialize(
         docs.select("doc_id", "row_key", "text")
-        .mapInArrow(windows, f"doc_id {id_type}, row_key long, first int, last int, fingerprint long, content long")
+        .mapInArrow(windows, f"doc_id {id_type}, row_key long, first int, last int, high long, low long")
         .select(F.struct("doc_id", "row_key", "first").alias("place"), "last",
-                F.struct("fingerprint", "content").alias("window")),
+                F.struct("high", "low").alias("window")),
         "line-windows",
     )
     shared = materialize(
@@ -89,13 +87,16 @@ def drop_repeated_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
     removed: str = "removed_lines",
 ) -> DataFrame:
-    """Delete runs of lines of `least_words` words or more that occur earlier in the corpus.
+    """Delete lines of `least_words` words or more that occur earlier in the corpus.
+
+    In scripts without spaces every character counts as a word. Shorter lines, blank ones too,
+    go where they repeat together with a longer neighbour or in a run of `RUN_WORDS` words.
 
     Earlier means in a document with a smaller id (null first), or further up in the same text;
     a line repeated over and over is reduced to its first occurrence.
-    Returns `docs` with the new text and the number of deleted lines in `removed`. Shorter
-    runs, null and empty texts stay as they are; rows that repeat both id and text are one
-    document and get the same result.
+    Returns `docs` with the new text and the number of deleted lines in `removed`. Null and
+    empty texts stay as they are; rows that repeat both id and text are one document and get
+    the same result.
     """
     keyed = docs.withColumn("_row_key", F.xxhash64(F.col(doc_id), F.col(text)))
     runs = repeated_runs(

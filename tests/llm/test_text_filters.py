@@ -36,11 +36,21 @@ def test_later_runs_of_lines_go(spark):
         [(2, f"{long}\nown\n{short}"), (1, f"first\n{long}"), (3, f"{short}\n{short}\n{short}\n{short}\n{short}\n{short}"),
          (4, short), (5, None), (6, ""), (7, f"x\n {long} \ny"), (7, f"x\n {long} \ny")], "doc_id long, text string")
     got = sorted((r.doc_id, r.text, r.removed_lines) for r in lines.drop_repeated_lines(docs).where("text is not null").collect())
-    assert got == [(1, f"first\n{long}", 0), (2, f"own\n{short}", 1), (3, short, 5),
-                   (4, short, 0), (6, "", 0), (7, "x\ny", 1), (7, "x\ny", 1)]
+    assert got == [(1, f"first\n{long}", 0), (2, f"own\n{short}", 1), (3, "", 6),
+                   (4, "", 1), (6, "", 0), (7, "x\ny", 1), (7, "x\ny", 1)]
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_single_repeated_lines_go_and_trivial_ones_stay(spark):
+    chinese, list_of_words = "今天天气很好", "\n".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame(
+        [(1, f"one\nread it all\n\n---\n{chinese}\nnext page"), (2, f"two\nread it all\nb\n\nc\n---\nd\n{chinese}\ne\nnext page"),
+         (3, list_of_words), (4, f"f\n{list_of_words}\ng")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got[2] == "two\nb\n\nc\n---\nd\ne\nnext page"
+    assert got[4] == "f\ng"
+
+
 def test_quality_recognises_held_out_texts_and_shrinks_small_sites(spark):
     rng = random.Random(8)
     fine, poor = [f"fine{c}" for c in "abcdefgh"], [f"poor{c}" for c in "abcdefgh"]
