@@ -69,13 +69,14 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality of every document; good labelled texts are of high quality and not toxic."""
+    """Quality and toxicity of every document, each learned from its own labels."""
     docs = _documents(spark, root)
     labels = read_table(spark, "labels", root).select(
-        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
     )
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return quality.score_quality(docs, quality.fit_classifier(labelled, "text", "good"))
+    good, toxic = quality.fit_classifiers(labelled, "text", ["good", "toxic"])
+    return quality.score_quality(docs, good, toxic_model=toxic)
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text quality from a document classifier and its site, by hierarchical empirical Bayes.
 
 A logistic model over hashed words and the look of a text gives each document's own evidence.
+Toxicity has a model and a threshold of its own, since a well-written text can be toxic.
 Grouped sums of this evidence give every site, and every section of a site, a rate of good
 documents, shrunk towards the level above: sections to their site, sites to the whole corpus.
 How much is estimated from how far the rates differ beyond chance. A document's odds are then
@@ -21,9 +22,14 @@ from pyspark.sql import functions as F
 from dealflow.llm.common import attach, materialize
 
 TRAINING_ROWS = 10_000
-WORD_FEATURES = 1 << 15
+WORD_FEATURES = 1 << 18
 BINS = 20
-ROUNDS = 150
+ROUNDS = 500
+# A feature is learned from if it is in so many texts and its share of positive labels is so many
+# standard deviations from that of all texts. Without this, rare words drown the telling ones.
+LEAST_TEXTS = 10
+LEAST_DEVIATION = 5.0
+MOST_TOXICITY = 0.3
 LEAST_STRENGTH, MOST_STRENGTH = 1.0, 1e6
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -59,14 +65,19 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(self.weights[features].sum() + self.bias, -30, 30))))
 
 
-def fit_classifier(labelled: DataFrame, text: str, good: str, training_rows: int = TRAINING_ROWS) -> Classifier:
-    """Learn to tell good texts from others, from about `training_rows` different texts.
+def fit_classifiers(
+    labelled: DataFrame, text: str, labels: list[str], training_rows: int = TRAINING_ROWS
+) -> list[Classifier]:
+    """Learn to predict each of the true-or-false columns `labels` from about `training_rows`
+    different texts.
 
     They are chosen by a hash; only their feature numbers come to the driver. Rows without text
-    or label are left out; without any row every text gets one half.
+    are left out, and for each label those without it; without any row every text gets one half.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(good).cast("double").alias("label")).dropna()
-    count = rows.count()
+    rows = labelled.select(F.col(text).alias("text"), *(F.col(c).cast("double").alias(c) for c in labels)).dropna(
+        subset=["text"]
+    ).dropna("all", subset=labels)
+    count = rows.select(F.xxhash64("text")).distinct().count()
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.lit(count) < training_rows << 20).distinct()
 
     @F.arrow_udf("binary")
@@ -74,19 +85,37 @@ def fit_classifier(labelled: DataFrame, text: str, good: str, training_rows: int
         known: dict[str, int] = {}
         return pa.array([text_features(t.as_py(), known).tobytes() for t in texts], pa.binary())
 
-    sample = chosen.select(features("text").alias("features"), "label").toArrow()
+    sample = chosen.select(features("text").alias("features"), *labels).toArrow()
     parts = [np.frombuffer(f, np.int32) for f in sample["features"].to_pylist()]
-    labels = sample["label"].to_numpy()
+    models = []
+    for label in labels:
+        values = sample[label].to_numpy().astype(float)
+        known = np.flatnonzero(~np.isnan(values))
+        models.append(_fit([parts[i] for i in known], values[known]))
+    return models
+
+
+def fit_classifier(labelled: DataFrame, text: str, good: str, training_rows: int = TRAINING_ROWS) -> Classifier:
+    """Learn to tell good texts from others; see `fit_classifiers`."""
+    return fit_classifiers(labelled, text, [good], training_rows)[0]
+
+
+def _fit(parts: list[np.ndarray], labels: np.ndarray) -> Classifier:
+    """Logistic regression on the features that tell the labels apart beyond chance."""
     size = WORD_FEATURES + 4 * BINS
     weights, bias = np.zeros(size), 0.0
     if not parts:
         return Classifier(weights, bias)
     columns = np.concatenate(parts)
     owners = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    starts = np.concatenate(([0], np.cumsum([len(p) for p in parts])[:-1]))
+    texts, positive, rate = np.bincount(columns, minlength=size), np.bincount(columns, labels[owners], size), labels.mean()
+    chance = texts * rate * (1 - rate) * (1 - texts / len(parts))
+    telling = (texts >= LEAST_TEXTS) & ((positive - texts * rate) ** 2 > LEAST_DEVIATION**2 * chance)
+    chosen = telling[columns]
+    columns, owners = columns[chosen], owners[chosen]
     squares = np.full(size + 1, 1e-8)
     for _ in range(ROUNDS):
-        odds = np.add.reduceat(weights[columns], starts) + bias
+        odds = np.bincount(owners, weights[columns], len(parts)) + bias
         error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels) / len(labels)
         slope = np.append(np.bincount(columns, error[owners], size) + 1e-4 * weights, error.sum())
         squares += slope**2
@@ -117,13 +146,14 @@ def _log_odds(rate: Column) -> Column:
 
 def score_quality(
     docs: DataFrame, model: Classifier, doc_id: str = "doc_id", text: str = "text",
-    site: str = "source", section: str = "lang",
+    site: str = "source", section: str = "lang", toxic_model: Classifier | None = None,
 ) -> DataFrame:
     """Quality of every document: one row per input row.
 
     Columns: doc_id, evidence (the classifier's probability), site_rate and section_rate (shrunk
-    rates of the others in the document's site and section), quality (all combined, 0 to 1) and
-    keep (quality of at least one half). Null sites and sections are groups like any other;
+    rates of the others in the document's site and section), quality (all combined, 0 to 1),
+    toxicity (probability by `toxic_model`, 0 without one) and keep (quality of at least one half
+    and toxicity below `MOST_TOXICITY`). Null sites and sections are groups like any other;
     null and empty texts are judged by the classifier as texts without words.
     """
     rows = docs.select(
@@ -132,13 +162,20 @@ def score_quality(
                  F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section")).alias("place"),
     )
 
-    @F.arrow_udf("double")
-    def evidence(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<evidence double, toxicity double>")
+    def judge(texts: pa.Array) -> pa.Array:
         known: dict[str, int] = {}
-        return pa.array([model.probability(text_features(t.as_py(), known)) for t in texts], pa.float64())
-
-    scored = rows.withColumn("evidence", evidence("text"))
-    scored = materialize(scored.select("doc_id", "place", "evidence"), "quality-evidence")
+        evidence, toxicity = [], []
+        for text in texts:
+            features = text_features(text.as_py(), known)
+            evidence.append(model.probability(features))
+            toxicity.append(toxic_model.probability(features) if toxic_model else 0.0)
+        return pa.StructArray.from_arrays(
+            [pa.array(evidence, pa.float64()), pa.array(toxicity, pa.float64())], ["evidence", "toxicity"]
+        )
+
+    scored = rows.withColumn("judged", judge("text"))
+    scored = materialize(scored.select("doc_id", "place", "judged.evidence", "judged.toxicity"), "quality-evidence")
     sections = scored.groupBy("place").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
     sites = sections.groupBy("place.site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     documents, good = sites.agg(F.sum("n"), F.sum("good")).first()
@@ -158,5 +195,6 @@ def score_quality(
         .withColumn("site_rate", site_rate)
         .withColumn("section_rate", section_rate)
         .withColumn("quality", 1 / (1 + F.exp(-odds)))
-        .select("doc_id", "evidence", "site_rate", "section_rate", "quality", (F.col("quality") >= 0.5).alias("keep"))
+        .withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < MOST_TOXICITY))
+        .select("doc_id", "evidence", "site_rate", "section_rate", "quality", "toxicity", "keep")
     )
