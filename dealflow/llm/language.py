@@ -98,7 +98,7 @@ def learn_profiles(
     out. Only one vector per language comes to the driver.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     chosen = labelled.join(F.broadcast(counts), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") < texts_per_language << 20
     ).select("text", "lang").distinct()

@@ -46,3 +46,9 @@ def test_no_labels_means_no_prediction(spark):
     profiles = language.learn_profiles(docs.limit(0))
     assert profiles == {}
     assert {r.language.lang for r in language.with_language(docs, profiles).collect()} == {"und"}
+
+
+def test_repeated_texts_do_not_crowd_out_a_language(spark):
+    rows = [(" ".join(words), lang) for lang, words in WORDS.items() for _ in range(2000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert list(language.learn_profiles(docs, texts_per_language=20)) == ["de", "en", "es"]
