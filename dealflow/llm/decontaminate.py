@@ -3,7 +3,8 @@
 A seed looks at fixed places of a run of words and ignores the others, so two passages that
 differ only in ignored places have equal seed hashes. Documents are searched for the hashes of
 all benchmark runs, and around every hit the passages are compared word by word: a run of
-13 words that agrees with a benchmark item in at least `agreement` of them is an overlap.
+13 words, or of a shorter item's length, that agrees with the item in at least `agreement` of
+them is an overlap.
 """
 
 from __future__ import annotations
@@ -19,25 +20,36 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.common import text_blocks
+from dealflow.llm.common import WORD, text_blocks
 
 WORDS = 13
 LEAST_WORDS = 5
-# Places of a run that each mask ignores: any two of these four groups. So for every two
-# changed words there is a mask that ignores both.
-GROUPS = (range(0, 4), range(4, 7), range(7, 10), range(10, 13))
-MASKS = tuple(
-    "".join("0" if place in a or place in b else "1" for place in range(WORDS)) for a, b in combinations(GROUPS, 2)
-)
 AGREEMENT = 0.8
+GROUPS = 4
 ITEM_BYTES = 8 << 20
 PREFIX_BITS = 22
-WORD = re.compile(r"[^\W_]+")
+ASCII_WORD = re.compile(r"[^\W_]+")
+
+
+def seed_masks(size: int) -> tuple[str, ...]:
+    """Masks for runs of `size` words. Each ignores as many of four groups of places as words may
+    change, so that for every choice of changed words there is a mask that ignores them all."""
+    groups = np.array_split(np.arange(size), GROUPS)
+    changes = size - ceil(AGREEMENT * size)
+    return tuple(
+        "".join("0" if any(place in group for group in ignored) else "1" for place in range(size))
+        for ignored in combinations(groups, changes)
+    )
+
+
+MASKS = seed_masks(WORDS)
 
 
 def word_hashes(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """64-bit hashes of a text's words: runs of letters and digits, in lower case."""
-    words = WORD.findall((text or "").lower())
+    """64-bit hashes of a text's words in lower case: runs of letters and digits, and single
+    characters in scripts without spaces."""
+    text = (text or "").lower()
+    words = (ASCII_WORD if text.isascii() else WORD).findall(text)
     for word in set(words):
         if word not in known:
             known[word] = xxhash.xxh64_intdigest(word)
@@ -64,11 +76,12 @@ class Benchmark:
         self.agreement = agreement
         known: dict[str, int] = {}
         self.words = [word_hashes(text, known) for _, text in items]
-        short = {len(words) for words in self.words if LEAST_WORDS <= len(words) < WORDS}
-        self.masks = MASKS + tuple("1" * size for size in sorted(short))
+        sizes = {min(len(words), WORDS) for words in self.words if len(words) >= LEAST_WORDS}
+        masks = {size: seed_masks(size) for size in sorted(sizes)}
+        self.masks = [mask for group in masks.values() for mask in group]
         hashes, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
         for owner, words in enumerate(self.words):
-            for mask in MASKS if len(words) >= WORDS else ("1" * len(words),) if len(words) in short else ():
+            for mask in masks.get(min(len(words), WORDS), ()):
                 seeds = seed_hashes(words, mask)
                 hashes.append(seeds)
                 owners.append(np.full(len(seeds), owner))
@@ -106,7 +119,7 @@ class Benchmark:
         start, stop = max(shift, 0), min(len(words), shift + len(item))
         same = words[start:stop] == item[start - shift : stop - shift]
         agreeing = np.concatenate(([0], np.cumsum(same)))
-        good = agreeing[size:] - agreeing[:-size] >= (self.agreement * size if size == WORDS else size)
+        good = agreeing[size:] - agreeing[:-size] >= self.agreement * size
         if not good.any():
             return None
         edges = np.flatnonzero(np.diff(np.concatenate(([0], good.astype(np.int8), [0]))))
@@ -122,8 +135,9 @@ def find_overlaps(
     """Pairs of document and benchmark item that share a passage.
 
     Columns: doc_id, item_id, first_word and end_word (the passage in the document's words) and
-    agreeing_words. Items of 5 to 12 words must occur as a whole, without changes; shorter ones
-    are too common to point to the benchmark and match nothing. The benchmark is sent to the
+    agreeing_words. Items of 5 to 12 words must occur as a whole, with one changed word at most, or
+    two from 10 words on; shorter ones are too common to point to the benchmark and match
+    nothing. In scripts without spaces every character counts as a word. The benchmark is sent to the
     tasks in blocks of about 8 MB of text, and whole documents are searched once per block.
     Null and empty texts overlap nothing; a null id is returned as null; repeated rows give
     repeated pairs.

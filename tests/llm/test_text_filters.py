@@ -30,6 +30,27 @@ def test_passages_with_changed_words_are_found(spark):
     assert decontaminate.find_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_with_changed_words_and_without_spaces_are_found(spark):
+    def changed(words, *places):
+        return ["other" if i in places else word for i, word in enumerate(words)]
+
+    sizes = range(decontaminate.LEAST_WORDS, decontaminate.WORDS)
+    items = {size: [f"s{size}w{i}" for i in range(size)] for size in sizes}
+    rows, want = [(1000, "请问中华人民共和国的首都是哪里呢"), (1001, "今天天气很好")], {(1000, 99)}
+    for size, words in items.items():
+        for a, b in combinations(range(size), 2):
+            rows.append((len(rows), " ".join(["x", *changed(words, a, b), "y"])))
+            if size >= 10:
+                want.add((rows[-1][0], size))
+        for a in range(size):
+            rows.append((len(rows), " ".join(["x", *changed(words, a), "y"])))
+            want.add((rows[-1][0], size))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(
+        [(size, " ".join(words)) for size, words in items.items()] + [(99, "中华人民共和国的首都在哪里？")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_overlaps(docs, benchmark).collect()} == want
+
+
 def test_later_runs_of_lines_go(spark):
     long, short = " ".join(f"l{i}" for i in range(12)), "four words are here"
     docs = spark.createDataFrame(
