@@ -35,7 +35,7 @@ from dealflow.operators.history import (
 )
 from dealflow.operators.snapshot import daily_snapshot
 from dealflow.plans import incremental, refresh
-from dealflow.sources.publish import encode_events, order_for_publish
+from dealflow.sources.publish import encode_events, order_for_publish, publish_events
 from dealflow.sources.stream import read_event_stream
 from dealflow.sources.tables import export_marts, publish_view, read_table, table_path
 from dealflow.streaming import clean_stream, monitors
@@ -390,9 +390,15 @@ def message_volume_by_hour(spark: SparkSession, root: str, folder: str | None =
     return monitors.stream_message_volume(_message_stream(spark, root), f"{run}/state", f"{run}/checkpoint")
 
 
-def publish_deal_events(spark: SparkSession, root: str) -> DataFrame:
-    """Clean events encoded as keyed JSON messages, each key's messages in event order."""
-    return order_for_publish(encode_events(_log(spark, root))).select("key", "value")
+def publish_deal_events(spark: SparkSession, root: str, sink: dict | None = None) -> DataFrame:
+    """Clean events encoded as keyed JSON messages, each key's messages in event order.
+
+    They are sent to `sink`, the arguments of `publish_events` such as format and options;
+    without one they are only returned."""
+    encoded = encode_events(_log(spark, root))
+    if sink is not None:
+        publish_events(encoded, **sink)
+    return order_for_publish(encoded).select("key", "value")
 
 
 def refresh_marts(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:

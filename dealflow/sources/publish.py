@@ -43,7 +43,7 @@ def publish_events(encoded: DataFrame, format: str = "kafka", options: Mapping[s
     """Send ordered messages to a topic with acknowledgement from all replicas.
 
     A failed delivery fails the write, and so the job. With a file format, the messages
-    go to `path` instead (for offline use)."""
+    are added to `path` instead (for offline use)."""
     ordered = order_for_publish(encoded).select("key", "value")
     opts = dict(options or {})
     if format == "kafka":
@@ -51,4 +51,4 @@ def publish_events(encoded: DataFrame, format: str = "kafka", options: Mapping[s
         opts.setdefault("kafka.enable.idempotence", "true")
         ordered.write.format("kafka").options(**opts).save()
     else:
-        ordered.write.mode("overwrite").format(format).options(**opts).save(path)
+        ordered.write.mode("append").format(format).options(**opts).save(path)

@@ -244,3 +244,11 @@ def test_publish_to_files_keeps_every_message(spark, root):
     assert sent.columns == ["key", "value"]
     want = encode_events(log).select("key", "value")
     assert sent.exceptAll(want).count() == 0 and want.exceptAll(sent).count() == 0
+
+
+def test_publish_job_adds_its_messages_to_the_sink(spark, root):
+    out = os.path.join(tempfile.mkdtemp(), "topic")
+    for _ in range(2):
+        messages = jobs.publish_deal_events(spark, root, {"format": "parquet", "path": out})
+    sent, want = spark.read.parquet(out), messages.union(messages)
+    assert sent.exceptAll(want).count() == 0 and want.exceptAll(sent).count() == 0
