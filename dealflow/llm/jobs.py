@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, decontaminate, language, lines, quality, search, simhash, substrings, tokenfile, warc
+from dealflow.llm import bpe, decontaminate, language, lines, quality, ranking, repeats, search, simhash, substrings, tokenfile, warc
 from dealflow.sources.tables import read_table
 from dealflow.workspace import new_run_dir
 
@@ -95,6 +95,17 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def unique_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages found elsewhere too, and a digest of the rest."""
+    out = repeats.drop_repeats(_documents(spark, root))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item."""
+    return ranking.rank_documents(_documents(spark, root), read_table(spark, "benchmark", root))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best BM25 matches of every twentieth document among all documents."""
     return search.top_k(_documents(spark, root), F.col("doc_id") % 20 == 0)
