@@ -53,7 +53,7 @@ def pack_pieces(pieces: np.ndarray) -> bytes:
 
 def unpack_pieces(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(unpack(packed), np.uint8).reshape(PIECE.itemsize, -1)
-    pieces = np.ascontiguousarray(planes.T).view(PIECE).ravel()
+    pieces = planes.T.copy().view(PIECE).ravel()
     pieces["doc_id"] = np.cumsum(pieces["doc_id"])
     return pieces
 

@@ -46,3 +46,11 @@ def test_passages_equal_brute_force(spark, monkeypatch, frequent):
            for r in substrings.drop_repeated_passages(docs).collect()]
     assert sorted(got, key=str) == brute_force(rows)
     assert substrings.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_single_passages(spark):
+    """Tables whose groups hold one piece of text each, or one in all."""
+    for texts in (["x" * 50], ["0123456789" * 5, "abcdefghij" * 5], ["0123456789" * 5] * 2):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: bytes(r.kept).decode() for r in substrings.drop_repeated_passages(docs).collect()}
+        assert got == {i: "" if t in texts[:i] else t for i, t in enumerate(texts)}
