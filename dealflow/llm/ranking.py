@@ -103,16 +103,16 @@ def search(items: Items, ids: np.ndarray, impacts: np.ndarray, least: np.ndarray
     leaves = impacts.reshape(len(impacts), -1, GROUP).max(axis=2)
     roots = leaves.reshape(len(impacts), -1, GROUP).max(axis=2)
 
-    def visit(node: tuple, groups: np.ndarray) -> Iterator[tuple]:
-        start, end, columns, weights, parts = node
+    waiting = [(items.tree, np.arange(roots.shape[1]))]
+    while waiting:
+        (start, end, columns, weights, parts), groups = waiting.pop()
         weakest = max(least[items.numbers[start:end]].min(), 1)
         groups = groups[weights @ roots[np.ix_(columns, groups)] >= weakest]
         if not len(groups):
-            return
-        for part in parts:
-            yield from visit(part, groups)
+            continue
         if parts:
-            return
+            waiting += [(part, groups) for part in parts]
+            continue
         number = items.numbers[start]
         inner = (groups[:, None] * GROUP + np.arange(GROUP)).ravel()
         bounds = weights @ leaves[np.ix_(columns, inner)]
@@ -136,8 +136,6 @@ def search(items: Items, ids: np.ndarray, impacts: np.ndarray, least: np.ndarray
             top = top[score[top] >= least[number]]
             yield number, ids[docs[top]], score[top]
 
-    yield from visit(items.tree, np.arange(roots.shape[1]))
-
 
 def best_documents(
     index: DataFrame, batches_of_items: list[Items], rarity: np.ndarray, least: np.ndarray,
