@@ -11,12 +11,15 @@ distance as a period, and comparing words gives the ends of the run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dealflow.llm.common import BLOCK_BYTES
+from dealflow.llm.common import text_blocks
 from dealflow.llm.substrings import runs as stretches
 from dealflow.llm.substrings import spread
 from dealflow.llm.words import Words, mixed
@@ -26,7 +29,7 @@ LEAST_WORDS = 6
 #: Scales start here; smaller periods are found by comparing all words.
 FIRST_SCALE = 4
 NONE = np.uint64(2**64 - 1)
-RUNS_SCHEMA = "struct<runs array<struct<start long, length long, period long>>, collapsed string>"
+FOUND = "runs array<struct<start long, length long, period long>>, collapsed string"
 
 
 def short_periods(symbols: np.ndarray) -> np.ndarray:
@@ -158,21 +161,20 @@ def text_runs(texts: pa.Array) -> pa.StructArray:
     )
 
 
-def find_runs(texts: pa.Array) -> pa.Array:
-    """Runs of a text and the text without them, computed for about 1 MB at a time."""
-    ends = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in texts])
-    cuts = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1, [len(texts)])))
-    return pa.concat_arrays([text_runs(texts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])] or [text_runs(texts)])
-
-
 def with_runs(docs: DataFrame, text: str = "text", column: str = "periodic") -> DataFrame:
-    """`docs` with a column of the periodic runs of each text.
+    """`docs` with a column of the periodic runs of each text, in place of any of that name.
 
     Its fields are `runs` (start, length and period in words, by start and then period) and
     `collapsed`: the words, joined by one space, with only the first period of every run. Words are
     separated by ASCII white space. Null and empty texts have no runs and collapse to an empty text.
     """
-    return docs.withColumn(column, F.arrow_udf(find_runs, RUNS_SCHEMA)(text))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text):
+            yield block.drop_columns([column] if column in block.schema.names else []).append_column(
+                column, text_runs(block.column(text))
+            )
+
+    return docs.mapInArrow(find, docs.drop(column).schema.add(column, StructType.fromDDL(FOUND)))
 
 
 def strongest(runs: str) -> Column:
