@@ -163,13 +163,16 @@ def count_windows(found: DataFrame) -> DataFrame:
     )
     repeated = materialize(counted.where("copies > 1").drop("copies"), "repeats-counted")
     places = attach(inside, repeated, "window", "rows", F.col("piece")).where("repeated").groupBy("piece").agg(
-        F.first("copies").alias("copies"), F.collect_list("place").alias("places")
+        F.first("copies").alias("copies"), F.array_sort(F.collect_list("place")).alias("places")
     )
-    at = F.col("first") + F.col("place")
+    # Neighbouring windows make one passage. A piece has at most 24 of them.
+    firsts = F.filter("places", lambda place: ~F.array_contains("places", place - 1))
+    lasts = F.filter("places", lambda place: ~F.array_contains("places", place + 1))
+    passages = places.select("piece", "copies", F.arrays_zip(firsts.alias("first"), lasts.alias("last")).alias("passages"))
     return (
-        attach(stored.select("row", "first", "piece"), materialize(places, "repeats-places"), "piece", "copies", F.col("row"))
-        .select("row", "first", F.explode("places").alias("place"))
-        .select("row", (F.shiftleft(at, 32) + at + LENGTH).alias("bounds"))
+        attach(stored.select("row", "first", "piece"), materialize(passages, "repeats-places"), "piece", "copies", F.col("row"))
+        .select("row", "first", F.explode("passages").alias("p"))
+        .select("row", (F.shiftleft(F.col("first") + F.col("p.first"), 32) + F.col("first") + F.col("p.last") + LENGTH).alias("bounds"))
     )
 
 
