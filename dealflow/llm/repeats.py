@@ -139,7 +139,8 @@ def search_shards(found: DataFrame, shards: int) -> DataFrame:
 
 
 def count_windows(found: DataFrame) -> DataFrame:
-    """(row, bounds) of repeated passages among `found` pieces, many of which are equal."""
+    """(row, ranges) of repeated passages among `found` pieces, many of which are equal: the bounds of
+    all passages of a piece."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "content"):
@@ -169,11 +170,12 @@ def count_windows(found: DataFrame) -> DataFrame:
     firsts = F.filter("places", lambda place: ~F.array_contains("places", place - 1))
     lasts = F.filter("places", lambda place: ~F.array_contains("places", place + 1))
     passages = places.select("piece", "copies", F.arrays_zip(firsts.alias("first"), lasts.alias("last")).alias("passages"))
-    return (
-        attach(stored.select("row", "first", "piece"), materialize(passages, "repeats-places"), "piece", "copies", F.col("row"))
-        .select("row", "first", F.explode("passages").alias("p"))
-        .select("row", (F.shiftleft(F.col("first") + F.col("p.first"), 32) + F.col("first") + F.col("p.last") + LENGTH).alias("bounds"))
+    found = attach(
+        stored.select("row", "first", "piece"), materialize(passages, "repeats-places"), "piece", "copies", F.col("row")
     )
+    return found.where("passages is not null").select("row", F.transform("passages", lambda p: (
+        F.shiftleft(F.col("first") + p["first"], 32) + F.col("first") + p["last"] + LENGTH
+    )).alias("ranges"))
 
 
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,6 +204,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         return pieces(packed, mine.where(condition).groupBy("row").agg(F.collect_set("seed").alias("seeds")))
 
     found = search_shards(under("not frequent"), ceil((rare or 0) * (LENGTH + SPAN / 2) / WORDS_PER_SHARD) or 1)
+    found = found.select("row", F.array("bounds").alias("ranges"))
     if frequent:
         found = found.union(count_windows(under("frequent")))
 
@@ -224,7 +227,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             ))
         return pa.concat_arrays(out) if out else pa.array([], pa.struct({"words": pa.int64(), "removed": pa.int64(), "kept": pa.string()}))
 
-    ranges = found.groupBy("row").agg(F.collect_set("bounds").alias("ranges"))
+    ranges = found.groupBy("row").agg(F.flatten(F.collect_set("ranges")).alias("ranges"))
     return (
         rows.select("doc_id", "row", compress("text").alias("text")).join(ranges, "row", "left")
         .select("doc_id", remove("text", "ranges").alias("out"))
