@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.functions.time import utc_date
 from dealflow.model import DEFAULT_MODEL, RAW_COLUMNS
 from dealflow.operators import activity, checks, markov, marts, messages, sampling, scoring
 from dealflow.operators.clean import (
@@ -34,7 +35,7 @@ from dealflow.operators.history import (
     stage_transitions,
 )
 from dealflow.operators.snapshot import daily_snapshot
-from dealflow.plans import incremental, refresh
+from dealflow.plans import hourly, incremental, refresh
 from dealflow.sources.publish import encode_events, order_for_publish, publish_events
 from dealflow.sources.stream import read_event_stream
 from dealflow.sources.tables import export_marts, publish_view, read_table, table_path
@@ -416,6 +417,21 @@ def hourly_deal_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF_D
     )
 
 
+def incremental_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE,
+                        folder: str | None = None) -> DataFrame:
+    """Refresh all tables month by month of arrival, each time only from the new messages.
+
+    One row per run: what it added, how many deals it touched, and the tables' sizes after it.
+    """
+    run = folder or new_run_dir(spark, "incremental")
+    month = F.trunc(utc_date("timestamp"), "month")
+    arrived = _messages(spark, root)
+    for (first,) in arrived.select(month.alias("month")).distinct().orderBy("month").collect():
+        arrived.where(month == F.lit(first)).write.mode("append").parquet(f"{run}/topic")
+        hourly.refresh_new_messages(read_event_stream(spark, path=f"{run}/topic"), f"{run}/tables", as_of)
+    return hourly.run_reports(spark, f"{run}/tables").select(*hourly.REPORT_COLUMNS)
+
+
 # --- checks ----------------------------------------------------------------------------
 
 def history_column_tests(spark: SparkSession, root: str) -> DataFrame:

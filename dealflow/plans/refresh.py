@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,47 +104,72 @@ def refresh_marts(raw: DataFrame, out_dir: str, as_of: dt.date | str,
 class RunLock:
     """An exclusive marker file on the cluster file system: one run at a time.
 
-    The holder rewrites the marker every `renew_after` seconds. One that has not been renewed
-    for `stale_after` seconds is left by a run that was stopped, and is taken over: a running
-    job keeps its lock however long it takes, and a stopped one can soon be restarted.
+    The marker holds its owner's id, and the owner rewrites it every `renew_after` seconds. One
+    that has not been renewed for `stale_after` seconds is left by a run that was stopped, and is
+    taken over. Of several runs that take it over at once, the one that wrote last keeps it: each
+    reads the marker again after `settle` seconds. `check` raises once the lock is lost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stale_after: float = 300, renew_after: float = 30) -> None:
-        jvm = spark.sparkContext._jvm
+    def __init__(self, spark: SparkSession, path: str, stale_after: float = 300, renew_after: float = 30,
+                 settle: float = 2) -> None:
+        self._jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(conf)
-        self._stale_after_ms = stale_after * 1000
-        self._clock = jvm.java.lang.System
-        self._renew_after = renew_after
+        self._stale_after, self._renew_after, self._settle = stale_after, renew_after, settle
+        self._owner = uuid.uuid4().hex
         self._released = threading.Event()
-        self._held = False
+        self._renewed = 0.0
+
+    def _write(self, overwrite: bool) -> None:
+        renewed = time.monotonic()
+        out = self._fs.create(self._path, overwrite)
+        out.writeUTF(self._owner)
+        out.close()
+        self._renewed = renewed
+
+    def _is_mine(self) -> bool:
+        marker = self._fs.open(self._path)
+        try:
+            return marker.readUTF() == self._owner
+        finally:
+            marker.close()
 
     def _renew(self) -> None:
         while not self._released.wait(self._renew_after):
-            self._fs.create(self._path, True).close()
+            try:
+                if not self._is_mine():
+                    self._renewed = float("-inf")
+                    return
+                self._write(overwrite=True)
+            except Exception:
+                # Tried again next time; `check` fails if that goes on for too long.
+                continue
+
+    def check(self) -> None:
+        """Raise if another run may have taken the lock over."""
+        if time.monotonic() - self._renewed > self._stale_after or not self._is_mine():
+            raise RuntimeError(f"the lock {self._path} was lost to another run")
 
-    def _create(self) -> bool:
+    def __enter__(self) -> RunLock:
         try:
-            self._fs.create(self._path, False).close()
-            return True
+            self._write(overwrite=False)
         except Exception:
-            return False
-
-    def __enter__(self) -> RunLock:
-        if not self._create():
-            age = self._clock.currentTimeMillis() - self._fs.getFileStatus(self._path).getModificationTime()
-            if age < self._stale_after_ms or not (self._fs.delete(self._path, False) and self._create()):
-                raise RuntimeError(f"another run holds {self._path}")
-        self._held = True
+            modified = self._fs.getFileStatus(self._path).getModificationTime()
+            if self._jvm.java.lang.System.currentTimeMillis() - modified < self._stale_after * 1000:
+                raise RuntimeError(f"another run holds {self._path}") from None
+            self._write(overwrite=True)
+            time.sleep(self._settle)
+            if not self._is_mine():
+                raise RuntimeError(f"another run holds {self._path}") from None
         self._renewal = threading.Thread(target=self._renew, daemon=True)
         self._renewal.start()
         return self
 
     def __exit__(self, *exc: object) -> None:
-        if self._held:
-            self._released.set()
-            self._renewal.join()
+        self._released.set()
+        self._renewal.join()
+        if self._fs.exists(self._path) and self._is_mine():
             self._fs.delete(self._path, False)
 
 
@@ -154,9 +181,10 @@ def hourly_deal_refresh(stream: DataFrame, raw_path: str, checkpoint: str, out_d
     restarts from the ingest checkpoint and rewrites the same tables.
     """
     spark = stream.sparkSession
-    with RunLock(spark, f"{out_dir.rstrip('/')}/_run.lock"):
+    with RunLock(spark, f"{out_dir.rstrip('/')}/_run.lock") as lock:
         ingest_available(stream, raw_path, checkpoint)
         raw = raw_log_or_empty(spark, raw_path)
+        lock.check()
         report = refresh_marts(raw, out_dir, as_of, model)
         raw_row = _count_rows("raw_log", raw, "table")
         return overwrite_table(raw_row.unionByName(report), f"{out_dir.rstrip('/')}/hourly_report")
