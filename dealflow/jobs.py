@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.time import utc_date
-from dealflow.model import DEFAULT_MODEL, RAW_COLUMNS
-from dealflow.operators import activity, checks, markov, marts, messages, sampling, scoring
+from dealflow.model import DEFAULT_MODEL, EVENT_ORDER, RAW_COLUMNS
+from dealflow.operators import activity, checks, markov, marts, messages, outcomes, sampling, scoring
 from dealflow.operators.clean import (
     STAGED_NAMES,
-    accepted_events,
     flag_counts,
     preview,
-    quarantined_events,
     raw_from_messages,
     rebuild_clean,
     stage_events,
@@ -35,8 +33,8 @@ from dealflow.operators.history import (
     stage_transitions,
 )
 from dealflow.operators.snapshot import daily_snapshot
-from dealflow.plans import hourly, incremental, refresh
-from dealflow.sources.publish import encode_events, order_for_publish, publish_events
+from dealflow.plans import hourly, incremental, refresh, repair, tested
+from dealflow.sources.publish import encode_events, order_for_publish, publish_events, replay_events
 from dealflow.sources.stream import read_event_stream
 from dealflow.sources.tables import export_marts, publish_view, read_table, table_path
 from dealflow.streaming import clean_stream, monitors
@@ -75,11 +73,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return rebuild_clean(raw_from_messages(_messages(spark, root)))
 
 
-def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The clean log written once to the checkpoint folder, for jobs that read it more
+def _stored_clean(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the clean log written once to the checkpoint folder, for jobs that read it more
     than once (recomputing it would parse and shuffle every message again)."""
     shared_dir(spark)
-    return _clean(spark, root).checkpoint(eager=True)
+    return _clean(spark, root).select(*columns or "*").checkpoint(eager=True)
 
 
 def _message_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +302,7 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_gate(spark: SparkSession, root: str) -> DataFrame:
     """The three gate checks of the clean log against the raw log."""
-    return checks.clean_gate(raw_from_messages(_messages(spark, root)), _stored_clean(spark, root))
+    return checks.clean_gate(raw_from_messages(_messages(spark, root)), _stored_clean(spark, root, "event_id"))
 
 
 def quality_flag_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -314,11 +312,10 @@ def quality_flag_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_flagged_events(spark: SparkSession, root: str) -> DataFrame:
     """Write accepted and flagged events to two tables; return the accepted ones."""
-    clean = _clean(spark, root)
     run = new_run_dir(spark, "quarantine")
-    accepted_events(clean).write.mode("overwrite").parquet(f"{run}/accepted")
-    quarantined_events(clean).write.mode("overwrite").parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/accepted")
+    clean = _clean(spark, root).withColumn("_flagged", F.size("_quality_flags") > 0)
+    clean.write.mode("overwrite").partitionBy("_flagged").parquet(run)
+    return spark.read.schema(clean.schema).parquet(run).where("not _flagged").drop("_flagged")
 
 
 def incremental_clean_merge(spark: SparkSession, root: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
@@ -357,7 +354,7 @@ def hot_deal_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Events delivered after a newer event of the same deal had arrived."""
-    return activity.late_events(_stored_clean(spark, root))
+    return activity.late_events(_stored_clean(spark, root, "event_id", "deal_id", *EVENT_ORDER, "_kafka_timestamp"))
 
 
 # --- streams ---------------------------------------------------------------------------
@@ -432,6 +429,58 @@ def incremental_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF_D
     return hourly.run_reports(spark, f"{run}/tables").select(*hourly.REPORT_COLUMNS)
 
 
+def tested_mart_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE, folder: str | None = None,
+                      fail: bool = False) -> DataFrame:
+    """Build and test the history, facts and marts; publish those that pass and rest on such.
+
+    Scheduled runs set `fail`, to end as failed with every failed test named."""
+    report = tested.build_tested(_log(spark, root), folder or new_run_dir(spark, "tested-marts"), as_of)
+    if fail:
+        tested.raise_on_failed_builds(report)
+    return report.select("name", "status", "rows", "failed_tests")
+
+
+def repair_stored_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rows in which a stored history differs from a rebuild from the event log; they are repaired.
+
+    Without a `folder` that holds a stored history, one is built that lacks the last load."""
+    log = _log(spark, root)
+    if folder is None:
+        folder = new_run_dir(spark, "repair-history")
+        last = log.agg(F.max("_ingested_at").alias("_last"))
+        earlier = log.join(F.broadcast(last), F.col("_ingested_at") < F.col("_last")).drop("_last")
+        repair.store_history(deal_history(stage_events(earlier)), folder)
+    return repair.repair_history(log, folder)
+
+
+def replay_deal_events(spark: SparkSession, root: str, **sink: object) -> DataFrame:
+    """Refill a topic from the event log and return what a consumer then reads from it."""
+    return replay_events(_log(spark, root), new_run_dir(spark, "replay"), **sink)
+
+
+def value_revision_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Win rates of closed deals by how their value was revised before closing."""
+    return outcomes.value_revision_outcomes(_log(spark, root))
+
+
+def open_value_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in open deal value, from opening to closing value."""
+    return outcomes.open_value_bridge(_log(spark, root))
+
+
+def stage_survival_curve(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Share of deals still in a stage after each number of days."""
+    return outcomes.stage_survival(_log(spark, root), _ts(as_of))
+
+
+def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the four dashboard panels, in display order."""
+    return marts.dashboard_panels(
+        build_conversion_funnel(spark, root), build_stage_velocity(spark, root),
+        build_rep_performance(spark, root), build_revenue_forecast(spark, root),
+    )
+
+
 # --- checks ----------------------------------------------------------------------------
 
 def history_column_tests(spark: SparkSession, root: str) -> DataFrame:

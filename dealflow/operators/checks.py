@@ -2,8 +2,8 @@
 
 Row checks return the violating rows (an empty result passes); column-test reports
 return one row per declared test with its failure count. Each report is computed by
-aggregates over the table, never by collecting it; only `raise_on_failures` and
-`assert_clean_gate` bring a handful of report rows to the driver.
+aggregates over the table, never by collecting it; only
+`assert_clean_gate` brings a handful of report rows to the driver.
 """
 
 from __future__ import annotations
@@ -24,11 +24,6 @@ class CheckFailed(RuntimeError):
 
 # --- generic column checks -------------------------------------------------------------
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows with a null in `column`."""
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of `column` found on more than one row, with their count."""
     return (
@@ -39,18 +34,6 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose non-null `column` is not exactly one of `values`."""
-    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
-
-
-def check_range(df: DataFrame, column: str, min_value: object, inclusive: bool = False) -> DataFrame:
-    """Rows whose non-null `column` is below the bound (or equal to it, when exclusive)."""
-    c = F.col(column)
-    ok = c >= F.lit(min_value) if inclusive else c > F.lit(min_value)
-    return df.where(c.isNotNull() & ~ok)
-
-
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-null key is missing from the parent (an anti join)."""
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
@@ -141,29 +124,26 @@ def transition_column_tests(transitions: DataFrame, history: DataFrame,
     return _test_counts(combine_rows([base, orphans]).select(*[F.col(f"`{c}`") for c in order]))
 
 
+def mart_tests(mart: str, table: DataFrame, model: StageModel = DEFAULT_MODEL) -> DataFrame:
+    """The key tests of one summary mart."""
+    prefix, key, accepted = {
+        "conversion_funnel": ("funnel:", "stage", (("stage", model.ordered),)),
+        "stage_velocity": ("velocity:", "stage", (("stage", model.ordered),)),
+        "rep_performance": ("reps:", "deal_owner", ()),
+        "revenue_forecast": ("forecast:", "deal_stage", ()),
+    }[mart]
+    return column_tests(table, not_null=(key,), unique=(key,), accepted=accepted, prefix=prefix)
+
+
 def mart_column_tests(funnel: DataFrame, velocity: DataFrame, reps: DataFrame, forecast: DataFrame,
                       model: StageModel = DEFAULT_MODEL) -> DataFrame:
     """The key tests of the four summary marts."""
-    parts = [
-        column_tests(funnel, not_null=("stage",), unique=("stage",),
-                     accepted=(("stage", model.ordered),), prefix="funnel:"),
-        column_tests(velocity, not_null=("stage",), unique=("stage",),
-                     accepted=(("stage", model.ordered),), prefix="velocity:"),
-        column_tests(reps, not_null=("deal_owner",), unique=("deal_owner",), prefix="reps:"),
-        column_tests(forecast, not_null=("deal_stage",), unique=("deal_stage",), prefix="forecast:"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def raise_on_failures(report: DataFrame, what: str) -> None:
-    """Fail the build when any (test, failures) row has failures, listing them all."""
-    failed = [(r["test"], r["failures"]) for r in report.where(F.col("failures") > 0).collect()]
-    if failed:
-        listing = "; ".join(f"{t}: {n}" for t, n in failed)
-        raise CheckFailed(f"{what} failed: {listing}")
+    return (
+        mart_tests("conversion_funnel", funnel, model)
+        .unionByName(mart_tests("stage_velocity", velocity, model))
+        .unionByName(mart_tests("rep_performance", reps, model))
+        .unionByName(mart_tests("revenue_forecast", forecast, model))
+    )
 
 
 # --- invariants ------------------------------------------------------------------------
@@ -259,13 +239,6 @@ def unknown_mart_stages(transitions: DataFrame, history: DataFrame,
     return velocity.unionByName(forecast)
 
 
-def assert_no_rows(df: DataFrame, what: str, sample: int = 10) -> None:
-    """Fail the consuming step when a guard returns any row (shows up to `sample`)."""
-    rows = df.limit(sample).collect()
-    if rows:
-        raise CheckFailed(f"{what}: {[tuple(r) for r in rows]}")
-
-
 # --- clean-log gate --------------------------------------------------------------------
 
 def layer_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:

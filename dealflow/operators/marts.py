@@ -17,6 +17,7 @@ from dealflow.functions.numeric import half_up_days, half_up_mean_days, half_up_
 from dealflow.functions.stages import stage_rank, win_probability
 from dealflow.model import DEFAULT_MODEL, MONEY_SUM, PROBABILITY, StageModel
 from dealflow.operators.history import current_versions
+from dealflow.operators.sequence import with_positions
 
 
 # --- conversion funnel -----------------------------------------------------------------
@@ -160,16 +161,15 @@ def rep_performance(history: DataFrame, model: StageModel = DEFAULT_MODEL) -> Da
     return owner_performance(current_versions(history), model)
 
 
-def rank_reps(reps: DataFrame) -> DataFrame:
+def owner_order() -> list[Column]:
     """Owners by won value, descending (nulls last), ties broken by owner."""
-    return reps.orderBy(F.col("won_value").desc_nulls_last(), F.col("deal_owner").asc_nulls_last())
+    return [F.col("won_value").desc_nulls_last(), F.col("deal_owner").asc_nulls_last()]
 
 
 def leaderboard(reps: DataFrame) -> DataFrame:
     """The seven columns shown to sales managers, with a 1-based position."""
-    w = Window.orderBy(F.col("won_value").desc_nulls_last(), F.col("deal_owner").asc_nulls_last())
-    return reps.select(
-        F.row_number().over(w).cast("int").alias("position"),
+    return with_positions(reps, owner_order()).select(
+        F.col("position").cast("int").alias("position"),
         "deal_owner", "total_deals", "won_deals", "win_rate", "won_value", "open_value",
         "avg_deal_value",
     )
@@ -236,9 +236,9 @@ def forecast_for_display(forecast: DataFrame, model: StageModel = DEFAULT_MODEL)
     )
 
 
-def order_by_stage(df: DataFrame, column: str, model: StageModel = DEFAULT_MODEL) -> DataFrame:
-    """Sort rows in business order of a stage column; unknown stages last."""
-    return df.orderBy(stage_rank(column, model), F.col(column))
+def stage_order(column: str, model: StageModel = DEFAULT_MODEL) -> list[Column]:
+    """Business order of a stage column: the ordered stages, then others by name, null last."""
+    return [stage_rank(column, model), F.col(column).asc_nulls_last()]
 
 
 def forecast_accuracy(history: DataFrame, at: Column, model: StageModel = DEFAULT_MODEL) -> DataFrame:
@@ -273,6 +273,36 @@ def forecast_accuracy(history: DataFrame, at: Column, model: StageModel = DEFAUL
 
 # --- dashboard figures -----------------------------------------------------------------
 
+def dashboard_panels(funnel: DataFrame, velocity: DataFrame, reps: DataFrame, forecast: DataFrame,
+                     model: StageModel = DEFAULT_MODEL) -> DataFrame:
+    """Every figure of the four dashboard panels: (panel, position, label, measure, value).
+
+    `position` is the row's place in its panel: stages in business order, owners by won value.
+    """
+    first = funnel.where(F.col("stage") == model.first_stage).agg(F.max("deal_entered").alias("_first"))
+    share = funnel.join(F.broadcast(first)).withColumn(
+        "percent_initial", F.try_divide(F.lit(100.0) * F.col("deal_entered"), F.col("_first"))
+    )
+    panels = [
+        ("funnel", share, "stage", ("deal_entered", "percent_initial")),
+        ("velocity", velocity, "stage", ("median_days", "avg_days", "is_bottleneck")),
+        ("forecast", forecast, "deal_stage", ("total_value", "weighted_value")),
+        ("reps", reps, "deal_owner",
+         ("total_deals", "won_deals", "win_rate", "won_value", "open_value", "avg_deal_value")),
+    ]
+    out = None
+    for panel, mart, label, measures in panels:
+        order = owner_order() if panel == "reps" else stage_order(label, model)
+        figures = F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
+        ])
+        rows = with_positions(mart, order).select(
+            F.lit(panel).alias("panel"), "position", F.col(label).alias("label"), F.inline(figures)
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def combine_rows(frames: Sequence[DataFrame]) -> DataFrame:
     """Put the columns of several one-row aggregates side by side in one row.
 
@@ -286,17 +316,6 @@ def combine_rows(frames: Sequence[DataFrame]) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def biggest_dropoff(funnel: DataFrame, model: StageModel = DEFAULT_MODEL) -> DataFrame:
-    """The funnel stage with the lowest non-null conversion rate (earlier stage on a tie);
-    no row when every rate is null."""
-    return (
-        funnel.where(F.col("conversion_rate").isNotNull())
-        .orderBy(F.col("conversion_rate"), stage_rank("stage", model))
-        .limit(1)
-        .select("stage")
-    )
-
-
 def headline_kpis(reps: DataFrame, forecast: DataFrame, velocity: DataFrame, funnel: DataFrame,
                   model: StageModel = DEFAULT_MODEL) -> DataFrame:
     """The one-row headline: deals, wins, overall win rate, weighted and open values,
@@ -335,15 +354,6 @@ def headline_kpis(reps: DataFrame, forecast: DataFrame, velocity: DataFrame, fun
     )
 
 
-def mart_coverage(velocity: DataFrame, forecast: DataFrame, reps: DataFrame) -> DataFrame:
-    """Bottleneck stages, and deals in the forecast against all deals."""
-    return combine_rows([
-        velocity.agg(F.count_if(F.col("is_bottleneck")).cast("long").alias("bottleneck_stages")),
-        forecast.agg(F.coalesce(F.sum("deal_count"), F.lit(0)).cast("long").alias("forecast_deals")),
-        reps.agg(F.coalesce(F.sum("total_deals"), F.lit(0)).cast("long").alias("total_deals")),
-    ])
-
-
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 # Independent statements of the marts over the tables `deal_versions` and
 # `stage_moves`, used by the tests; run with the session time zone set to UTC. Ratios
@@ -542,3 +552,30 @@ SELECT deal_stage, CAST(deals AS BIGINT) AS deals, forecast_value, CAST(won_deal
   CAST({_pct_sql('won_deals', 'deals')} AS DECIMAL(10,2)) AS won_rate
 FROM g
 """
+
+
+def _panel_sql(panel: str, mart: str, label: str, measures: dict[str, str], order: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{panel}' AS panel, row_number() OVER (ORDER BY {order}) AS position, {label} AS label, "
+        f"'{measure}' AS measure, CAST({figure} AS DOUBLE) AS value FROM ({mart})"
+        for measure, figure in measures.items()
+    )
+
+
+def _stage_order_sql(c: str) -> str:
+    return f"coalesce(list_position(['Enquiry', 'Quoted', 'Won', 'Invoiced'], {c}), 5), {c} NULLS LAST"
+
+
+DASHBOARD_PANELS_SQL = " UNION ALL ".join([
+    _panel_sql("funnel", CONVERSION_FUNNEL_SQL, "stage", {
+        "deal_entered": "deal_entered",
+        "percent_initial": "100.0 * deal_entered / nullif(max(deal_entered) FILTER (stage = 'Enquiry') OVER (), 0)",
+    }, _stage_order_sql("stage")),
+    _panel_sql("velocity", STAGE_VELOCITY_SQL, "stage",
+               {m: m for m in ("median_days", "avg_days", "is_bottleneck")}, _stage_order_sql("stage")),
+    _panel_sql("forecast", REVENUE_FORECAST_SQL, "deal_stage",
+               {m: m for m in ("total_value", "weighted_value")}, _stage_order_sql("deal_stage")),
+    _panel_sql("reps", REP_PERFORMANCE_SQL, "deal_owner",
+               {m: m for m in ("total_deals", "won_deals", "win_rate", "won_value", "open_value", "avg_deal_value")},
+               "won_value DESC NULLS LAST, deal_owner NULLS LAST"),
+])

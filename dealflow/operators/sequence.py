@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealflow.workspace import shared_dir
+
 _KN, _KV, _CHUNK, _POS, _TAIL = "_seq_knull", "_seq_key", "_seq_chunk", "_seq_pos", "_seq_tail"
 
 # Sampled rows per chunk when choosing boundaries.
@@ -141,6 +143,7 @@ def with_neighbors(
     following: Sequence[str] = (),
     position: str | None = None,
     prior_max: Sequence[str] = (),
+    prior_last: Sequence[str] = (),
     chunks: int | None = None,
     bounds: Sequence[Row] | None = None,
     keep_chunks: bool = False,
@@ -152,6 +155,7 @@ def with_neighbors(
     - `next_<c>` for c in `following`: c of the next row of the same key (null on the last).
     - `position`: the row's 1-based place within its key, if a name is given.
     - `prior_max_<c>` for c in `prior_max`: the largest c among earlier rows of the key.
+    - `prior_last_<c>` for c in `prior_last`: the last c among earlier rows that is not null.
 
     A null key forms one group. Rows that tie on the whole order are ordered arbitrarily,
     so callers pass an order that is unique within a key. `bounds` may be reused from
@@ -184,6 +188,7 @@ def with_neighbors(
     local_cols += [F.lead(c).over(w).alias(f"_seq_lead_{c}") for c in following]
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     local_cols += [F.max(c).over(before).alias(f"_seq_pmax_{c}") for c in prior_max]
+    local_cols += [F.last(c, ignorenulls=True).over(before).alias(f"_seq_plast_{c}") for c in prior_last]
     local = chunked.select("*", *local_cols)
 
     # Only a key that is the key of some boundary can span two chunks, so only those
@@ -200,6 +205,7 @@ def with_neighbors(
     if following:
         aggs.append(F.min_by(F.struct(*following), ordering).alias("_seq_first"))
     aggs += [F.max(c).alias(f"_seq_cmax_{c}") for c in prior_max]
+    aggs += [F.max_by(c, F.when(F.col(c).isNotNull(), ordering)).alias(f"_seq_clast_{c}") for c in prior_last]
     source = chunked if summary_source is None else summary_source
     summary = source.where(spanning).groupBy(*group).agg(*aggs)
 
@@ -213,6 +219,9 @@ def with_neighbors(
     if following:
         carry_cols.append(F.lead("_seq_first").over(ws).alias("_seq_carry_next"))
     carry_cols += [F.max(f"_seq_cmax_{c}").over(earlier).alias(f"_seq_cpmax_{c}") for c in prior_max]
+    carry_cols += [
+        F.last(f"_seq_clast_{c}", ignorenulls=True).over(earlier).alias(f"_seq_cplast_{c}") for c in prior_last
+    ]
     carry = summary.select(*group, *carry_cols)
 
     joined = local.join(F.broadcast(carry), group, "left")
@@ -236,6 +245,8 @@ def with_neighbors(
         out.append(
             F.greatest(F.col(f"_seq_pmax_{c}"), F.col(f"_seq_cpmax_{c}")).alias(f"prior_max_{c}")
         )
+    for c in prior_last:
+        out.append(F.coalesce(f"_seq_plast_{c}", f"_seq_cplast_{c}").alias(f"prior_last_{c}"))
     if keep_chunks:
         out += [F.col(c) for c in group]
     return joined.select(*out)
@@ -254,3 +265,20 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], columns: Seque
     return df.groupBy(key).agg(picked).select(
         key, *[F.col("_picked").getField(c).alias(f"{prefix}{c}") for c in columns]
     )
+
+
+def with_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
+    """Add each row's 1-based place in the whole table in `order`.
+
+    The rows are sorted over range partitions and stored; each row's place is its place in its
+    partition plus the rows of the partitions before it, of which there is one count each.
+    """
+    shared_dir(df.sparkSession)
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), local.alias("_place")).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_size"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    return ordered.join(F.broadcast(starts), "_part").select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_start") + F.col("_place") + 1).alias(position)
+    )

@@ -52,8 +52,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.parquet(path)
 
 
-def publish_view(spark: SparkSession, name: str, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Expose the Parquet table at `path` to SQL under `name`, some columns renamed.
+def publish_view(spark: SparkSession, name: str, path: str, columns: Mapping[str, str],
+                 layer: str | None = None) -> DataFrame:
+    """Expose the Parquet table at `path` to SQL under `name`, some columns renamed: for this
+    session, or for good in the schema `layer`.
 
     The view is SQL text, so every query of it lists the table's files anew and sees rows
     that were added since.
@@ -61,8 +63,9 @@ def publish_view(spark: SparkSession, name: str, path: str, columns: Mapping[str
     selected = ", ".join(
         f"`{c}` AS `{columns.get(c, c)}`" for c in spark.read.parquet(path).columns
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {selected} FROM parquet.`{path}`")
-    return spark.table(name)
+    kind, full_name = ("VIEW", f"`{layer}`.`{name}`") if layer else ("TEMPORARY VIEW", f"`{name}`")
+    spark.sql(f"CREATE OR REPLACE {kind} {full_name} AS SELECT {selected} FROM parquet.`{path}`")
+    return spark.table(full_name)
 
 
 def ensure_layers(spark: SparkSession, names: Sequence[str]) -> None:

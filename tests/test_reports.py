@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealflow import jobs
-from dealflow.model import CLEAN_COLUMNS
-from dealflow.operators import markov, scoring
+from dealflow.model import CLEAN_COLUMNS, EVENT_ORDER
+from dealflow.operators import markov, messages, scoring
 from dealflow.operators.clean import raw_from_messages, rebuild_clean
 from dealflow.operators.history import deal_history, stage_transitions
 from dealflow.operators.clean import stage_events
-from dealflow.sources.publish import encode_events
+from dealflow.sources.publish import encode_events, order_for_publish
 from tests.conftest import table_dir
 
 STAGES = ["Enquiry", "Quoted", "Won", "Invoiced", "Lost"]
@@ -109,11 +109,14 @@ def test_hot_keys(spark, root):
     msgs = spark.read.parquet(os.path.join(root, "deal_messages.parquet")).where("key is not null")
     exact = dict(msgs.groupBy(F.col("key").cast("string")).count().collect())
     n = sum(exact.values())
-    assert len(rows) <= 10 and len({r.deal_id for r in rows}) == len(rows)
+    assert len({r.deal_id for r in rows}) == len(rows)
     for r in rows:
         assert abs(r.messages - exact[r.deal_id]) <= 0.001 * n and exact[r.deal_id] >= 0.001 * n
     big = {k for k, c in exact.items() if c > 0.01 * n}
     assert big <= {r.deal_id for r in rows}
+    # Many keys of equal weight all appear.
+    even = spark.range(900).select((F.col("id") % 30).cast("string").cast("binary").alias("key"))
+    assert {r.messages for r in messages.hot_keys(even).collect()} == {30} and messages.hot_keys(even).count() == 30
 
 
 def test_sample_is_reproducible_and_sized(spark, root):
@@ -142,10 +145,20 @@ def test_publish_round_trip(spark, root):
 
 
 def test_publish_orders_each_key(spark, root):
-    out = jobs.publish_deal_events(spark, root)
-    parsed = out.withColumn("pid", F.spark_partition_id()).withColumn(
-        "t", F.get_json_object(F.col("value").cast("string"), "$.timestamp"))
-    assert parsed.groupBy("key").agg(F.count_distinct("pid").alias("p")).where("p > 1").count() == 0
+    log = spark.read.parquet(os.path.join(root, "deal_log.parquet"))
+    keyless = log.limit(200).withColumn("deal_id", F.lit(None).cast("string"))
+    sent = order_for_publish(encode_events(log.union(keyless)), 8).select(
+        F.col("key").cast("string").alias("deal_id"), *EVENT_ORDER,
+        F.spark_partition_id().alias("p"), F.monotonically_increasing_id().alias("i"),
+    ).collect()
+    by_deal: dict = {}
+    for row in sorted(sent, key=lambda r: r.i):
+        by_deal.setdefault(row.deal_id, []).append(row)
+    assert len({r.p for r in by_deal.pop(None)}) > 1
+    for rows in by_deal.values():
+        assert len({r.p for r in rows}) == 1
+        order = [(r.event_timestamp is not None, r.event_timestamp, r._kafka_partition, r._kafka_offset) for r in rows]
+        assert order == sorted(order)
 
 
 def test_export_round_trip(spark, root):
@@ -171,6 +184,10 @@ def test_learned_model_beats_majority_on_held_out_deals(spark, root):
     accuracy = sum((r.win_probability >= 0.5) == (r.label == 1.0) for r in scored) / len(scored)
     majority = max(sum(r.label for r in scored), sum(1 - r.label for r in scored)) / len(scored)
     assert accuracy >= majority - 0.02
+    # Won deals score above lost ones more often than by chance, which no constant guess does.
+    won, lost = ([r.win_probability for r in scored if r.label == label] for label in (1.0, 0.0))
+    above = sum((w > x) + (w == x) / 2 for w in won for x in lost) / (len(won) * len(lost))
+    assert above > 0.55
     assert all(0.0 <= r.win_probability <= 1.0 for r in scored)
 
 
