@@ -23,6 +23,8 @@ NGRAM = 3
 TEXTS_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 GRAMS_AT_ONCE = 8192
+#: Text whose n-grams are held at once.
+BYTES_AT_ONCE = 1 << 18
 BOUNDARY = 32
 
 
@@ -105,7 +107,7 @@ def learn_profiles(
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BYTES_AT_ONCE):
             signs = np.sign(text_vectors(block.column("text").to_pylist())).astype(np.int64)
             labels = np.array(block.column("lang").to_pylist(), object)
             for label in set(labels):
@@ -140,7 +142,7 @@ def with_language(
     @F.arrow_udf("struct<lang string, score double>")
     def predict(texts: pa.Array) -> pa.Array:
         labels, scores = [], []
-        for block in text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+        for block in text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", BYTES_AT_ONCE):
             vectors = text_vectors(block.column(0).to_pylist()).astype(np.float64)
             norms = np.linalg.norm(vectors, axis=1)
             cosines = vectors @ units.T / np.maximum(norms, 1e-12)[:, None]
