@@ -74,8 +74,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, "labels", root).select(
         "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
     )
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    good, toxic = quality.fit_classifiers(labelled, "text", ["good", "toxic"])
+    good, toxic = quality.fit_classifiers(quality.training_texts(docs, labels), "text", ["good", "toxic"])
     return quality.score_quality(docs, good, toxic_model=toxic)
 
 

@@ -65,6 +65,22 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(self.weights[features].sum() + self.bias, -30, 30))))
 
 
+def training_texts(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """Labelled texts for `fit_classifiers`, without moving those of other documents.
+
+    Ids and text hashes are joined with `labels` (one row per id) to choose about `training_rows`
+    different texts by their hash. Only the chosen ids are sent to the tasks that read the texts.
+    """
+    names = [c for c in labels.columns if c != doc_id]
+    hashed = docs.where(F.col(text).isNotNull()).select(doc_id, F.xxhash64(text).alias("_hash")).join(labels, doc_id)
+    count = hashed.select("_hash").distinct().count()
+    chosen = hashed.where(F.pmod("_hash", F.lit(1 << 20)) * F.lit(count) < training_rows << 20)
+    chosen = chosen.groupBy("_hash", *names).agg(F.min(doc_id).alias(doc_id)).drop("_hash")
+    return docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
+
+
 def fit_classifiers(
     labelled: DataFrame, text: str, labels: list[str], training_rows: int = TRAINING_ROWS
 ) -> list[Classifier]:
