@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -200,11 +200,6 @@ def _splitter() -> regex.Pattern:
     return regex.compile(SPLIT_PATTERN)
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(rank_lines: bytes) -> Vocabulary:
-    return Vocabulary(rank_lines)
-
-
 def read_ranks(docs: DataFrame, path: str) -> Broadcast:
     """Send a vocabulary file (one line per token: base64 text and rank) to the tasks.
 
@@ -220,12 +215,15 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", output: str =
     Text that looks like a special token is ordinary text. Null and empty texts give no ids.
     """
 
+    # The vocabulary and the pieces it remembers live as long as one partition, so that a worker
+    # that Spark keeps for other work doesn't hold them.
     @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks.value)
-        blocks = text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
-        parts = [pa.array(vocabulary.encode(b.column(0).to_pylist()), pa.binary()) for b in blocks]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(ranks.value)
+        for texts in batches:
+            blocks = text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+            parts = [pa.array(vocabulary.encode(b.column(0).to_pylist()), pa.binary()) for b in blocks]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     # Otherwise Spark would encode anew for every later column that uses the ids.
     return docs.withColumn(output, encoded.asNondeterministic()(F.col(text)))
@@ -235,8 +233,9 @@ def decode(docs: DataFrame, ranks: Broadcast, tokens: str = "tokens", output: st
     """Add the bytes that packed token ids stand for; null ids give no bytes."""
 
     @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks.value)
-        return pa.array([vocabulary.decode(i.as_py()) for i in ids], pa.binary())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(ranks.value)
+        for ids in batches:
+            yield pa.array([vocabulary.decode(i.as_py()) for i in ids], pa.binary())
 
     return docs.withColumn(output, decoded(F.col(tokens)))
