@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from dealflow.llm.common import text_blocks
 from dealflow.llm.substrings import runs as stretches
-from dealflow.llm.substrings import spread
 from dealflow.llm.words import Words, mixed
 
 PERIODS = 4
