@@ -31,15 +31,17 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     return spark.read.parquet(table_path(root, name))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in `path`; none if it is missing."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at `path`. False only if the folder is missing or holds no
     data files; a table that can't be read is an error for its reader, never an empty table."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return False
-    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
-    return any(not name.startswith(".") and (name[0] != "_" or "=" in name) for name in names)
+    return any(not name.startswith(".") and (name[0] != "_" or "=" in name) for name in folder_names(spark, path))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from dealflow.model import CLEAN_COLUMNS
 from dealflow.operators.clean import raw_from_messages, rebuild_clean
 from dealflow.operators.messages import message_volume_by_hour
 from dealflow.sources.stream import read_event_stream
-from dealflow.streaming import clean_stream, monitors
+from dealflow.streaming import clean_stream, monitors, upserts
 from dealflow.streaming.ingest import ingest_available, read_raw
 from tests.conftest import assert_same_rows, spark_rows, table_dir
 
@@ -129,3 +129,28 @@ def test_jobs_resume_in_a_lasting_folder(spark, messages):
     assert both.count() == messages.count()
     assert both.where(F.col("_ingested_at") > F.lit(loaded)).count() == messages.where("partition >= 6").count()
     assert jobs.ingest_deal_stream(spark, root, folder).count() == messages.count()
+
+
+def test_merged_batches_keep_the_rows_before_and_after_a_restart(spark, messages, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGED", 2)
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table, cp = os.path.join(out, "clean"), os.path.join(out, "cp")
+
+    def run(parts):
+        for part in parts:
+            # Later deliveries first, so that events change in later batches.
+            rows = messages.where(F.pmod(F.hash("partition", F.date_trunc("week", "timestamp")), F.lit(7)) == part)
+            rows.coalesce(1).write.parquet(os.path.join(src, f"part={part}"))
+        got = clean_stream.stream_clean_events(_stream(spark, src), table, cp)
+        want = rebuild_clean(raw_from_messages(spark.read.option("recursiveFileLookup", "true").parquet(src)))
+        assert_same_rows(spark_rows(got.select(WITHOUT_LOAD_TIME)), spark_rows(want.select(WITHOUT_LOAD_TIME)))
+
+    run([6, 5, 4])
+    assert upserts.current_folders(spark, table) == ["_batch=2", "_batches=0-1"]
+    # A merge that was interrupted left some rows but no mark of success (made up for the test).
+    spark.read.parquet(f"{table}/_batches=0-1").limit(9).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/_batches=0-3")
+    assert upserts.current_folders(spark, table) == ["_batch=2", "_batches=0-1"]
+    run([3, 2, 1, 0])
+    assert upserts.current_folders(spark, table) == ["_batch=6", "_batches=4-5", "_batches=0-3"]
+    assert upserts.replaced_folders(spark, table) == [*(f"_batch={i}" for i in range(6)), "_batches=0-1"]
