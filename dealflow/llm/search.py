@@ -1,7 +1,8 @@
 """Exact BM25 top-k search with block-max pruning.
 
-Documents are dealt to shards. A shard keeps an inverted index in which every term's postings
-are cut into blocks of neighbouring documents with the largest score of each. For a query, the
+Documents are dealt to shards and sorted by their most frequent words, which puts similar ones next
+to each other. A shard keeps an inverted index in which every term's postings are cut into blocks of
+neighbouring documents with the largest score of each. For a query, the
 sum of its terms' block maxima bounds the score of every document in a block; blocks are scored
 from the highest bound down until no bound reaches the k-th best score. All scores use the
 statistics of the whole corpus, so the best of all shards' results are the exact answer.
@@ -25,7 +26,8 @@ from dealflow.llm.decontaminate import word_hashes
 from dealflow.workspace import new_run_dir
 
 K1, B = 1.2, 0.75
-BLOCK = 64
+BLOCK = 256
+LEADING_WORDS = 4
 POSTINGS_PER_SHARD = 1_000_000
 FIRST_BLOCKS = 4
 
@@ -82,7 +84,8 @@ class Shard:
 
 
 def document_terms(docs: DataFrame) -> DataFrame:
-    """(doc_id, length, terms, counts): hashed words of every `text` and how often each occurs."""
+    """(doc_id, length, terms, counts, leading): hashed words of every `text`, how often each occurs,
+    and the most frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
@@ -91,12 +94,14 @@ def document_terms(docs: DataFrame) -> DataFrame:
                 known.clear()
             words = [word_hashes(t, known).view(np.int64) for t in block.column("text").to_pylist()]
             terms, counts = zip(*(np.unique(w, return_counts=True) for w in words))
+            leading = [t[np.argsort(-c, kind="stable")[:LEADING_WORDS]] for t, c in zip(terms, counts)]
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), pa.array(map(len, words), pa.int64()),
-                pa.array(terms, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64())),
-            ], ["doc_id", "length", "terms", "counts"])
+                *(pa.array(lists, pa.list_(pa.int64())) for lists in (terms, counts, leading)),
+            ], ["doc_id", "length", "terms", "counts", "leading"])
 
-    return docs.mapInArrow(count, "doc_id long, length long, terms array<long>, counts array<long>")
+    schema = "doc_id long, length long, terms array<long>, counts array<long>, leading array<long>"
+    return docs.mapInArrow(count, schema)
 
 
 def top_k(docs: DataFrame, is_query: Column, k: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,7 +132,10 @@ def top_k(docs: DataFrame, is_query: Column, k: int = 10, doc_id: str = "doc_id"
     mean_length = (words or 0) / max(documents, 1) or 1.0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
+        stored = list(batches)
+        if not stored:
+            return
+        table = pa.Table.from_batches(stored)
         shard = Shard(
             table["doc_id"].to_numpy(), table["length"].to_numpy(),
             np.concatenate([np.diff(c.offsets.to_numpy()) for c in table["terms"].chunks]),
@@ -143,7 +151,7 @@ def top_k(docs: DataFrame, is_query: Column, k: int = 10, doc_id: str = "doc_id"
 
     shards = ceil((postings or 0) / POSTINGS_PER_SHARD) or 1
     found = (
-        index.where("length > 0").repartition(shards)
+        index.where("length > 0").repartition(shards).sortWithinPartitions("leading").drop("leading")
         .mapInArrow(search, "query_id long, doc_id long, score double") if words else
         docs.sparkSession.createDataFrame([], "query_id long, doc_id long, score double")
     )

@@ -40,3 +40,11 @@ def test_results_equal_scoring_all(spark, monkeypatch):
         got.setdefault(r.query_id, []).append((r.doc_id, round(r.score, 6)))
     assert got == brute_force(rows, 5)
     assert search.top_k(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_long_texts_leave_shards_empty(spark, monkeypatch):
+    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 100)
+    rows = [(20, " ".join(f"w{i}" for i in range(2_000))), (21, "w5 w6")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, round(r.score, 6)) for r in search.top_k(docs, F.col("doc_id") % 20 == 0, 5).orderBy("rank").collect()]
+    assert got == brute_force(rows, 5)[20]
