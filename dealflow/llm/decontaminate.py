@@ -31,11 +31,11 @@ PREFIX_BITS = 22
 ASCII_WORD = re.compile(r"[^\W_]+")
 
 
-def seed_masks(size: int) -> tuple[str, ...]:
-    """Masks for runs of `size` words. Each ignores as many of four groups of places as words may
-    change, so that for every choice of changed words there is a mask that ignores them all."""
-    groups = np.array_split(np.arange(size), GROUPS)
-    changes = size - ceil(AGREEMENT * size)
+def seed_masks(size: int, agreement: float = AGREEMENT) -> tuple[str, ...]:
+    """Masks for runs of `size` words. Each ignores as many groups of places as words may change,
+    so that for every choice of changed words there is a mask that ignores them all."""
+    changes = size - ceil(agreement * size)
+    groups = np.array_split(np.arange(size), max(GROUPS, changes + 2))
     return tuple(
         "".join("0" if any(place in group for group in ignored) else "1" for place in range(size))
         for ignored in combinations(groups, changes)
@@ -71,13 +71,13 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
 class Benchmark:
     """Seed hashes of a block of benchmark items, sorted for lookup."""
 
-    def __init__(self, items: list[tuple[int, str]], agreement: float):
+    def __init__(self, items: list[tuple[int, str]], agreement: float, least_words: int):
         self.ids = [item_id for item_id, _ in items]
         self.agreement = agreement
         known: dict[str, int] = {}
         self.words = [word_hashes(text, known) for _, text in items]
-        sizes = {min(len(words), WORDS) for words in self.words if len(words) >= LEAST_WORDS}
-        masks = {size: seed_masks(size) for size in sorted(sizes)}
+        sizes = {min(len(words), WORDS) for words in self.words if len(words) >= max(least_words, 1)}
+        masks = {size: seed_masks(size, agreement if size >= LEAST_WORDS else 1) for size in sorted(sizes)}
         self.masks = [mask for group in masks.values() for mask in group]
         hashes, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
         for owner, words in enumerate(self.words):
@@ -119,7 +119,7 @@ class Benchmark:
         start, stop = max(shift, 0), min(len(words), shift + len(item))
         same = words[start:stop] == item[start - shift : stop - shift]
         agreeing = np.concatenate(([0], np.cumsum(same)))
-        good = agreeing[size:] - agreeing[:-size] >= self.agreement * size
+        good = agreeing[size:] - agreeing[:-size] >= (self.agreement if size >= LEAST_WORDS else 1) * size
         if not good.any():
             return None
         edges = np.flatnonzero(np.diff(np.concatenate(([0], good.astype(np.int8), [0]))))
@@ -131,13 +131,16 @@ class Benchmark:
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
     item_id: str = "item_id", item_text: str = "text", agreement: float = AGREEMENT,
+    least_words: int = LEAST_WORDS,
 ) -> DataFrame:
     """Pairs of document and benchmark item that share a passage.
 
-    Columns: doc_id, item_id, first_word and end_word (the passage in the document's words) and
-    agreeing_words. Items of 5 to 12 words must occur as a whole, with one changed word at most, or
-    two from 10 words on; shorter ones are too common to point to the benchmark and match
-    nothing. In scripts without spaces every character counts as a word. The benchmark is sent to the
+    Columns: doc_id, item_id, first_word and end_word (the passage in the document's words),
+    agreeing_words and item_words, the item's length. Of 13 words in a row the share `agreement`
+    must be equal: 11 by default. Items of 5 to 12 words must occur as a whole with the same share,
+    so with one changed word at most, or two from 10 words on. The lower the share, the more seeds
+    are compared. Items under 5 words are too common to point to the benchmark by themselves; with
+    smaller `least_words` they are found where they occur unchanged. In scripts without spaces every character counts as a word. The benchmark is sent to the
     tasks in blocks of about 8 MB of text, and whole documents are searched once per block.
     Null and empty texts overlap nothing; a null id is returned as null; repeated rows give
     repeated pairs.
@@ -148,15 +151,17 @@ def find_overlaps(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = ceil(size / ITEM_BYTES) or 1
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    if not 0 < agreement <= 1:
+        raise ValueError(f"agreement must be above 0 and at most 1, not {agreement}")
     id_type = docs.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {id_type}, item_id long, first_word long, end_word long, agreeing_words long"
+    schema = f"doc_id {id_type}, item_id long, first_word long, end_word long, agreeing_words long, item_words long"
     found = None
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
         sent = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            lookup = Benchmark(sent.value, agreement)
+            lookup = Benchmark(sent.value, agreement, least_words)
             known: dict[str, int] = {}
             for part in text_blocks(batches, "text"):
                 if len(known) > 500_000:
@@ -164,10 +169,10 @@ def find_overlaps(
                 out = []
                 for row in part.to_pylist():
                     for owner, span in lookup.overlaps(word_hashes(row["text"], known)).items():
-                        out.append((row["doc_id"], lookup.ids[owner], *span))
-                columns = list(zip(*out)) or [()] * 5
-                types = [part.schema.field("doc_id").type] + [pa.int64()] * 4
-                names = ["doc_id", "item_id", "first_word", "end_word", "agreeing_words"]
+                        out.append((row["doc_id"], lookup.ids[owner], *span, len(lookup.words[owner])))
+                columns = list(zip(*out)) or [()] * 6
+                types = [part.schema.field("doc_id").type] + [pa.int64()] * 5
+                names = ["doc_id", "item_id", "first_word", "end_word", "agreeing_words", "item_words"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
         part = rows.mapInArrow(search, schema)

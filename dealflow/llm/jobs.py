@@ -84,8 +84,8 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
-    """Passages that documents share with benchmark items."""
-    return decontaminate.find_overlaps(_documents(spark, root), read_table(spark, "benchmark", root))
+    """Passages that documents share with benchmark items, however short the items are."""
+    return decontaminate.find_overlaps(_documents(spark, root), read_table(spark, "benchmark", root), least_words=1)
 
 
 def removed_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,29 @@ def test_short_items_with_changed_words_and_without_spaces_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_overlaps(docs, benchmark).collect()} == want
 
 
+def test_overlaps_equal_comparing_every_place(spark):
+    rng = random.Random(4)
+    items = {i: rng.choices("abcdefgh", k=rng.randint(1, 16)) for i in range(40)}
+    texts = {i: rng.choices("abcdefgh", k=rng.randint(0, 60)) for i in range(60)}
+    for i in range(0, 60, 2):
+        texts[i][5:5] = [w if rng.random() < 0.7 else "x" for w in items[i % 40]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+
+    def overlap(words, item, agreement):
+        size = min(13, len(item))
+        least = agreement * size if size >= 5 else size
+        return any(
+            sum(a == b for a, b in zip(words[i : i + size], item[j : j + size])) >= least
+            for i in range(len(words) - size + 1) for j in range(len(item) - size + 1)
+        )
+
+    for agreement in (0.6, 0.8, 1.0):
+        want = {(d, i, len(item)) for d, words in texts.items() for i, item in items.items() if overlap(words, item, agreement)}
+        found = decontaminate.find_overlaps(docs, benchmark, agreement=agreement, least_words=1)
+        assert {(r.doc_id, r.item_id, r.item_words) for r in found.collect()} == want
+
+
 def test_later_runs_of_lines_go(spark):
     long, short = " ".join(f"l{i}" for i in range(12)), "four words are here"
     docs = spark.createDataFrame(
