@@ -8,7 +8,6 @@ temporary directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,9 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh folder for one run of a job, under the shared checkpoint folder.
+
+    Its full address is returned: a path without a scheme means a folder of the cluster's file
+    system to Spark, but one of each machine's own disk to code that opens files in a task."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    return files.makeQualified(folder).toString()

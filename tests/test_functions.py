@@ -4,6 +4,7 @@ hours, UTC dates and text, week starts and stage expressions."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -15,6 +16,7 @@ from dealflow.functions.stages import bucket_of, stage_rank, win_probability
 from dealflow.functions.time import utc_date, utc_hour_start, utc_text, week_start, whole_hours
 from dealflow.operators.sampling import sample_events
 from dealflow.sources.tables import publish_view
+from dealflow.workspace import new_run_dir
 
 UTC = dt.timezone.utc
 
@@ -94,3 +96,9 @@ def test_a_sample_does_not_depend_on_the_layout(spark):
     rows = spark.range(20_000).select((F.col("id") % 12).alias("_kafka_partition"), F.col("id").alias("_kafka_offset"))
     first, second = (sorted(sample_events(r, 0.05).collect()) for r in (rows, rows.repartition(7)))
     assert first == second and 800 < len(first) < 1200
+
+
+def test_run_folders_are_full_addresses(spark):
+    first, second = (new_run_dir(spark, "job") for _ in range(2))
+    assert first != second and first.startswith("file:/")
+    assert os.path.isdir(first.removeprefix("file:"))

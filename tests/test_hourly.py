@@ -41,7 +41,7 @@ def assert_equals_rebuild(spark, folder: str, messages) -> None:
 
 def test_runs_equal_full_rebuild(spark, monkeypatch):
     messages = spark.read.parquet(os.path.join(table_dir("sf0.001"), "deal_messages.parquet"))
-    run = new_run_dir(spark, "hourly-test")
+    run = new_run_dir(spark, "hourly-test").removeprefix("file:")
     topic, tables = f"{run}/topic", f"{run}/tables"
     late = (F.col("timestamp") >= "2026-08-10") | (F.col("offset") % 7 == 0)
 
