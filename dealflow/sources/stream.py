@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealflow.model import ENVELOPE_SCHEMA
+from dealflow.sources.tables import is_folder, table_path
 
 
 def read_event_stream(spark: SparkSession, format: str = "parquet", path: str | None = None,
@@ -30,6 +31,16 @@ def read_event_stream(spark: SparkSession, format: str = "parquet", path: str |
     return reader.load(path) if path is not None else reader.load()
 
 
+def table_files(spark: SparkSession, name: str, root: str) -> dict[str, str]:
+    """Options that make a file stream read the table `name` under a folder of tables.
+
+    A table is one file or a folder of files. A stream can only watch folders, so a single file is
+    picked by its name from the folder it lies in.
+    """
+    path = table_path(root, name)
+    return {"path": path} if is_folder(spark, path) else {"path": root, "pathGlobFilter": f"{name}.parquet"}
+
+
 def append_raw(stream: DataFrame, table_path: str, checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet raw-log table, tracking progress in `checkpoint`.

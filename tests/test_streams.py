@@ -154,3 +154,14 @@ def test_merged_batches_keep_the_rows_before_and_after_a_restart(spark, messages
     run([3, 2, 1, 0])
     assert upserts.current_folders(spark, table) == ["_batch=6", "_batches=4-5", "_batches=0-3"]
     assert upserts.replaced_folders(spark, table) == [*(f"_batch={i}" for i in range(6)), "_batches=0-1"]
+
+
+def test_streams_read_tables_stored_as_folders(spark, messages):
+    root = tempfile.mkdtemp()
+    messages.repartition(3).write.parquet(os.path.join(root, "deal_messages.parquet"))
+    log = spark.read.parquet(os.path.join(table_dir("sf0.001"), "deal_log.parquet"))
+    log.repartition(3).write.parquet(os.path.join(root, "deal_log.parquet"))
+    report = {(r.kind, r.name): r["count"] for r in jobs.hourly_deal_refresh(spark, root).collect()}
+    assert report["table", "raw_log"] == messages.count()
+    want = jobs.stream_stage_counts(spark, table_dir("sf0.001"))
+    assert_same_rows(spark_rows(jobs.stream_stage_counts(spark, root)), spark_rows(want))
