@@ -48,6 +48,18 @@ def test_removed_windows_equal_brute_force(spark, monkeypatch, frequent):
     assert repeats.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_piece_that_a_text_repeats_is_joined_once(spark):
+    loop = " ".join(["a b"] * 18)
+    found = spark.createDataFrame(
+        [(row, first, 1, loop) for row in range(3) for first in range(0, 80, 2)],
+        "row int, first long, seed long, content string",
+    )
+    got = sorted(repeats.count_windows(found).collect())
+    assert [(r.row, sorted(r.ranges)) for r in got] == [
+        (row, [first << 32 | (first + 36) for first in range(0, 80, 2)]) for row in range(3)
+    ]
+
+
 def test_longest_second_occurrence():
     rng = np.random.default_rng(0)
     for _ in range(50):
