@@ -54,3 +54,15 @@ def test_single_passages(spark):
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         got = {r.doc_id: bytes(r.kept).decode() for r in substrings.drop_repeated_passages(docs).collect()}
         assert got == {i: "" if t in texts[:i] else t for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize(("ids", "tags"), [([1, 2, 3, None, None], 1), ([1, 2, 2, None, None], 5)])
+def test_only_repeated_ids_need_tags(spark, monkeypatch, ids, tags):
+    seen = []
+    find = substrings.later_passages
+    monkeypatch.setattr(substrings, "later_passages", lambda docs: seen.append(docs) or find(docs))
+    rows = [(doc_id, f"{n} " + "the same words in every text " * 2) for n, doc_id in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.drop_repeated_passages(docs).collect()]
+    assert sorted(got, key=str) == brute_force(rows)
+    assert seen[0].select("tag").distinct().count() == tags
