@@ -84,6 +84,25 @@ def test_runs_equal_full_rebuild(spark, monkeypatch):
     assert_equals_rebuild(spark, tables, messages.union(one))
 
 
+def test_rows_of_deals_with_one_run_are_not_shuffled(spark, monkeypatch):
+    folder = new_run_dir(spark, "revisited-test")
+    for run, deals in enumerate((["a", "b", None], ["b", "c"], ["c", None])):
+        rows = spark.createDataFrame([(d, run) for d in deals], "deal_id string, written long")
+        rows.select("deal_id").write.parquet(f"{folder}/touched_deals/run={run}")
+        rows.write.parquet(f"{folder}/deal_history/run={run}")
+    current = {("a", 0), ("b", 1), ("c", 2), (None, 2)}
+
+    revisited = hourly.revisited_deals(spark, folder, 2)
+    assert {tuple(r) for r in revisited.collect()} == {("b", 1), ("c", 2), (None, 2)}
+    found = hourly.read_deal_rows(spark, folder, "deal_history", 2)
+    assert "BroadcastHashJoin [_hash" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert "LeftAnti" in plan
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(current, key=str)
+    monkeypatch.setattr(hourly, "LISTED_KEYS", 0)
+    found = hourly.read_deal_rows(spark, folder, "deal_history", 2)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(current, key=str)
+
+
 def test_gate_names_every_cause(spark):
     events = spark.createDataFrame([("a",), ("a",), (None,)], "event_id string")
     with pytest.raises(CheckFailed, match="3 rows and the raw log 2; 1 event ids repeat"):
