@@ -52,3 +52,10 @@ def test_repeated_texts_do_not_crowd_out_a_language(spark):
     rows = [(" ".join(words), lang) for lang, words in WORDS.items() for _ in range(2000)]
     docs = spark.createDataFrame(rows, "text string, lang string")
     assert list(language.learn_profiles(docs, texts_per_language=20)) == ["de", "en", "es"]
+
+
+def test_a_filter_on_the_language_predicts_once(spark):
+    docs = made_up_docs(spark, 60)
+    found = language.with_language(docs, language.learn_profiles(docs)).where("language.lang <> 'und'")
+    plan = found.select("doc_id", "language.lang", "language.score")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
