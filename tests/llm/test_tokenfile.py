@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,3 +52,18 @@ def test_files_hold_the_library_ids_in_id_order(spark, tmp_path):
         start += len(want)
     empty = tokenfile.write_token_files(docs.limit(0), broadcast, str(tmp_path))
     assert tokenfile.read_token_files(empty).count() == 0
+
+
+def test_words_are_encoded_once_and_as_in_their_text():
+    rng = random.Random(4)
+    definition = open(TOKENIZER, encoding="utf-8").read()
+    encoder, library = tokenfile.WordEncoder(definition), tokenfile.Tokenizer.from_str(definition)
+    # Made-up texts: every mix of white space, letters and signs.
+    mixed = ["".join(rng.choices(" \n\t\u00a0\u3000\x1c\x85ab1's.\u6f22", k=rng.randint(0, 20))) for _ in range(3_000)]
+    for texts in (["a plain text, a plain text.", "", "plain"], mixed):
+        ids, bounds = encoder.encode(pa.array(texts))
+        want = [coded.ids for coded in library.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == want
+        letters = encoder.letters
+        encoder.encode(pa.array(texts))
+        assert encoder.letters == letters
